@@ -224,3 +224,66 @@ def parse_centers(lines: DataFrame, file_name: str | None = None,
     spark = lines.sparkSession
     schema = "cluster_id string, seed_order int, " + ", ".join(f"{c} double" for c in cols)
     return spark.createDataFrame(out, schema)
+
+
+# --- reference SQL (DuckDB, line tables as views under their own names) ------
+
+_TRIM = "regexp_replace({0}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+_INT = "CASE WHEN regexp_full_match({0}, '[+-]?[0-9]+') THEN TRY_CAST({0} AS BIGINT) END"
+_INT32 = "CASE WHEN regexp_full_match({0}, '[+-]?[0-9]+') THEN TRY_CAST({0} AS INTEGER) END"
+_DEC = ("CASE WHEN regexp_full_match({0}, '[+-]?(NaN|Infinity|(([0-9]+\\.?[0-9]*|\\.[0-9]+)"
+        "([eE][+-]?[0-9]+)?[fFdD]?))') THEN TRY_CAST(regexp_replace({0}, '[fFdD]$', '') AS DOUBLE) END")
+
+READ_ACTIVITY_LENIENT_SQL = f"""
+WITH l AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS body FROM activity_lines),
+s AS (SELECT file_name, line_no, string_split(body, ',') AS f FROM l WHERE body <> '')
+SELECT file_name, line_no, {_INT.format('f[1]')} AS action_id, {_INT.format('f[2]')} AS by_who,
+       {_INT.format('f[3]')} AS what_page, nullif(f[4], '') AS action_type,
+       {_INT.format('f[5]')} AS action_time
+FROM s"""
+
+READ_ACTIVITY_GUARDED_SQL = f"""
+WITH l AS (SELECT file_name, line_no,
+                  string_split(regexp_replace(regexp_replace(line, '\\r$', ''), ',+$', ''), ',') AS f
+           FROM activity_lines),
+t AS (SELECT file_name, line_no, len(f) AS n, {_TRIM.format('f[1]')} AS f1, {_TRIM.format('f[2]')} AS f2,
+             {_TRIM.format('f[3]')} AS f3, {_TRIM.format('f[4]')} AS f4, {_TRIM.format('f[5]')} AS f5 FROM l),
+p AS (SELECT file_name, line_no, n, f3, {_INT.format('f1')} AS action_id, {_INT.format('f2')} AS by_who,
+             {_INT.format('f3')} AS what_page, f4 AS action_type, {_INT.format('f5')} AS action_time FROM t)
+SELECT file_name, line_no, action_id, by_who, what_page, action_type, action_time FROM p
+WHERE n = 5 AND f3 <> 'WhatPage' AND action_id IS NOT NULL AND by_who IS NOT NULL
+  AND what_page IS NOT NULL AND action_time IS NOT NULL"""
+
+ACTIVITY_QUARANTINE_SQL = f"""
+WITH g AS ({READ_ACTIVITY_GUARDED_SQL})
+SELECT a.file_name, a.line_no, g.line_no IS NOT NULL AS valid
+FROM activity_lines a LEFT JOIN g ON a.file_name = g.file_name AND a.line_no = g.line_no"""
+
+READ_PROFILES_GUARDED_SQL = f"""
+WITH l AS (SELECT file_name, line_no,
+                  string_split(regexp_replace(regexp_replace(line, '\\r$', ''), ',+$', ''), ',') AS f
+           FROM profile_lines),
+t AS (SELECT file_name, line_no, len(f) AS n, {_TRIM.format('f[1]')} AS f1, {_TRIM.format('f[2]')} AS f2,
+             {_TRIM.format('f[3]')} AS f3, {_TRIM.format('f[4]')} AS f4, {_TRIM.format('f[5]')} AS f5 FROM l)
+SELECT file_name, line_no, {_INT.format('f1')} AS id, f2 AS nickname, nullif(f3, '') AS job_title,
+       {_INT32.format('f4')} AS region_code, f5 AS hobby
+FROM t WHERE n >= 5 AND {_INT.format('f1')} IS NOT NULL"""
+
+READ_PROFILES_LENIENT_SQL = f"""
+WITH l AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS body FROM profile_lines),
+s AS (SELECT file_name, line_no, string_split(body, ',') AS f FROM l WHERE body <> '')
+SELECT file_name, line_no, {_INT.format('f[1]')} AS id, nullif(f[2], '') AS nickname,
+       nullif(f[3], '') AS job_title, {_INT32.format('f[4]')} AS region_code, nullif(f[5], '') AS hobby
+FROM s"""
+
+READ_POINTS_SQL = f"""
+WITH s AS (SELECT file_name, line_no, string_split(line, ',') AS f FROM point_lines),
+t AS (SELECT file_name, line_no, len(f) AS n,
+             {_DEC.format(_TRIM.format('f[1]'))} AS w, {_DEC.format(_TRIM.format('f[2]'))} AS x,
+             {_DEC.format(_TRIM.format('f[3]'))} AS y, {_DEC.format(_TRIM.format('f[4]'))} AS z FROM s)
+SELECT file_name, line_no, w, x, y, z FROM t
+WHERE n >= 4 AND w IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL"""
+
+HOBBY_USERS_FROM_EXPORT_SQL = f"""
+WITH p AS ({READ_PROFILES_GUARDED_SQL})
+SELECT nickname, job_title FROM p WHERE lower(hobby) = 'swimming'"""
