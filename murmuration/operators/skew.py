@@ -37,26 +37,37 @@ def heavy_keys(df: DataFrame, keys: Sequence[str], share: float = 0.001,
             .select(*keys, "_rows", "_total"))
 
 
+def salt_plan(big: DataFrame, on: Sequence[str], share: float = 0.001, min_rows: int = 50_000,
+              rows_per_task: int | None = None, max_buckets: int = 1024) -> DataFrame:
+    """Heavy keys of ``big`` with the number of salt buckets each gets."""
+    hot = heavy_keys(big, on, share=share, min_rows=min_rows)
+    per_task = rows_per_task or 0
+    buckets = F.least(
+        F.lit(max_buckets),
+        F.greatest(F.lit(2), F.ceil(F.col("_rows") / (
+            F.lit(per_task) if per_task else F.col("_total") * F.lit(share))))).cast("int")
+    return hot.select(*[F.col(k).alias(f"_hot_{k}") for k in on], buckets.alias(BUCKETS))
+
+
 def salted_join(big: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner",
                 share: float = 0.001, min_rows: int = 50_000,
-                rows_per_task: int | None = None, max_buckets: int = 1024) -> DataFrame:
+                rows_per_task: int | None = None, max_buckets: int = 1024,
+                hot: DataFrame | None = None) -> DataFrame:
     """Equi-join ``big`` with ``other`` on columns ``on``, splitting heavy keys.
 
     ``how`` is one that keeps or filters rows of ``big`` only: inner, left,
     left_semi or left_anti. Rows of ``big`` for a heavy key get a salt from a
     hash of their own content (deterministic, so a retried task rebuilds the
     same rows); ``other``'s rows for that key are copied once per salt.
+    ``hot`` may pass a heavy-key table computed once by ``salt_plan`` (for
+    iterative jobs that join the same large side many times).
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"salted_join does not support how={how!r}")
     on = list(on)
-    hot = heavy_keys(big, on, share=share, min_rows=min_rows)
-    per_task = rows_per_task or 0
-    buckets = F.least(
-        F.lit(max_buckets),
-        F.greatest(F.lit(2), F.ceil(F.col("_rows") / (
-            F.lit(per_task) if per_task else F.col("_total") * F.lit(share))))).cast("int")
-    hot = hot.select(*[F.col(k).alias(f"_hot_{k}") for k in on], buckets.alias(BUCKETS))
+    if hot is None:
+        hot = salt_plan(big, on, share=share, min_rows=min_rows,
+                        rows_per_task=rows_per_task, max_buckets=max_buckets)
     hot_b = F.broadcast(hot)
 
     def tag(df: DataFrame) -> DataFrame:
