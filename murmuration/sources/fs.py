@@ -24,3 +24,17 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch: folders as they are; a single file as
+    a glob matching only that file (a stream source needs a folder base)."""
+    if not is_file(spark, path):
+        return path
+    trimmed = path.rstrip("/")
+    return f"{trimmed[:-1]}[{trimmed[-1]}]"
