@@ -268,3 +268,29 @@ def cost(points: DataFrame, fit: KMeansFit) -> DataFrame:
     labelled = label_points(points, tie_order(fit), fit.cols, with_distance=True)
     return labelled.agg(F.count(F.lit(1)).alias("points"),
                         F.coalesce(F.sum("d2"), F.lit(0.0)).alias("cost"))
+
+
+# Reference SQL (DuckDB) for one round from the ``centers`` table.
+_VALID_POINTS_SQL = """
+SELECT * FROM points WHERE w IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL
+  AND isfinite(w) AND isfinite(x) AND isfinite(y) AND isfinite(z)"""
+
+NEAREST_CENTER_SQL = f"""
+WITH v AS ({_VALID_POINTS_SQL}),
+d AS (SELECT v.point_id, v.w, v.x, v.y, v.z, c.cluster_id,
+             row_number() OVER (PARTITION BY v.point_id ORDER BY
+               (v.w - c.w) * (v.w - c.w) + (v.x - c.x) * (v.x - c.x)
+               + (v.y - c.y) * (v.y - c.y) + (v.z - c.z) * (v.z - c.z), c.seed_order) AS pick
+      FROM v CROSS JOIN centers c)
+SELECT point_id, w, x, y, z, cluster_id FROM d WHERE pick = 1"""
+
+KMEANS_STEP_SQL = f"""
+WITH n AS ({NEAREST_CENTER_SQL})
+SELECT cluster_id, avg(w) AS w, avg(x) AS x, avg(y) AS y, avg(z) AS z FROM n GROUP BY cluster_id"""
+
+CENTER_SHIFT_SQL = f"""
+WITH s AS ({KMEANS_STEP_SQL}),
+m AS (SELECT sqrt((s.w - c.w) * (s.w - c.w) + (s.x - c.x) * (s.x - c.x)
+                  + (s.y - c.y) * (s.y - c.y) + (s.z - c.z) * (s.z - c.z)) AS move
+      FROM s JOIN centers c ON c.cluster_id = s.cluster_id)
+SELECT coalesce(max(move), 0.0) AS max_shift, coalesce(max(move), 0.0) <= 1e-9 AS unchanged FROM m"""

@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmuration.operators import engagement, kmeans_init
 from murmuration.operators import kmeans as km
 from murmuration.schemas import POINT_COLUMNS
 from murmuration.session import scratch_path
@@ -253,3 +254,17 @@ def read_rounds(spark: SparkSession, out: str) -> DataFrame:
             for c in _read_round(spark, out, i, cols)]
     schema = "round int, cluster_id string, " + ", ".join(f"{c} double" for c in cols)
     return spark.createDataFrame(rows, schema)
+
+
+def kmeans_plus_plus_fit(spark: SparkSession, data_dir: str, k: int = 8, seed: int = 42) -> DataFrame:
+    """Final centres of k-means from k-means|| starting centres."""
+    fit = kmeans_init.kmeans_plus_plus_fit(tables.points(spark, data_dir), k, seed=seed)
+    return km.centers_frame(spark, fit.final, fit.cols)
+
+
+def engagement_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Members segmented by followers, following, actions and pages."""
+    summary = engagement.profile_engagement_summary(tables.profiles(spark, data_dir),
+                                         tables.follows(spark, data_dir),
+                                         tables.activity(spark, data_dir))
+    return kmeans_init.engagement_clusters(summary, k)

@@ -34,3 +34,17 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Comma-separated lines; by default an existing target is an error and
     nothing is written."""
     write_delimited(df, path, ",", mode)
+
+
+# Reference SQL (DuckDB): the lines the two sinks write for the two tables.
+PROFILES_TSV_LINES_SQL = """
+SELECT concat_ws(chr(9), coalesce(CAST(id AS VARCHAR), ''), coalesce(nickname, ''),
+                 coalesce(job_title, ''), coalesce(CAST(region_code AS VARCHAR), ''),
+                 coalesce(hobby, '')) AS line
+FROM profiles"""
+
+FOLLOWS_CSV_LINES_SQL = """
+SELECT concat_ws(',', coalesce(CAST(rel_id AS VARCHAR), ''), coalesce(CAST(follower_id AS VARCHAR), ''),
+                 coalesce(CAST(followee_id AS VARCHAR), ''), coalesce(CAST(since AS VARCHAR), ''),
+                 coalesce(description, '')) AS line
+FROM follows"""

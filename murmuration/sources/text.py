@@ -287,3 +287,14 @@ WHERE n >= 4 AND w IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL AND z IS NOT
 HOBBY_USERS_FROM_EXPORT_SQL = f"""
 WITH p AS ({READ_PROFILES_GUARDED_SQL})
 SELECT nickname, job_title FROM p WHERE lower(hobby) = 'swimming'"""
+
+TOP_PAGES_FROM_EXPORT_SQL = f"""
+WITH g AS ({READ_ACTIVITY_GUARDED_SQL}),
+acc AS (SELECT what_page AS page_id, count(*) AS accesses FROM g GROUP BY 1),
+best AS (SELECT page_id, accesses, row_number() OVER (ORDER BY accesses DESC, page_id) AS rank
+         FROM acc ORDER BY accesses DESC, page_id LIMIT 10)
+SELECT CAST(b.rank AS INTEGER) AS rank, b.page_id,
+       CASE WHEN p.id IS NULL THEN 'N/A' ELSE {_TRIM.format('p.nickname')} END AS nickname,
+       CASE WHEN p.id IS NULL THEN 'N/A' ELSE {_TRIM.format('p.job_title')} END AS job_title,
+       b.accesses
+FROM best b LEFT JOIN profiles p ON p.id = b.page_id"""

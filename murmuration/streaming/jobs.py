@@ -119,3 +119,25 @@ def start_top_pages(stream: DataFrame, out: str, checkpoint: str, k: int = 10,
                     trigger: dict | None = None) -> StreamingQuery:
     return _start(page_counts(stream), checkpoint, trigger, "update",
                   foreach_batch=top_pages_writer(out, k))
+
+
+# Reference SQL (DuckDB): the batch answers the streams must reach.
+PAGE_COUNTS_SQL = "SELECT what_page AS page_id, count(*) AS actions FROM activity GROUP BY 1"
+
+LAST_ACTIONS_SQL = """
+SELECT by_who AS user_id, max(action_time) AS last_action_time, count(*) AS actions
+FROM activity GROUP BY 1"""
+
+FOLLOWER_COUNTS_SQL = """
+SELECT followee_id AS id, count(DISTINCT rel_id) AS followers FROM follows GROUP BY 1"""
+
+PAGE_WINDOWS_SQL = """
+SELECT action_time - action_time % 3600 AS window_start, what_page AS page_id, count(*) AS actions
+FROM activity WHERE action_time IS NOT NULL GROUP BY 1, 2"""
+
+ACTIVITY_DEDUP_SQL = "SELECT DISTINCT * FROM activity"
+
+TOP_PAGES_SQL = """
+WITH acc AS (SELECT what_page AS page_id, count(*) AS accesses FROM activity GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY accesses DESC, page_id) AS INTEGER) AS rank, page_id, accesses
+FROM acc ORDER BY accesses DESC, page_id LIMIT 10"""
