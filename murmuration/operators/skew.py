@@ -9,11 +9,13 @@ light keys keep a single salt, so they shuffle exactly as before.
 
 The heavy-key table holds at most ``1 / share`` rows by construction (each
 heavy key carries more than ``share`` of all rows), so broadcasting it is
-safe at any data size.
+safe at any data size. Adaptive execution's skew-join splitting
+(``spark.sql.adaptive.skewJoin.enabled``) stays on as a second line.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -21,32 +23,42 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 BUCKETS = "_salt_buckets"
+HOT_HASH = "_hot_hash"
 
 
 def heavy_keys(df: DataFrame, keys: Sequence[str], share: float = 0.001,
                min_rows: int = 50_000) -> DataFrame:
-    """Keys with more than ``share`` of the rows and more than ``min_rows`` rows.
-
-    Returns the key columns and ``_rows``; never more than ``1 / share`` rows.
+    """Keys holding (about) more than ``share`` of the rows and more than
+    ``min_rows`` rows: ``_hash`` (64-bit hash of the key columns), ``_rows``
+    and ``_total``. Never more than ``1 / share`` rows.
+
+    One global aggregation finds them: a frequent-items sketch over the key
+    hash, merged across tasks, next to the exact row count. The choice only
+    decides which keys are split; join results are exact whichever keys it
+    picks.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows").alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
+    capacity = max(1, int(math.ceil(1.0 / share)))
+    tracked = 2 ** math.ceil(math.log2(max(64, 4 * capacity)))
+    key_hash = F.xxhash64(*[F.col(k) for k in keys])
+    summary = df.select(key_hash.alias("_hash")).agg(
+        F.count(F.lit(1)).alias("_total"),
+        F.expr(f"approx_top_k(_hash, {capacity}, {tracked})").alias("_top"))
+    return (summary.select("_total", F.explode("_top").alias("_item"))
+            .select(F.col("_item.item").alias("_hash"), F.col("_item.count").alias("_rows"), "_total")
             .filter((F.col("_rows") > F.col("_total") * F.lit(share))
-                    & (F.col("_rows") > F.lit(min_rows)))
-            .select(*keys, "_rows", "_total"))
+                    & (F.col("_rows") > F.lit(min_rows))))
 
 
 def salt_plan(big: DataFrame, on: Sequence[str], share: float = 0.001, min_rows: int = 50_000,
               rows_per_task: int | None = None, max_buckets: int = 1024) -> DataFrame:
-    """Heavy keys of ``big`` with the number of salt buckets each gets."""
+    """Heavy keys of ``big`` (as key hashes) with the salt buckets each gets."""
     hot = heavy_keys(big, on, share=share, min_rows=min_rows)
     per_task = rows_per_task or 0
     buckets = F.least(
         F.lit(max_buckets),
         F.greatest(F.lit(2), F.ceil(F.col("_rows") / (
             F.lit(per_task) if per_task else F.col("_total") * F.lit(share))))).cast("int")
-    return hot.select(*[F.col(k).alias(f"_hot_{k}") for k in on], buckets.alias(BUCKETS))
+    return hot.select(F.col("_hash").alias(HOT_HASH), buckets.alias(BUCKETS))
 
 
 def salted_join(big: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner",
@@ -71,11 +83,8 @@ def salted_join(big: DataFrame, other: DataFrame, on: Sequence[str], how: str =
     hot_b = F.broadcast(hot)
 
     def tag(df: DataFrame) -> DataFrame:
-        cond = None
-        for k in on:
-            c = df[k] == hot_b[f"_hot_{k}"]
-            cond = c if cond is None else cond & c
-        return df.join(hot_b, cond, "left").drop(*[f"_hot_{k}" for k in on])
+        hashed = df.withColumn(HOT_HASH, F.xxhash64(*[F.col(k) for k in on]))
+        return hashed.join(hot_b, HOT_HASH, "left").drop(HOT_HASH)
 
     content_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     big_s = tag(big).withColumn(
