@@ -28,11 +28,13 @@ LINE_KEY = ("file_name", "line_no")
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files at ``path`` as ``file_name, line_no, line``.
 
+    Lines end at ``\n`` only, so a line keeps a trailing carriage return.
+
     Each split of a file is read by its own task; line numbers are the
     position within the split plus the line count of the file's earlier
     splits, computed from a per-split summary table.
     """
-    raw = (spark.read.text(path)
+    raw = (spark.read.option("lineSep", "\n").text(path)
            .select(F.col("value").alias("line"),
                    F.col("_metadata.file_path").alias("_path"),
                    F.col("_metadata.file_name").alias("file_name"),
