@@ -8,19 +8,31 @@ the parsers below turn such rows into typed tables under three policies:
 * lenient: every non-empty line becomes a row, bad fields become null;
 * guarded: malformed lines and headers are skipped silently.
 
+``parse_delimited`` maps field i of a line to column i of a schema under
+any policy. Fields split on a literal separator without quoting;
+``drop_trailing_empty`` drops trailing empty fields before counting, and
+``trim`` removes every character up to U+0020 around each field. Integers
+must be base-10 as they stand; doubles accept decimal and scientific
+notation, NaN and Infinity. The table-specific parsers below are settings of
+it. ``read_delimited`` applies the same parsing to files.
+
 All parsing is built from column expressions, so it runs inside generated
 code with no Python on the executors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType
 
 from murmuration.functions.text import (drop_trailing_cr, field,
                                         fields_without_trailing_empties,
                                         java_trim, parse_double, parse_int,
                                         parse_long, split_fields)
+from murmuration.schemas import ACTIVITY, PROFILES
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -51,49 +63,96 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
                     "line"))
 
 
+# --- generic delimited parsing ----------------------------------------------
+
+POLICIES = ("strict", "lenient", "guarded")
+
+
+def _parse(text: Column, data_type) -> Column:
+    if isinstance(data_type, LongType):
+        return parse_long(text)
+    if isinstance(data_type, IntegerType):
+        return parse_int(text)
+    if isinstance(data_type, DoubleType):
+        return parse_double(text)
+    if isinstance(data_type, StringType):
+        return text
+    raise TypeError(f"unsupported column type {data_type.simpleString()}")
+
+
+def parse_delimited(lines: DataFrame, schema: StructType, sep: str = ",", policy: str = "lenient",
+                    min_fields: int | None = None, max_fields: int | None = None,
+                    header: tuple[int, str] | None = None, required: Sequence[str] | None = None,
+                    trim: bool = False, drop_trailing_empty: bool | None = None,
+                    empty_text_as_null: bool | None = None) -> DataFrame:
+    """Typed rows (``file_name, line_no`` plus the schema's columns) from a
+    table of ``file_name, line_no, line``."""
+    if policy not in POLICIES:
+        raise ValueError(f"policy must be one of {POLICIES}")
+    body = drop_trailing_cr("line")
+    if drop_trailing_empty is None:
+        drop_trailing_empty = policy != "lenient"
+    fields = fields_without_trailing_empties(body, sep) if drop_trailing_empty else split_fields(body, sep)
+    if empty_text_as_null is None:
+        empty_text_as_null = policy == "lenient"
+    n = len(schema.fields)
+
+    def raw(i: int) -> Column:
+        v = field(fields, i + 1)
+        return java_trim(v) if trim else v
+
+    values = []
+    for i, f in enumerate(schema.fields):
+        v = raw(i)
+        if isinstance(f.dataType, StringType) and empty_text_as_null:
+            v = F.when(v != "", v)
+        values.append(_parse(v, f.dataType).alias(f.name))
+    parsed = lines.select("file_name", "line_no", F.size(fields).alias("_n"),
+                          (body == "").alias("_empty"), *values,
+                          *([java_trim(field(fields, header[0])).alias("_head")] if header else []))
+    numeric = [f.name for f in schema.fields if not isinstance(f.dataType, StringType)]
+    if policy == "lenient":
+        out = parsed.filter(~F.col("_empty"))
+    elif policy == "strict":
+        good = F.col("_n") >= n
+        for c in numeric:
+            good = good & F.col(c).isNotNull()
+        failure = F.raise_error(F.concat(F.lit("malformed line "), F.col("file_name"), F.lit(":"),
+                                         F.col("line_no").cast("string")))
+        out = parsed.filter(F.when(good, F.lit(True)).otherwise(failure.cast("boolean")))
+    else:
+        keep = F.col("_n") >= (min_fields if min_fields is not None else n)
+        if max_fields is not None:
+            keep = keep & (F.col("_n") <= max_fields)
+        if header:
+            keep = keep & (F.coalesce(F.col("_head"), F.lit("")) != F.lit(header[1]))
+        for c in (numeric if required is None else required):
+            keep = keep & F.col(c).isNotNull()
+        out = parsed.filter(keep)
+    return out.select("file_name", "line_no", *[f.name for f in schema.fields])
+
+
+def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
+                   policy: str = "lenient", **options) -> DataFrame:
+    """``parse_delimited`` over the lines of the text files at ``path``."""
+    return parse_delimited(read_lines(spark, path), schema, sep, policy, **options)
+
+
 # --- activity lines: ActionId,ByWho,WhatPage,ActionType,ActionTime ---------
 
-_ACTIVITY_COLUMNS = ("action_id", "by_who", "what_page", "action_type", "action_time")
 _ACTIVITY_HEADER_TOKEN = "WhatPage"
 
 
 def parse_activity_strict(lines: DataFrame) -> DataFrame:
     """Typed activity rows; the load fails on the first line that lacks a
     field or holds an unparsable number (fields after the fifth are ignored)."""
-    f = fields_without_trailing_empties(drop_trailing_cr("line"))
-    parsed = lines.select(
-        "file_name", "line_no",
-        parse_long(field(f, 1)).alias("action_id"),
-        parse_long(field(f, 2)).alias("by_who"),
-        parse_long(field(f, 3)).alias("what_page"),
-        field(f, 4).alias("action_type"),
-        parse_long(field(f, 5)).alias("action_time"),
-        F.size(f).alias("_n"))
-    good = ((F.col("_n") >= 5) & F.col("action_id").isNotNull() & F.col("by_who").isNotNull()
-            & F.col("what_page").isNotNull() & F.col("action_time").isNotNull())
-    failure = F.raise_error(F.concat(F.lit("malformed activity line "), F.col("file_name"),
-                                     F.lit(":"), F.col("line_no").cast("string")))
-    return (parsed.filter(F.when(good, F.lit(True)).otherwise(failure.cast("boolean")))
-            .drop("_n"))
+    return parse_delimited(lines, ACTIVITY, ",", "strict")
 
 
 def parse_activity_lenient(lines: DataFrame) -> DataFrame:
     """One typed row per non-empty line: missing, empty or unparsable fields
     become null; fields after the fifth are dropped."""
-    body = drop_trailing_cr("line")
-    f = split_fields(body)
-
-    def text(i):
-        v = field(f, i)
-        return F.when(v != "", v)
-
-    return (lines.filter(body != "")
-            .select("file_name", "line_no",
-                    parse_long(field(f, 1)).alias("action_id"),
-                    parse_long(field(f, 2)).alias("by_who"),
-                    parse_long(field(f, 3)).alias("what_page"),
-                    text(4).alias("action_type"),
-                    parse_long(field(f, 5)).alias("action_time")))
+    return parse_delimited(lines, ACTIVITY, ",", "lenient")
 
 
 def activity_line_checks(lines: DataFrame) -> DataFrame:
@@ -127,8 +186,8 @@ def activity_line_checks(lines: DataFrame) -> DataFrame:
 
 def parse_activity_guarded(lines: DataFrame) -> DataFrame:
     """Typed, trimmed rows of the valid activity lines; others are skipped."""
-    return (activity_line_checks(lines).filter("valid")
-            .select("file_name", "line_no", *_ACTIVITY_COLUMNS))
+    return parse_delimited(lines, ACTIVITY, ",", "guarded", min_fields=5, max_fields=5,
+                           header=(3, _ACTIVITY_HEADER_TOKEN), trim=True)
 
 
 # --- profile lines: ID,NickName,JobTitle,RegionCode,FavoriteHobby -----------
@@ -136,35 +195,14 @@ def parse_activity_guarded(lines: DataFrame) -> DataFrame:
 def parse_profiles_guarded(lines: DataFrame) -> DataFrame:
     """Trimmed profile rows of lines with at least five fields and a numeric
     id; headers and short lines are skipped. An empty job title is null."""
-    f = fields_without_trailing_empties(drop_trailing_cr("line"))
-    t = [java_trim(field(f, i)) for i in range(1, 6)]
-    return (lines.select("file_name", "line_no", F.size(f).alias("_n"),
-                         parse_long(t[0]).alias("id"),
-                         t[1].alias("nickname"),
-                         F.when(t[2] != "", t[2]).alias("job_title"),
-                         parse_int(t[3]).alias("region_code"),
-                         t[4].alias("hobby"))
-            .filter((F.col("_n") >= 5) & F.col("id").isNotNull())
-            .drop("_n"))
+    rows = parse_delimited(lines, PROFILES, ",", "guarded", min_fields=5, required=["id"], trim=True)
+    return rows.withColumn("job_title", F.when(F.col("job_title") != "", F.col("job_title")))
 
 
 def parse_profiles_lenient(lines: DataFrame) -> DataFrame:
     """One row per non-empty profile line; missing, empty or unparsable
     fields become null, text is kept as it stands."""
-    body = drop_trailing_cr("line")
-    f = split_fields(body)
-
-    def text(i):
-        v = field(f, i)
-        return F.when(v != "", v)
-
-    return (lines.filter(body != "")
-            .select("file_name", "line_no",
-                    parse_long(field(f, 1)).alias("id"),
-                    text(2).alias("nickname"),
-                    text(3).alias("job_title"),
-                    parse_int(field(f, 4)).alias("region_code"),
-                    text(5).alias("hobby")))
+    return parse_delimited(lines, PROFILES, ",", "lenient")
 
 
 # --- point lines: w,x,y,z ---------------------------------------------------

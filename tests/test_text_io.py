@@ -106,3 +106,21 @@ def test_read_lines_numbers_lines_per_file(spark):
     b = sorted((r["line_no"], r["line"]) for r in lines if r["file_name"] == "b.csv")
     assert b == [(1, "first\r"), (2, "second")]
     assert text.parse_activity_guarded(text.read_lines(spark, out)).count() == 0
+
+
+def test_generic_policies_on_files(spark):
+    from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+    schema = StructType([StructField("id", LongType()), StructField("name", StringType()),
+                         StructField("score", DoubleType())])
+    out = scratch_path(spark, "generic-test")
+    local = out[len("file:"):] if out.startswith("file:") else out
+    os.makedirs(local)
+    with open(os.path.join(local, "part.tsv"), "w") as fh:
+        fh.write("id\tname\tscore\n1\tann\t2.5\n2\t\t1e3\t\t\n x \tbob\tNaN\n\n")
+    lenient = text.read_delimited(spark, out, schema, "\t", "lenient").orderBy("line_no").collect()
+    assert [(r["id"], r["name"], r["score"]) for r in lenient][1:3] == [(1, "ann", 2.5), (2, None, 1000.0)]
+    assert len(lenient) == 4 and lenient[0]["name"] == "name" and lenient[3]["id"] is None
+    guarded = text.read_delimited(spark, out, schema, "\t", "guarded", header=(1, "id"), trim=True)
+    assert sorted(r["id"] for r in guarded.collect()) == [1, 2]
+    with pytest.raises(Exception):
+        text.read_delimited(spark, out, schema, "\t", "strict").collect()
