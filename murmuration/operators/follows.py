@@ -28,6 +28,18 @@ def out_degree(follows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("following")))
 
 
+def degrees(follows: DataFrame) -> DataFrame:
+    """``id``, ``followers``, ``following`` for every id on either side, in
+    one pass over follows: each row counts once for its followee and once
+    for its follower."""
+    sides = follows.select(F.explode(F.array(
+        F.struct(F.col("followee_id").alias("id"), F.lit(1).alias("i"), F.lit(0).alias("o")),
+        F.struct(F.col("follower_id").alias("id"), F.lit(0).alias("i"), F.lit(1).alias("o")))).alias("s"))
+    return (sides.groupBy(F.col("s.id").alias("id"))
+            .agg(F.sum("s.i").cast("bigint").alias("followers"),
+                 F.sum("s.o").cast("bigint").alias("following")))
+
+
 def follower_counts(follows: DataFrame, profiles: DataFrame) -> DataFrame:
     """Followers of every profile id and every followed id; ``N/A`` names
     followed ids without a profile."""

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmuration.functions.text import java_trim, tidy_text
-from murmuration.operators.follows import in_degree, out_degree
 
 POINT_BOUNDS = {"w": (0, 10_000), "x": (20_000, 1_000_000), "y": (-5_000, 5_000),
                 "z": (250_000, 750_000)}
@@ -28,20 +27,36 @@ def _flag_sum(cond) -> F.Column:
 
 
 def follows_integrity_report(follows: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Rows, repeats, self-follows, dangling ids and missing values of follows."""
+    """Rows, repeats, self-follows, dangling ids and missing values of follows.
+
+    One pass over follows: rows collapse to one per relation id (copies of a
+    relation are identical, so they share its pair), relations to one row
+    per pair, and every figure comes from that pair table.
+    """
     ids = profiles.select("id").distinct()
-    base = follows.agg(F.count(F.lit(1)).alias("rows"),
-                       _flag_sum(F.col("follower_id") == F.col("followee_id")).alias("self_follows"),
-                       _flag_sum(F.col("since").isNull()).alias("null_since"),
-                       _flag_sum(F.col("description").isNull()).alias("null_description"))
-    rel = follows.select("rel_id").distinct().agg(F.count(F.lit(1)).alias("distinct_rel_ids"))
-    pairs = (follows.select("follower_id", "followee_id").distinct()
-             .agg(F.count(F.lit(1)).alias("distinct_pairs")))
-    unknown_follower = (out_degree(follows).join(ids, "id", "left_anti")
-                        .agg(F.coalesce(F.sum("following"), F.lit(0)).cast("bigint").alias("unknown_follower")))
-    unknown_followee = (in_degree(follows).join(ids, "id", "left_anti")
-                        .agg(F.coalesce(F.sum("followers"), F.lit(0)).cast("bigint").alias("unknown_followee")))
-    report = _side_by_side([base, rel, pairs, unknown_follower, unknown_followee])
+    per_rel = (follows.groupBy("rel_id", "follower_id", "followee_id")
+               .agg(F.count(F.lit(1)).alias("copies"),
+                    _flag_sum(F.col("since").isNull()).alias("null_since"),
+                    _flag_sum(F.col("description").isNull()).alias("null_description")))
+    pairs = (per_rel.groupBy("follower_id", "followee_id")
+             .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("rels"),
+                  F.sum("null_since").alias("null_since"), F.sum("null_description").alias("null_description")))
+    base = pairs.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("rels"), F.lit(0)).cast("bigint").alias("distinct_rel_ids"),
+        F.coalesce(F.sum(F.when(F.col("follower_id") == F.col("followee_id"), F.col("rows"))),
+                   F.lit(0)).cast("bigint").alias("self_follows"),
+        F.count(F.lit(1)).alias("distinct_pairs"),
+        F.coalesce(F.sum("null_since"), F.lit(0)).cast("bigint").alias("null_since"),
+        F.coalesce(F.sum("null_description"), F.lit(0)).cast("bigint").alias("null_description"))
+
+    def unknown(side: str, name: str) -> DataFrame:
+        per_id = pairs.groupBy(F.col(side).alias("id")).agg(F.sum("rows").alias("n"))
+        return (per_id.join(ids, "id", "left_anti")
+                .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias(name)))
+
+    report = _side_by_side([base, unknown("follower_id", "unknown_follower"),
+                            unknown("followee_id", "unknown_followee")])
     return report.select("rows", "distinct_rel_ids",
                          (F.col("rows") - F.col("distinct_rel_ids")).alias("repeated_rows"),
                          "self_follows", "unknown_follower", "unknown_followee", "distinct_pairs",
