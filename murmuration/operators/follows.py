@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from murmuration.functions.text import tidy_text
 from murmuration.operators.skew import expand_counts, salted_join
 
 NOT_AVAILABLE = "N/A"
@@ -199,3 +200,34 @@ WITH p AS (SELECT follower_id AS a, followee_id AS b, count(*) AS n FROM follows
            WHERE follower_id <> followee_id GROUP BY 1, 2)
 SELECT x.a AS member_a, x.b AS member_b, x.n AS a_to_b, y.n AS b_to_a
 FROM p x JOIN p y ON x.a = y.b AND x.b = y.a WHERE x.a < x.b"""
+
+
+def hobby_reciprocity(follows: DataFrame, profiles: DataFrame, **skew) -> DataFrame:
+    """Per tidied hobby of the follower: follow rows its members make, how
+    many are followed back (a row B->A exists anywhere; a self-follow is its
+    own reverse) and the followed-back share. Followers without a profile or
+    hobby count nowhere; repeated rows each count."""
+    pairs = follow_pairs(follows)
+    reverse = pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), F.lit(True).alias("back"))
+    marked = (pairs.join(reverse, ["a", "b"], "left")
+              .select("a", "n", F.coalesce("back", F.lit(False)).alias("back")))
+    hobbies = (profiles.filter(F.col("hobby").isNotNull())
+               .select(F.col("id").alias("a"), tidy_text("hobby").alias("hobby")))
+    per_member = marked.groupBy("a").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("back"), F.col("n")).otherwise(0)).alias("back"))
+    totals = (salted_join(per_member, hobbies, ["a"], "inner", **skew)
+              .groupBy("hobby").agg(F.sum("rows").cast("bigint").alias("follow_rows"),
+                                    F.sum("back").cast("bigint").alias("followed_back")))
+    return totals.withColumn("followed_back_share",
+                             F.col("followed_back") / F.col("follow_rows"))
+
+
+HOBBY_RECIPROCITY_SQL = """
+WITH f AS (SELECT follower_id, followee_id,
+                  EXISTS (SELECT 1 FROM follows r WHERE r.follower_id = f.followee_id
+                          AND r.followee_id = f.follower_id) AS back
+           FROM follows f),
+t AS (SELECT lower(regexp_replace(p.hobby, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS hobby,
+             count(*) AS follow_rows, CAST(sum(CASE WHEN back THEN 1 ELSE 0 END) AS BIGINT) AS followed_back
+      FROM f JOIN profiles p ON p.id = f.follower_id WHERE p.hobby IS NOT NULL GROUP BY 1)
+SELECT hobby, follow_rows, followed_back, followed_back / follow_rows AS followed_back_share FROM t"""

@@ -106,6 +106,12 @@ def weak_components(follows: DataFrame, max_iterations: int = 1000, **skew) -> D
     return labels
 
 
+def component_sizes(follows: DataFrame) -> DataFrame:
+    """Members per weakly connected component: ``component``, ``members``."""
+    return (weak_components(follows).groupBy("component")
+            .agg(F.count(F.lit(1)).alias("members")))
+
+
 def hops_from(follows: DataFrame, source: int, max_hops: int | None = None, **skew) -> DataFrame:
     """Fewest follow steps from ``source`` to every id it reaches (0 for the
     source itself), by breadth-first expansion of a frontier."""

@@ -113,3 +113,8 @@ def region_follow_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
 def mutual_follow_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of members following each other, rows per direction."""
     return fol.mutual_follow_pairs(tables.follows(spark, data_dir))
+
+
+def hobby_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per follower hobby: follow rows and how many are followed back."""
+    return fol.hobby_reciprocity(tables.follows(spark, data_dir), tables.profiles(spark, data_dir))

@@ -89,6 +89,12 @@ def test_components_match_union_find(spark):
     assert got == truth
 
 
+def test_component_sizes(spark):
+    pairs = [(1, 2), (3, 2), (5, 4), (6, 6), (9, 8)]
+    got = {r["component"]: r["members"] for r in graph.component_sizes(_follows(spark, pairs)).collect()}
+    assert got == {1: 3, 4: 2, 6: 1, 8: 2}
+
+
 def test_hops_match_breadth_first_search(spark):
     pairs = [(7, 1), (1, 2), (2, 3), (3, 7), (7, 7), (4, 7), (2, 5), (1, 5)]
     got = {r["id"]: r["hops"] for r in graph.hops_from(_follows(spark, pairs), 7).collect()}
