@@ -26,3 +26,26 @@ def dense_index(df: DataFrame, key: str, index_col: str = "idx") -> DataFrame:
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     return (located.join(F.broadcast(offsets), "_part")
             .select(key, (F.col("_offset") + F.col("_pos")).alias(index_col)))
+
+
+def number_within_groups(df: DataFrame, group: str, order: str, out_col: str = "n") -> DataFrame:
+    """1-based position of every row within its ``group`` by ``order``
+    (``order`` must be unique within a group).
+
+    Rows are range-partitioned and sorted by (group, order), so a group may
+    span several tasks but its rows stay contiguous and in order inside each
+    one. A summary with one row per (partition, group) gives each slice its
+    offset: the row count of the same group in earlier partitions. No task
+    ever holds more than one partition, however large a group is.
+    """
+    located = (df.orderBy(group, order)
+               .withColumn("_mid", F.monotonically_increasing_id())
+               .withColumn("_part", F.shiftright("_mid", 33))
+               .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
+    summary = located.groupBy("_part", group).agg(F.min("_pos").alias("_first"),
+                                                  F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return (located.join(summary, ["_part", group])
+            .withColumn(out_col, F.col("_offset") + F.col("_pos") - F.col("_first") + 1)
+            .drop("_mid", "_part", "_pos", "_first", "_n", "_offset"))

@@ -6,15 +6,18 @@ opens a window [t, t + gap] and windows that touch or overlap merge. With
 ``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition``
 enabled (see ``session.RECOMMENDED_CONF``) sessions are merged inside each
 map task first, so a member with a huge share of the log sends only a few
-partial sessions per task across the shuffle.
+partial sessions per task across the shuffle. Sessions are numbered by a
+range sort with per-partition offsets (``indexing.number_within_groups``),
+so even a member with millions of sessions is numbered by many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmuration.operators.dedup import activity_dedup
+from murmuration.operators.indexing import number_within_groups
 
 
 def user_sessions(activity: DataFrame, gap: int = 1800) -> DataFrame:
@@ -27,8 +30,8 @@ def user_sessions(activity: DataFrame, gap: int = 1800) -> DataFrame:
                 .agg(F.min("action_time").alias("start_time"),
                      F.max("action_time").alias("end_time"),
                      F.count(F.lit(1)).alias("actions")))
-    order = Window.partitionBy("user_id").orderBy("start_time")
-    return sessions.select("user_id", F.row_number().over(order).cast("int").alias("session_no"),
+    numbered = number_within_groups(sessions.drop("_s"), "user_id", "start_time", "session_no")
+    return numbered.select("user_id", F.col("session_no").cast("int").alias("session_no"),
                            "start_time", "end_time", "actions")
 
 

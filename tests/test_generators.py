@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from murmuration.operators import generators as gen
-from murmuration.operators.indexing import dense_index
+from murmuration.operators.indexing import dense_index, number_within_groups
 from murmuration.sources import tables
 from tests.conftest import sf_dir
 
@@ -16,6 +16,20 @@ def test_dense_index_is_a_rank(spark):
     assert got == [(3, 0), (7, 1), (12, 2), (50, 3), (1000, 4)]
 
 
+def test_numbering_within_groups_across_partitions(spark):
+    rows = [(1 if i % 4 else 2, i * 7 % 1000) for i in range(400)]
+    rows = list(dict.fromkeys(rows))
+    df = spark.createDataFrame(rows, "g bigint, t bigint").repartition(5)
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        got = {(r["g"], r["t"]): r["n"] for r in number_within_groups(df, "g", "t").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    for g in (1, 2):
+        times = sorted(t for gg, t in rows if gg == g)
+        assert [got[(g, t)] for t in times] == list(range(1, len(times) + 1))
+
+
 def test_profiles_and_points(spark):
     data = sf_dir("sf0.01")
     ids = tables.profiles(spark, data).select("id")
