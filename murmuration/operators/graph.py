@@ -1,11 +1,13 @@
 """Graph algorithms over the follow relation, as iterative DataFrame jobs.
 
-Each iteration is one join of the (persisted) edge table with the current
-per-node values and one aggregation by node. Per-node values are cut from
-their lineage every iteration with ``checkpoint()``, which writes them to the
-session's checkpoint folder: plans stay one iteration deep, and a lost
-executor costs at most one iteration. Heavy source ids are split with a salt
-plan computed once per job.
+Each iteration is one join of the edge table with the current per-node
+values and one aggregation by node. The edge table is salted (heavy source
+ids spread over buckets), hash-partitioned on ``(src, salt)`` and persisted
+once per job, so an iteration shuffles only the per-node values, never the
+edges. Per-node values are cut from their lineage every iteration with
+``checkpoint()``, which writes them to the session's checkpoint folder:
+plans stay one iteration deep, and a lost executor costs at most one
+iteration.
 """
 
 from __future__ import annotations
@@ -15,10 +17,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmuration.operators.ranking import top_k_per_group
-from murmuration.operators.skew import salt_plan, salted_join
+from murmuration.operators.skew import (SALT, salt_large_side, salt_plan, salt_small_side,
+                                        salted_join)
 from murmuration.session import ensure_checkpoint_dir
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the copy.
+
+    The rows are cached while the checkpoint is written, so they are
+    computed once rather than once for the count and again for the write.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint()
+    finally:
+        cached.unpersist()
+
+
+def _partitioned_edges(edges: DataFrame, plan: DataFrame) -> DataFrame:
+    """Edges salted on ``src`` and laid out by ``(src, salt)``, persisted."""
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (salt_large_side(edges, ["src"], plan).repartition(parts, "src", SALT)
+            .persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def _join_on_src(edges: DataFrame, per_node: DataFrame, plan: DataFrame, how: str = "inner") -> DataFrame:
+    """Join laid-out edges with per-node values keyed by ``src``; only the
+    per-node side moves."""
+    return edges.join(salt_small_side(per_node, ["src"], plan), ["src", SALT], how).drop(SALT)
+
+
 def distinct_edges(follows: DataFrame) -> DataFrame:
     """Distinct ordered pairs ``src -> dst`` without self-follows."""
     return (follows.select(F.col("follower_id").alias("src"), F.col("followee_id").alias("dst"))
@@ -50,22 +80,22 @@ def pagerank(follows: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
              .select("id", F.col("out").isNull().alias("dangling")).checkpoint())
     n = nodes.count()
     weighted = (edges.join(out_deg.select(F.col("id").alias("src"), "out"), "src")
-                .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
-                .persist(StorageLevel.MEMORY_AND_DISK))
+                .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")))
     plan = salt_plan(weighted, ["src"], **skew).checkpoint()
+    weighted = _partitioned_edges(weighted, plan)
     ranks = nodes.select("id", F.lit(1.0 / n).alias("rank"), "dangling")
     dangling_mass = ranks.filter("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     try:
         for _ in range(max_iterations):
             src_ranks = ranks.select(F.col("id").alias("src"), F.col("rank").alias("r"))
-            contrib = (salted_join(weighted, src_ranks, ["src"], "inner", hot=plan)
+            contrib = (_join_on_src(weighted, src_ranks, plan)
                        .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("r") * F.col("w")).alias("c")))
             base = (1.0 - damping) / n + damping * dangling_mass / n
             new_rank = F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))
             new = (ranks.join(contrib, "id", "left")
                    .select("id", new_rank.alias("rank"), "dangling",
-                           (F.abs(new_rank - F.col("rank")) / new_rank).alias("change"))
-                   .checkpoint())
+                           (F.abs(new_rank - F.col("rank")) / new_rank).alias("change")))
+            new = cut_lineage(new)
             stats = new.agg(F.max("change").alias("change"),
                             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))),
                                        F.lit(0.0)).alias("dm")).first()
@@ -84,19 +114,19 @@ def weak_components(follows: DataFrame, max_iterations: int = 1000, **skew) -> D
     ensure_checkpoint_dir(follows.sparkSession)
     pairs = (follows.select(F.col("follower_id").alias("src"), F.col("followee_id").alias("dst"))
              .filter(F.col("src") != F.col("dst")))
-    undirected = (pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-                  .distinct().persist(StorageLevel.MEMORY_AND_DISK))
+    undirected = pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     plan = salt_plan(undirected, ["src"], **skew).checkpoint()
+    undirected = _partitioned_edges(undirected, plan)
     labels = graph_nodes(follows).select("id", F.col("id").alias("component")).checkpoint()
     try:
         for _ in range(max_iterations):
             src_labels = labels.select(F.col("id").alias("src"), F.col("component").alias("l"))
-            offered = (salted_join(undirected, src_labels, ["src"], "inner", hot=plan)
+            offered = (_join_on_src(undirected, src_labels, plan)
                        .groupBy(F.col("dst").alias("id")).agg(F.min("l").alias("offer")))
             new = (labels.join(offered, "id", "left")
                    .select("id", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                           (F.col("offer") < F.col("component")).alias("_changed"))
-                   .checkpoint())
+                           (F.col("offer") < F.col("component")).alias("_changed")))
+            new = cut_lineage(new)
             changed = new.filter("_changed").limit(1).count()
             labels = new.select("id", "component")
             if changed == 0:
@@ -117,21 +147,22 @@ def hops_from(follows: DataFrame, source: int, max_hops: int | None = None, **sk
     source itself), by breadth-first expansion of a frontier."""
     spark = follows.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = distinct_edges(follows).persist(StorageLevel.MEMORY_AND_DISK)
+    edges = distinct_edges(follows)
     plan = salt_plan(edges, ["src"], **skew).checkpoint()
+    edges = _partitioned_edges(edges, plan)
     visited = spark.createDataFrame([(int(source), 0)], "id bigint, hops int").checkpoint()
     frontier = visited.select(F.col("id").alias("src"))
     hops = 0
     try:
         while max_hops is None or hops < max_hops:
             hops += 1
-            reached = (salted_join(edges, frontier, ["src"], "left_semi", hot=plan)
+            reached = (_join_on_src(edges, frontier, plan, "left_semi")
                        .select(F.col("dst").alias("id")).distinct()
                        .join(visited, "id", "left_anti"))
-            new = reached.select("id", F.lit(hops).alias("hops")).checkpoint()
+            new = cut_lineage(reached.select("id", F.lit(hops).alias("hops")))
             if new.limit(1).count() == 0:
                 break
-            visited = visited.union(new).checkpoint()
+            visited = cut_lineage(visited.union(new))
             frontier = new.select(F.col("id").alias("src"))
     finally:
         edges.unpersist()

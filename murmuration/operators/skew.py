@@ -80,20 +80,32 @@ def salted_join(big: DataFrame, other: DataFrame, on: Sequence[str], how: str =
     if hot is None:
         hot = salt_plan(big, on, share=share, min_rows=min_rows,
                         rows_per_task=rows_per_task, max_buckets=max_buckets)
-    hot_b = F.broadcast(hot)
+    big_s = salt_large_side(big, on, hot)
+    other_s = salt_small_side(other, on, hot)
+    return big_s.join(other_s, on + [SALT], how).drop(SALT)
+
+
+def _tag(df: DataFrame, on: Sequence[str], hot: DataFrame) -> DataFrame:
+    hashed = df.withColumn(HOT_HASH, F.xxhash64(*[F.col(k) for k in on]))
+    return hashed.join(F.broadcast(hot), HOT_HASH, "left").drop(HOT_HASH)
 
-    def tag(df: DataFrame) -> DataFrame:
-        hashed = df.withColumn(HOT_HASH, F.xxhash64(*[F.col(k) for k in on]))
-        return hashed.join(hot_b, HOT_HASH, "left").drop(HOT_HASH)
 
+def salt_large_side(big: DataFrame, on: Sequence[str], hot: DataFrame) -> DataFrame:
+    """``big`` with a ``_salt`` column: a content hash modulo the key's
+    buckets for heavy keys (deterministic, so retries rebuild the same
+    rows), 0 otherwise."""
     content_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    big_s = tag(big).withColumn(
+    return _tag(big, on, hot).withColumn(
         SALT, F.when(F.col(BUCKETS).isNull(), F.lit(0))
         .otherwise(F.pmod(content_hash, F.col(BUCKETS)).cast("int"))).drop(BUCKETS)
-    other_s = tag(other).withColumn(
+
+
+def salt_small_side(other: DataFrame, on: Sequence[str], hot: DataFrame) -> DataFrame:
+    """``other`` with a ``_salt`` column: one copy per bucket for heavy
+    keys, a single copy with salt 0 otherwise."""
+    return _tag(other, on, hot).withColumn(
         SALT, F.explode(F.when(F.col(BUCKETS).isNull(), F.array(F.lit(0)))
                         .otherwise(F.sequence(F.lit(0), F.col(BUCKETS) - 1)))).drop(BUCKETS)
-    return big_s.join(other_s, on + [SALT], how).drop(SALT)
 
 
 def expand_counts(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:
