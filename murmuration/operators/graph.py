@@ -1,13 +1,14 @@
 """Graph algorithms over the follow relation, as iterative DataFrame jobs.
 
-Each iteration is one join of the edge table with the current per-node
-values and one aggregation by node. The edge table is salted (heavy source
-ids spread over buckets), hash-partitioned on ``(src, salt)`` and persisted
-once per job, so an iteration shuffles only the per-node values, never the
-edges. Per-node values are cut from their lineage every iteration with
-``checkpoint()``, which writes them to the session's checkpoint folder:
-plans stay one iteration deep, and a lost executor costs at most one
-iteration.
+PageRank and breadth-first hops iterate one join of the edge table with the
+current per-node values and one aggregation by node. Their edge table is
+salted (heavy source ids spread over buckets), hash-partitioned on
+``(src, salt)`` and persisted once per job, so an iteration shuffles only
+the per-node values, never the edges. Components instead contract the edge
+set itself, which shrinks from round to round. Every round's result is cut
+from its lineage with ``checkpoint()``, which writes it to the session's
+checkpoint folder: plans stay one round deep, and a lost executor costs at
+most one round.
 """
 
 from __future__ import annotations
@@ -107,33 +108,64 @@ def pagerank(follows: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
     return ranks.select("id", "rank")
 
 
-def weak_components(follows: DataFrame, max_iterations: int = 1000, **skew) -> DataFrame:
-    """Weakly connected components: ``id, component`` = smallest id reachable
-    ignoring edge direction. Minimum labels spread over undirected edges
-    until no label changes."""
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    """Per node with a smaller neighbour: ``node``, ``low`` (the smallest
+    one) and ``lower`` (how many it has)."""
+    return edges.groupBy(F.col("hi").alias("node")).agg(
+        F.min("lo").alias("low"), F.count(F.lit(1)).alias("lower"))
+
+
+def weak_components(follows: DataFrame, max_iterations: int = 1000) -> DataFrame:
+    """Weakly connected components: ``id, component`` = smallest id linked to
+    ``id`` by follow rows, ignoring direction.
+
+    The undirected edges, each kept once as ``(hi, lo)`` with ``hi > lo``,
+    are contracted by alternating large-star and small-star steps (Kiveris
+    et al., "Connected Components in MapReduce and Beyond", 2014):
+
+    * large-star moves every edge's lower end to the smallest neighbour of
+      that end: ``(hi, lo) -> (hi, low(lo))``;
+    * small-star hangs every node and its smaller neighbours off the
+      smallest of them: ``(hi, lo) -> (lo, low(hi))`` and ``(hi, low(hi))``.
+
+    Neither step adds edges, both keep components intact, and the graph is
+    a set of stars around each component's smallest id after O(log^2 n)
+    rounds, however long the shortest paths are (spreading minimum labels
+    needs as many rounds as the longest one). A round is two aggregations
+    by node and two joins; every step's edges are written to the checkpoint
+    folder. A node whose edges a large share of the graph points at meets a
+    single row per join key on the other side, which adaptive execution's
+    skew-join splitting spreads over several tasks.
+    """
     ensure_checkpoint_dir(follows.sparkSession)
-    pairs = (follows.select(F.col("follower_id").alias("src"), F.col("followee_id").alias("dst"))
-             .filter(F.col("src") != F.col("dst")))
-    undirected = pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    plan = salt_plan(undirected, ["src"], **skew).checkpoint()
-    undirected = _partitioned_edges(undirected, plan)
-    labels = graph_nodes(follows).select("id", F.col("id").alias("component")).checkpoint()
-    try:
-        for _ in range(max_iterations):
-            src_labels = labels.select(F.col("id").alias("src"), F.col("component").alias("l"))
-            offered = (_join_on_src(undirected, src_labels, plan)
-                       .groupBy(F.col("dst").alias("id")).agg(F.min("l").alias("offer")))
-            new = (labels.join(offered, "id", "left")
-                   .select("id", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                           (F.col("offer") < F.col("component")).alias("_changed")))
-            new = cut_lineage(new)
-            changed = new.filter("_changed").limit(1).count()
-            labels = new.select("id", "component")
-            if changed == 0:
+    edges = cut_lineage(
+        follows.select(F.greatest("follower_id", "followee_id").alias("hi"),
+                       F.least("follower_id", "followee_id").alias("lo"))
+        .filter(F.col("hi") != F.col("lo")).distinct())
+    for _ in range(max_iterations):
+        low = _lowest_neighbours(edges).select(F.col("node").alias("lo"), F.col("low"))
+        large = cut_lineage(
+            edges.join(low, "lo", "left")
+            .groupBy("hi", F.coalesce("low", "lo").alias("lo"))
+            .agg(F.max(F.col("low").isNotNull()).alias("_moved")))
+        moved = large.filter("_moved").limit(1).count() > 0
+        large = large.select("hi", "lo")
+        lows = _lowest_neighbours(large).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            star_shaped = not moved and lows.filter(F.col("lower") > 1).limit(1).count() == 0
+            if star_shaped:
+                edges = large
                 break
-    finally:
-        undirected.unpersist()
-    return labels
+            hung = (large.join(lows.select(F.col("node").alias("hi"), "low"), "hi")
+                    .filter(F.col("lo") != F.col("low"))
+                    .select(F.col("lo").alias("hi"), F.col("low").alias("lo")))
+            edges = cut_lineage(hung.union(lows.select(F.col("node").alias("hi"), F.col("low").alias("lo")))
+                                .distinct())
+        finally:
+            lows.unpersist()
+    roots = edges.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
+    return (graph_nodes(follows).join(roots, "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))
 
 
 def component_sizes(follows: DataFrame) -> DataFrame:
