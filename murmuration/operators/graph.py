@@ -207,18 +207,27 @@ def follow_suggestions(follows: DataFrame, k: int = 5, **skew) -> DataFrame:
     smaller id), excluding itself and ids it already follows.
 
     The two-step join splits heavy intermediates (a member followed by a
-    large share of the graph) over salted tasks; the ``row_number() <= k``
-    filter keeps at most k candidates per member and task before the final
-    shuffle.
+    large share of the graph) over salted tasks. Its paths and the known
+    pairs then meet in one shuffle by ``(user, candidate)``: a single
+    aggregation counts paths and drops pairs already followed, so no
+    separate anti-join sorts the pair table again. The paths are nearly all
+    distinct within a task, so a map-side partial aggregation would only
+    add a hash pass; the explicit repartition skips it. The
+    ``row_number() <= k`` filter keeps at most k candidates per member and
+    task before the final shuffle by user.
     """
     edges = distinct_edges(follows)
     first = edges.select(F.col("src").alias("user_id"), F.col("dst").alias("m"))
     second = edges.select(F.col("src").alias("m"), F.col("dst").alias("candidate_id"))
     paths = (salted_join(first, second, ["m"], "inner", **skew)
              .filter(F.col("user_id") != F.col("candidate_id"))
-             .groupBy("user_id", "candidate_id").agg(F.count(F.lit(1)).alias("paths")))
-    known = edges.select(F.col("src").alias("user_id"), F.col("dst").alias("candidate_id"))
-    fresh = paths.join(known, ["user_id", "candidate_id"], "left_anti")
+             .select("user_id", "candidate_id", F.lit(False).alias("known")))
+    known = edges.select(F.col("src").alias("user_id"), F.col("dst").alias("candidate_id"),
+                         F.lit(True).alias("known"))
+    fresh = (paths.unionByName(known).repartition("user_id", "candidate_id")
+             .groupBy("user_id", "candidate_id")
+             .agg(F.count_if(~F.col("known")).alias("paths"), F.bool_or("known").alias("known"))
+             .filter(~F.col("known")))
     return (top_k_per_group(fresh, ["user_id"], [F.desc("paths"), F.asc("candidate_id")], k)
             .select("user_id", "rank", "candidate_id", "paths"))
 
