@@ -154,8 +154,10 @@ def step_sums(valid: DataFrame, centers: Sequence[Center], cols: Sequence[str])
 
 
 def lloyd_round(valid: DataFrame, centers: Sequence[Center], cols: Sequence[str]) -> list[Center]:
-    """One round: each centre moves to the mean of its points (k rows back)."""
-    rows = step_sums(valid, centers, cols).orderBy("cluster_id").collect()
+    """One round: each centre moves to the mean of its points (k rows back,
+    put in id order on the driver; a distributed sort of k rows would cost
+    an extra sampling job per round)."""
+    rows = sorted(step_sums(valid, centers, cols).collect(), key=lambda r: r["cluster_id"])
     return [Center(r["cluster_id"], tuple(float(r[c]) for c in cols)) for r in rows]
 
 
