@@ -36,6 +36,51 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
+class RoundState:
+    """The per-round results of an iterative job.
+
+    ``keep`` ends a round: every ``interval``-th kept result is written to
+    the checkpoint folder, which cuts its lineage, and every cache taken
+    since the previous write is dropped; other kept results are cached
+    (memory, spilling to disk). ``cache`` holds a round's intermediate
+    result until the next write. With the default interval of 1 the
+    shared file system sees one write per round and plans stay one round
+    deep; a lost executor recomputes at most ``interval`` rounds.
+    """
+
+    def __init__(self, interval: int = 1):
+        self.interval = max(1, int(interval))
+        self.kept = 0
+        self.cached: list[DataFrame] = []
+
+    def cache(self, df: DataFrame) -> DataFrame:
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self.cached.append(cached)
+        return cached
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        self.kept += 1
+        if self.kept % self.interval == 0:
+            written = cut_lineage(df)
+            self.release()
+            return written
+        return self.cache(df)
+
+    def finish(self, df: DataFrame) -> DataFrame:
+        """The job's result, depending on no cached round: ``df`` itself when
+        it only projects the last written round, else ``df`` written to the
+        checkpoint folder. Every cache is dropped."""
+        if self.cached:
+            df = cut_lineage(df)
+        self.release()
+        return df
+
+    def release(self) -> None:
+        for cached in self.cached:
+            cached.unpersist()
+        self.cached = []
+
+
 def _partitioned_edges(edges: DataFrame, plan: DataFrame) -> DataFrame:
     """Edges salted on ``src`` and laid out by ``(src, salt)``, persisted."""
     spark = edges.sparkSession
@@ -63,16 +108,17 @@ def graph_nodes(follows: DataFrame) -> DataFrame:
 
 
 def pagerank(follows: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
-             max_iterations: int = 200, **skew) -> DataFrame:
+             max_iterations: int = 200, checkpoint_interval: int = 1,
+             **skew) -> DataFrame:
     """PageRank of every id: the unique solution, summing to 1, of
     r(v) = (1 - d)/N + d * (sum over u->v of r(u)/out(u) + dangling mass / N),
     where nodes without out-edges spread their rank over all nodes.
 
     Power iteration stops when no rank changes by more than ``tolerance``
     relative to itself; with d = 0.85 the remaining error is then below
-    about 6 * tolerance. Each round is one checkpointed pass that computes
-    the new ranks and each node's change together; a small aggregation over
-    the checkpoint gives the largest change and the next dangling mass.
+    about 6 * tolerance. Each round is one pass that computes the new ranks
+    and each node's change together, kept by ``RoundState``; a small
+    aggregation over it gives the largest change and the next dangling mass.
     """
     ensure_checkpoint_dir(follows.sparkSession)
     edges = distinct_edges(follows)
@@ -86,6 +132,7 @@ def pagerank(follows: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
     weighted = _partitioned_edges(weighted, plan)
     ranks = nodes.select("id", F.lit(1.0 / n).alias("rank"), "dangling")
     dangling_mass = ranks.filter("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    rounds = RoundState(checkpoint_interval)
     try:
         for _ in range(max_iterations):
             src_ranks = ranks.select(F.col("id").alias("src"), F.col("rank").alias("r"))
@@ -93,17 +140,18 @@ def pagerank(follows: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
                        .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("r") * F.col("w")).alias("c")))
             base = (1.0 - damping) / n + damping * dangling_mass / n
             new_rank = F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))
-            new = (ranks.join(contrib, "id", "left")
-                   .select("id", new_rank.alias("rank"), "dangling",
-                           (F.abs(new_rank - F.col("rank")) / new_rank).alias("change")))
-            new = cut_lineage(new)
+            new = rounds.keep(ranks.join(contrib, "id", "left")
+                              .select("id", new_rank.alias("rank"), "dangling",
+                                      (F.abs(new_rank - F.col("rank")) / new_rank).alias("change")))
             stats = new.agg(F.max("change").alias("change"),
                             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))),
                                        F.lit(0.0)).alias("dm")).first()
             ranks, dangling_mass = new.select("id", "rank", "dangling"), stats["dm"]
             if stats["change"] is None or stats["change"] <= tolerance:
                 break
+        ranks = rounds.finish(ranks.select("id", "rank"))
     finally:
+        rounds.release()
         weighted.unpersist()
     return ranks.select("id", "rank")
 
@@ -115,7 +163,8 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
         F.min("lo").alias("low"), F.count(F.lit(1)).alias("lower"))
 
 
-def weak_components(follows: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def weak_components(follows: DataFrame, max_iterations: int = 1000,
+                    checkpoint_interval: int = 1) -> DataFrame:
     """Weakly connected components: ``id, component`` = smallest id linked to
     ``id`` by follow rows, ignoring direction.
 
@@ -132,37 +181,37 @@ def weak_components(follows: DataFrame, max_iterations: int = 1000) -> DataFrame
     a set of stars around each component's smallest id after O(log^2 n)
     rounds, however long the shortest paths are (spreading minimum labels
     needs as many rounds as the longest one). A round is two aggregations
-    by node and two joins; every step's edges are written to the checkpoint
-    folder. A node whose edges a large share of the graph points at meets a
+    by node and two joins; its results are kept by ``RoundState``. A node whose edges a large share of the graph points at meets a
     single row per join key on the other side, which adaptive execution's
     skew-join splitting spreads over several tasks.
     """
     ensure_checkpoint_dir(follows.sparkSession)
+    rounds = RoundState(checkpoint_interval)
     edges = cut_lineage(
         follows.select(F.greatest("follower_id", "followee_id").alias("hi"),
                        F.least("follower_id", "followee_id").alias("lo"))
         .filter(F.col("hi") != F.col("lo")).distinct())
-    for _ in range(max_iterations):
-        low = _lowest_neighbours(edges).select(F.col("node").alias("lo"), F.col("low"))
-        large = cut_lineage(
-            edges.join(low, "lo", "left")
-            .groupBy("hi", F.coalesce("low", "lo").alias("lo"))
-            .agg(F.max(F.col("low").isNotNull()).alias("_moved")))
-        moved = large.filter("_moved").limit(1).count() > 0
-        large = large.select("hi", "lo")
-        lows = _lowest_neighbours(large).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            star_shaped = not moved and lows.filter(F.col("lower") > 1).limit(1).count() == 0
-            if star_shaped:
+    try:
+        for _ in range(max_iterations):
+            low = _lowest_neighbours(edges).select(F.col("node").alias("lo"), F.col("low"))
+            large = rounds.cache(
+                edges.join(low, "lo", "left")
+                .groupBy("hi", F.coalesce("low", "lo").alias("lo"))
+                .agg(F.max(F.col("low").isNotNull()).alias("_moved")))
+            moved = large.filter("_moved").limit(1).count() > 0
+            large = large.select("hi", "lo")
+            lows = rounds.cache(_lowest_neighbours(large))
+            if not moved and lows.filter(F.col("lower") > 1).limit(1).count() == 0:
                 edges = large
                 break
             hung = (large.join(lows.select(F.col("node").alias("hi"), "low"), "hi")
                     .filter(F.col("lo") != F.col("low"))
                     .select(F.col("lo").alias("hi"), F.col("low").alias("lo")))
-            edges = cut_lineage(hung.union(lows.select(F.col("node").alias("hi"), F.col("low").alias("lo")))
+            edges = rounds.keep(hung.union(lows.select(F.col("node").alias("hi"), F.col("low").alias("lo")))
                                 .distinct())
-        finally:
-            lows.unpersist()
+        edges = rounds.finish(edges)
+    finally:
+        rounds.release()
     roots = edges.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     return (graph_nodes(follows).join(roots, "id", "left")
             .select("id", F.coalesce("component", "id").alias("component")))
@@ -174,7 +223,8 @@ def component_sizes(follows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("members")))
 
 
-def hops_from(follows: DataFrame, source: int, max_hops: int | None = None, **skew) -> DataFrame:
+def hops_from(follows: DataFrame, source: int, max_hops: int | None = None,
+              checkpoint_interval: int = 1, **skew) -> DataFrame:
     """Fewest follow steps from ``source`` to every id it reaches (0 for the
     source itself), by breadth-first expansion of a frontier."""
     spark = follows.sparkSession
@@ -185,18 +235,22 @@ def hops_from(follows: DataFrame, source: int, max_hops: int | None = None, **sk
     visited = spark.createDataFrame([(int(source), 0)], "id bigint, hops int").checkpoint()
     frontier = visited.select(F.col("id").alias("src"))
     hops = 0
+    rounds = RoundState(checkpoint_interval)
     try:
         while max_hops is None or hops < max_hops:
             hops += 1
             reached = (_join_on_src(edges, frontier, plan, "left_semi")
                        .select(F.col("dst").alias("id")).distinct()
                        .join(visited, "id", "left_anti"))
-            new = cut_lineage(reached.select("id", F.lit(hops).alias("hops")))
+            new = rounds.cache(reached.select("id", F.lit(hops).alias("hops")))
             if new.limit(1).count() == 0:
+                rounds.release()
                 break
-            visited = cut_lineage(visited.union(new))
+            visited = rounds.keep(visited.union(new))
             frontier = new.select(F.col("id").alias("src"))
+        visited = rounds.finish(visited)
     finally:
+        rounds.release()
         edges.unpersist()
     return visited
 
