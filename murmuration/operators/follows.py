@@ -88,15 +88,34 @@ def follow_pairs(follows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def same_region_pairs(follows: DataFrame, profiles: DataFrame, **skew) -> DataFrame:
-    """Distinct pairs whose two members share a non-null region.
-
-    Columns: a, b, n (rows of the pair), region_code, a_nickname, b_nickname.
-    Self-follows are kept: they are their own reverse.
+def directed_pairs(follows: DataFrame) -> DataFrame:
+    """Distinct ordered pairs ``a -> b`` with their row count ``n`` and
+    ``reciprocated``: whether a row ``b -> a`` exists too (a self-follow is
+    its own reverse).
+
+    One aggregation on the unordered pair counts both directions together,
+    so no join has to look up the reverse of every pair; a hot member's
+    repeated rows collapse in the map-side partial aggregation.
     """
+    known = follows.filter(F.col("follower_id").isNotNull() & F.col("followee_id").isNotNull())
+    up = F.col("follower_id") < F.col("followee_id")
+    grouped = (known.groupBy(F.least("follower_id", "followee_id").alias("lo"),
+                             F.greatest("follower_id", "followee_id").alias("hi"))
+               .agg(F.count_if(up).alias("up"), F.count_if(~up).alias("down")))
+    both_ways = ((F.col("up") > 0) & (F.col("down") > 0)) | (F.col("lo") == F.col("hi"))
+    directions = F.explode(F.array(
+        F.struct(F.col("lo").alias("a"), F.col("hi").alias("b"), F.col("up").alias("n")),
+        F.struct(F.col("hi").alias("a"), F.col("lo").alias("b"), F.col("down").alias("n"))))
+    return (grouped.select(directions.alias("_d"), both_ways.alias("reciprocated"))
+            .select("_d.a", "_d.b", "_d.n", "reciprocated").filter(F.col("n") > 0))
+
+
+def same_region_pairs(pairs: DataFrame, profiles: DataFrame, **skew) -> DataFrame:
+    """Pairs ``a -> b`` (any further columns kept) whose two members share a
+    non-null region, with ``region_code``, ``a_nickname`` and ``b_nickname``.
+    Both lookups split heavy members over salted tasks."""
     members = profiles.filter(F.col("region_code").isNotNull()).select(
         "id", "region_code", "nickname")
-    pairs = follow_pairs(follows)
     side_a = members.select(F.col("id").alias("a"), F.col("region_code").alias("ra"),
                             F.col("nickname").alias("a_nickname"))
     side_b = members.select(F.col("id").alias("b"), F.col("region_code").alias("rb"),
@@ -104,38 +123,28 @@ def same_region_pairs(follows: DataFrame, profiles: DataFrame, **skew) -> DataFr
     tagged = salted_join(pairs, side_a, ["a"], "inner", **skew)
     tagged = salted_join(tagged, side_b, ["b"], "inner", **skew)
     return (tagged.filter(F.col("ra") == F.col("rb"))
-            .select("a", "b", "n", F.col("ra").alias("region_code"), "a_nickname", "b_nickname"))
-
-
-def _mark_reciprocated(pairs: DataFrame) -> DataFrame:
-    """Add ``reciprocated``: whether the reverse pair is in ``pairs`` too.
-
-    Both endpoints of a same-region pair share the region, so its reverse,
-    if it exists anywhere, is itself a same-region pair.
-    """
-    reverse = pairs.select(F.col("b").alias("a"), F.col("a").alias("b"),
-                           F.lit(True).alias("reciprocated"))
-    return (pairs.join(reverse, ["a", "b"], "left")
-            .withColumn("reciprocated", F.coalesce("reciprocated", F.lit(False))))
+            .withColumnRenamed("ra", "region_code").drop("rb"))
 
 
 def one_way_follows_same_region(follows: DataFrame, profiles: DataFrame, **skew) -> DataFrame:
     """Follow rows A->B between members of one region with no row B->A.
 
-    Works on distinct pairs, then restores one output row per follow row. A
-    self-follow is its own reverse and never qualifies.
+    Reciprocity is settled on distinct pairs before the profile lookups, so
+    only one-way pairs meet ``profiles``; one output row per follow row is
+    restored at the end. A self-follow is its own reverse and never
+    qualifies.
     """
-    pairs = _mark_reciprocated(same_region_pairs(follows, profiles, **skew))
-    one_way = pairs.filter(~F.col("reciprocated")).select(
+    one_way = directed_pairs(follows).filter(~F.col("reciprocated")).drop("reciprocated")
+    named = same_region_pairs(one_way, profiles, **skew).select(
         F.col("a").alias("follower_id"), F.col("a_nickname").alias("follower_nickname"),
         F.col("b").alias("followee_id"), F.col("b_nickname").alias("followee_nickname"), "n")
-    return expand_counts(one_way, "n")
+    return expand_counts(named, "n")
 
 
 def region_follow_reciprocity(follows: DataFrame, profiles: DataFrame, **skew) -> DataFrame:
     """Per region: follow rows inside it, how many are one-way and how many are
     followed back (repeated rows each count)."""
-    pairs = _mark_reciprocated(same_region_pairs(follows, profiles, **skew))
+    pairs = same_region_pairs(directed_pairs(follows), profiles, **skew)
     return (pairs.groupBy("region_code")
             .agg(F.sum("n").alias("same_region_edges"),
                  F.sum(F.when(~F.col("reciprocated"), F.col("n")).otherwise(0)).alias("one_way_edges"),
@@ -144,13 +153,14 @@ def region_follow_reciprocity(follows: DataFrame, profiles: DataFrame, **skew) -
 
 def mutual_follow_pairs(follows: DataFrame) -> DataFrame:
     """Unordered pairs of different ids following each other, with the rows
-    in each direction."""
-    pairs = follow_pairs(follows).filter(F.col("a") != F.col("b"))
-    forward = pairs.filter(F.col("a") < F.col("b")).select(
-        F.col("a").alias("member_a"), F.col("b").alias("member_b"), F.col("n").alias("a_to_b"))
-    backward = pairs.filter(F.col("a") > F.col("b")).select(
-        F.col("b").alias("member_a"), F.col("a").alias("member_b"), F.col("n").alias("b_to_a"))
-    return forward.join(backward, ["member_a", "member_b"], "inner")
+    in each direction: one aggregation on the unordered pair, no join."""
+    known = follows.filter(F.col("follower_id").isNotNull() & F.col("followee_id").isNotNull()
+                           & (F.col("follower_id") != F.col("followee_id")))
+    up = F.col("follower_id") < F.col("followee_id")
+    return (known.groupBy(F.least("follower_id", "followee_id").alias("member_a"),
+                          F.greatest("follower_id", "followee_id").alias("member_b"))
+            .agg(F.count_if(up).alias("a_to_b"), F.count_if(~up).alias("b_to_a"))
+            .filter((F.col("a_to_b") > 0) & (F.col("b_to_a") > 0)))
 
 
 # Reference SQL (DuckDB, tables as views under their own names).
