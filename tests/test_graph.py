@@ -89,6 +89,22 @@ def test_components_match_union_find(spark):
     assert got == truth
 
 
+def test_components_on_long_chains_and_random_graphs(spark):
+    rng = np.random.default_rng(11)
+    # A path numbered against the edge direction, then a star whose centre
+    # has the largest id: both take many rounds for label spreading.
+    chain = [(i + 1, i) for i in range(1, 120)]
+    star = [(1000, 1000 - i) for i in range(1, 60)] + [(2000, 1001)]
+    cases = [chain, chain[::-1] + [(500, 500)], star]
+    for _ in range(3):
+        n = int(rng.integers(20, 200))
+        m = int(rng.integers(1, 2 * n))
+        cases.append([tuple(int(v) for v in rng.integers(1, n, 2)) for _ in range(m)])
+    for pairs in cases:
+        got = {r["id"]: r["component"] for r in graph.weak_components(_follows(spark, pairs)).collect()}
+        assert got == _union_find_components(pairs)
+
+
 def test_component_sizes(spark):
     pairs = [(1, 2), (3, 2), (5, 4), (6, 6), (9, 8)]
     got = {r["component"]: r["members"] for r in graph.component_sizes(_follows(spark, pairs)).collect()}

@@ -94,6 +94,16 @@ def test_reciprocity(spark):
     assert [(r["member_a"], r["member_b"], r["a_to_b"], r["b_to_a"]) for r in mutual] == [(1, 3, 2, 1)]
 
 
+def test_directed_pairs_match_brute_force(spark):
+    pairs = [(1, 2), (1, 2), (2, 1), (3, 4), (5, 5), (5, 5), (6, None), (None, 6),
+             (7, 8), (8, 9), (9, 8), (9, 8), (9, 8)]
+    got = {(r["a"], r["b"]): (r["n"], r["reciprocated"])
+           for r in follows.directed_pairs(_follows(spark, pairs)).collect()}
+    rows = [(a, b) for a, b in pairs if a is not None and b is not None]
+    expected = {(a, b): (rows.count((a, b)), (b, a) in rows) for a, b in set(rows)}
+    assert got == expected
+
+
 def test_invariants_on_tables(spark):
     data = sf_dir("sf0.01")
     p, f, a = (tables.read_table(spark, data, n) for n in ("profiles", "follows", "activity"))
