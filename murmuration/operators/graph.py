@@ -14,7 +14,7 @@ most one round.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from murmuration.operators.ranking import top_k_per_group
@@ -108,8 +108,7 @@ def graph_nodes(follows: DataFrame) -> DataFrame:
 
 
 def pagerank(follows: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
-             max_iterations: int = 200, checkpoint_interval: int = 1,
-             **skew) -> DataFrame:
+             max_iterations: int = 200, **skew) -> DataFrame:
     """PageRank of every id: the unique solution, summing to 1, of
     r(v) = (1 - d)/N + d * (sum over u->v of r(u)/out(u) + dangling mass / N),
     where nodes without out-edges spread their rank over all nodes.
@@ -117,8 +116,10 @@ def pagerank(follows: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
     Power iteration stops when no rank changes by more than ``tolerance``
     relative to itself; with d = 0.85 the remaining error is then below
     about 6 * tolerance. Each round is one pass that computes the new ranks
-    and each node's change together, kept by ``RoundState``; a small
-    aggregation over it gives the largest change and the next dangling mass.
+    and each node's change together and writes them to the checkpoint
+    folder; the largest change and the next dangling mass are observed
+    metrics of that same pass (``Dataset.observe``), so no second job reads
+    the ranks back.
     """
     ensure_checkpoint_dir(follows.sparkSession)
     edges = distinct_edges(follows)
@@ -132,7 +133,6 @@ def pagerank(follows: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
     weighted = _partitioned_edges(weighted, plan)
     ranks = nodes.select("id", F.lit(1.0 / n).alias("rank"), "dangling")
     dangling_mass = ranks.filter("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    rounds = RoundState(checkpoint_interval)
     try:
         for _ in range(max_iterations):
             src_ranks = ranks.select(F.col("id").alias("src"), F.col("rank").alias("r"))
@@ -140,18 +140,18 @@ def pagerank(follows: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
                        .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("r") * F.col("w")).alias("c")))
             base = (1.0 - damping) / n + damping * dangling_mass / n
             new_rank = F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))
-            new = rounds.keep(ranks.join(contrib, "id", "left")
-                              .select("id", new_rank.alias("rank"), "dangling",
-                                      (F.abs(new_rank - F.col("rank")) / new_rank).alias("change")))
-            stats = new.agg(F.max("change").alias("change"),
-                            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))),
-                                       F.lit(0.0)).alias("dm")).first()
-            ranks, dangling_mass = new.select("id", "rank", "dangling"), stats["dm"]
-            if stats["change"] is None or stats["change"] <= tolerance:
+            new = (ranks.join(contrib, "id", "left")
+                   .select("id", new_rank.alias("rank"), "dangling",
+                           (F.abs(new_rank - F.col("rank")) / new_rank).alias("change")))
+            stats = Observation("pagerank_round")
+            new = cut_lineage(new.observe(
+                stats, F.max("change").alias("change"),
+                F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dm")))
+            change, dangling_mass = stats.get["change"], stats.get["dm"]
+            ranks = new.select("id", "rank", "dangling")
+            if change is None or change <= tolerance:
                 break
-        ranks = rounds.finish(ranks.select("id", "rank"))
     finally:
-        rounds.release()
         weighted.unpersist()
     return ranks.select("id", "rank")
 
