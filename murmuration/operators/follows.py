@@ -217,10 +217,13 @@ def hobby_reciprocity(follows: DataFrame, profiles: DataFrame, **skew) -> DataFr
     many are followed back (a row B->A exists anywhere; a self-follow is its
     own reverse) and the followed-back share. Followers without a profile or
     hobby count nowhere; repeated rows each count."""
-    pairs = follow_pairs(follows)
-    reverse = pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), F.lit(True).alias("back"))
-    marked = (pairs.join(reverse, ["a", "b"], "left")
-              .select("a", "n", F.coalesce("back", F.lit(False)).alias("back")))
+    # A row to an unknown (null) followee is made by its follower but never
+    # followed back.
+    dangling = (follows.filter(F.col("follower_id").isNotNull() & F.col("followee_id").isNull())
+                .select(F.col("follower_id").alias("a"), F.lit(1).cast("bigint").alias("n"),
+                        F.lit(False).alias("back")))
+    marked = (directed_pairs(follows).select("a", "n", F.col("reciprocated").alias("back"))
+              .unionByName(dangling))
     hobbies = (profiles.filter(F.col("hobby").isNotNull())
                .select(F.col("id").alias("a"), tidy_text("hobby").alias("hobby")))
     per_member = marked.groupBy("a").agg(

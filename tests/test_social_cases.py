@@ -104,6 +104,17 @@ def test_directed_pairs_match_brute_force(spark):
     assert got == expected
 
 
+def test_hobby_reciprocity_counts_rows_to_unknown_followees(spark):
+    f = _follows(spark, [(1, 2), (2, 1), (1, None), (None, 2), (3, 3), (3, 1), (1, 2)])
+    p = _profiles(spark, [(1, "a", "j", 1, " Swim "), (2, "b", "j", 1, "swim"),
+                          (3, "c", "j", 2, "Golf"), (4, "d", "j", 2, None)])
+    got = {r["hobby"]: (r["follow_rows"], r["followed_back"])
+           for r in follows.hobby_reciprocity(f, p).collect()}
+    # Member 1 makes three rows (two to 2, one to nobody), member 2 one; the
+    # self-follow of 3 is its own reverse.
+    assert got == {"swim": (4, 3), "golf": (2, 1)}
+
+
 def test_invariants_on_tables(spark):
     data = sf_dir("sf0.01")
     p, f, a = (tables.read_table(spark, data, n) for n in ("profiles", "follows", "activity"))
