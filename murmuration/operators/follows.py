@@ -82,12 +82,6 @@ def popular_profiles(follows: DataFrame, profiles: DataFrame) -> DataFrame:
             .select("id", "nickname", "followers"))
 
 
-def follow_pairs(follows: DataFrame) -> DataFrame:
-    """Distinct ordered pairs ``(a, b)`` with their row count ``n``."""
-    return (follows.groupBy(F.col("follower_id").alias("a"), F.col("followee_id").alias("b"))
-            .agg(F.count(F.lit(1)).alias("n")))
-
-
 def directed_pairs(follows: DataFrame) -> DataFrame:
     """Distinct ordered pairs ``a -> b`` with their row count ``n`` and
     ``reciprocated``: whether a row ``b -> a`` exists too (a self-follow is
