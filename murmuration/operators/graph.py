@@ -209,6 +209,8 @@ def weak_components(follows: DataFrame, max_iterations: int = 1000,
                     .select(F.col("lo").alias("hi"), F.col("low").alias("lo")))
             edges = rounds.keep(hung.union(lows.select(F.col("node").alias("hi"), F.col("low").alias("lo")))
                                 .distinct())
+        else:
+            raise RuntimeError(f"components did not settle within {max_iterations} rounds")
         edges = rounds.finish(edges)
     finally:
         rounds.release()

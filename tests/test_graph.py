@@ -105,6 +105,16 @@ def test_components_on_long_chains_and_random_graphs(spark):
         assert got == _union_find_components(pairs)
 
 
+def test_components_fail_rather_than_return_unsettled_labels(spark):
+    chain = _follows(spark, [(i + 1, i) for i in range(1, 40)])
+    try:
+        graph.weak_components(chain, max_iterations=1).collect()
+    except RuntimeError:
+        pass
+    else:
+        raise AssertionError("an unsettled run returned labels")
+
+
 def test_component_sizes(spark):
     pairs = [(1, 2), (3, 2), (5, 4), (6, 6), (9, 8)]
     got = {r["component"]: r["members"] for r in graph.component_sizes(_follows(spark, pairs)).collect()}
