@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from murmuration.operators.ranking import top_k_per_group
-from murmuration.operators.skew import (SALT, salt_large_side, salt_plan, salt_small_side,
-                                        salted_join)
+from murmuration.operators.skew import (SALT, join_by_unique_key, salt_large_side, salt_plan,
+                                        salt_small_side, salted_join)
 from murmuration.session import ensure_checkpoint_dir
 
 
@@ -163,14 +163,14 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
         F.min("lo").alias("low"), F.count(F.lit(1)).alias("lower"))
 
 
-def weak_components(follows: DataFrame, max_iterations: int = 1000,
-                    checkpoint_interval: int = 1) -> DataFrame:
-    """Weakly connected components: ``id, component`` = smallest id linked to
-    ``id`` by follow rows, ignoring direction.
+def connected_components(links: DataFrame, max_iterations: int = 1000) -> DataFrame:
+    """Components of the undirected graph with the edges ``a, b``: for every
+    id that is linked to another one, ``id`` and ``component``, the smallest
+    id it is connected to.
 
-    The undirected edges, each kept once as ``(hi, lo)`` with ``hi > lo``,
-    are contracted by alternating large-star and small-star steps (Kiveris
-    et al., "Connected Components in MapReduce and Beyond", 2014):
+    The edges, each kept once as ``(hi, lo)`` with ``hi > lo``, are
+    contracted by alternating large-star and small-star steps (Kiveris et
+    al., "Connected Components in MapReduce and Beyond", 2014):
 
     * large-star moves every edge's lower end to the smallest neighbour of
       that end: ``(hi, lo) -> (hi, low(lo))``;
@@ -179,43 +179,49 @@ def weak_components(follows: DataFrame, max_iterations: int = 1000,
 
     Neither step adds edges, both keep components intact, and the graph is
     a set of stars around each component's smallest id after O(log^2 n)
-    rounds, however long the shortest paths are (spreading minimum labels
-    needs as many rounds as the longest one). A round is two aggregations
-    by node and two joins; its results are kept by ``RoundState``. A node whose edges a large share of the graph points at meets a
-    single row per join key on the other side, which adaptive execution's
-    skew-join splitting spreads over several tasks.
+    rounds, however long the shortest paths are. As it contracts, most edges
+    come to share a lower end. The per-node rows of such ends are broadcast
+    (``join_by_unique_key``), so their edges are never sent to one task.
     """
-    ensure_checkpoint_dir(follows.sparkSession)
-    rounds = RoundState(checkpoint_interval)
+    ensure_checkpoint_dir(links.sparkSession)
+    rounds = RoundState()
     edges = cut_lineage(
-        follows.select(F.greatest("follower_id", "followee_id").alias("hi"),
-                       F.least("follower_id", "followee_id").alias("lo"))
+        links.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
         .filter(F.col("hi") != F.col("lo")).distinct())
     try:
         for _ in range(max_iterations):
-            low = _lowest_neighbours(edges).select(F.col("node").alias("lo"), F.col("low"))
+            low = _lowest_neighbours(edges).select(F.col("node").alias("lo"), "low")
+            ends = rounds.cache(edges.groupBy("lo").agg(F.count(F.lit(1)).alias("higher"))
+                                .join(low, "lo", "left"))
             large = rounds.cache(
-                edges.join(low, "lo", "left")
+                join_by_unique_key(edges, ends, "lo", "higher")
                 .groupBy("hi", F.coalesce("low", "lo").alias("lo"))
                 .agg(F.max(F.col("low").isNotNull()).alias("_moved")))
-            moved = large.filter("_moved").limit(1).count() > 0
+            moved = not large.filter("_moved").isEmpty()
             large = large.select("hi", "lo")
-            lows = rounds.cache(_lowest_neighbours(large))
-            if not moved and lows.filter(F.col("lower") > 1).limit(1).count() == 0:
+            lows = rounds.cache(_lowest_neighbours(large).withColumnRenamed("node", "hi"))
+            if not moved and lows.filter(F.col("lower") > 1).isEmpty():
                 edges = large
                 break
-            hung = (large.join(lows.select(F.col("node").alias("hi"), "low"), "hi")
+            hung = (join_by_unique_key(large, lows, "hi", "lower")
                     .filter(F.col("lo") != F.col("low"))
                     .select(F.col("lo").alias("hi"), F.col("low").alias("lo")))
-            edges = rounds.keep(hung.union(lows.select(F.col("node").alias("hi"), F.col("low").alias("lo")))
-                                .distinct())
+            edges = rounds.keep(hung.union(lows.select("hi", F.col("low").alias("lo"))).distinct())
         else:
             raise RuntimeError(f"components did not settle within {max_iterations} rounds")
         edges = rounds.finish(edges)
     finally:
         rounds.release()
-    roots = edges.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
-    return (graph_nodes(follows).join(roots, "id", "left")
+    return (edges.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
+            .union(edges.select("lo", "lo").distinct()))
+
+
+def weak_components(follows: DataFrame, max_iterations: int = 1000) -> DataFrame:
+    """Weakly connected components: ``id, component`` = smallest id linked to
+    ``id`` by follow rows, ignoring direction."""
+    linked = connected_components(follows.select(F.col("follower_id").alias("a"),
+                                                 F.col("followee_id").alias("b")), max_iterations)
+    return (graph_nodes(follows).join(linked, "id", "left")
             .select("id", F.coalesce("component", "id").alias("component")))
 
 

@@ -124,3 +124,20 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFr
     copies = F.least(F.lit(chunk), n - F.col("_chunk") * chunk)
     return (both.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
             .drop("_chunk", "_copy", count_col))
+
+
+def join_by_unique_key(rows: DataFrame, lookup: DataFrame, key: str, rows_of_key: str,
+                       share: float = 0.001) -> DataFrame:
+    """Inner join of ``rows`` with ``lookup``, which has one row per key and
+    knows in column ``rows_of_key`` how many rows of ``rows`` the key has.
+
+    Keys with more than ``share`` of all rows number fewer than ``1 / share``,
+    so their lookup rows are broadcast and their rows stay where they are. All
+    other keys meet in an ordinary join. Both inputs are read twice and should
+    be written or cached tables.
+    """
+    limit = share * rows.count()
+    heavy = F.broadcast(lookup.filter(F.col(rows_of_key) > limit))
+    light = lookup.filter(F.col(rows_of_key) <= limit)
+    return (rows.join(heavy, key)
+            .unionByName(rows.join(heavy.select(key), key, "left_anti").join(light, key)))

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +27,32 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Streaming state on the executors' disks instead of in their memory, with one
+# memory bound for all state partitions of an executor.
+ROCKSDB_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+}
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, whatever the
+    session's own setting is. A stream copies the settings when it starts."""
+    before = {key: spark.conf.get(key, None) for key in ROCKSDB_CONF}
+    for key, value in ROCKSDB_CONF.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
 
 def create_session(app_name: str = "murmuration", master: str | None = None,
                    shuffle_partitions: int | None = None,
@@ -33,7 +61,7 @@ def create_session(app_name: str = "murmuration", master: str | None = None,
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in RECOMMENDED_CONF.items():
+    for key, value in (RECOMMENDED_CONF | ROCKSDB_CONF).items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
