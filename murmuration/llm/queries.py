@@ -8,11 +8,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmuration.llm import exact_dedup, packing, simhash, source_mix, weak_supervision
+from murmuration.llm import (exact_dedup, packing, simhash, source_mix, token_counts, token_store,
+                             weak_supervision)
+from murmuration.session import scratch_path
 
 SHINGLE = 3
 MAX_DISTANCE = 2
 END_OF_TEXT = 1
+END_OF_DOCUMENT = 2
+TOKEN_LIMIT = 4096
 
 
 def tokenizer_file(name: str) -> str:
@@ -34,6 +38,12 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context."""
+    counts = token_counts.count_tokens(documents(spark, data_dir), tokenizer_file("piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of every document and whether it is kept."""
     rated = weak_supervision.quality(documents(spark, data_dir), F.col("doc_id"))
@@ -59,3 +69,10 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.pack(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"), END_OF_TEXT)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's token ids to ORC files and sum up what they hold."""
+    path = scratch_path(spark, "token-store")
+    token_store.write_tokens(documents(spark, data_dir), path, tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT)
+    return token_store.with_checksum(token_store.read_tokens(spark, path))
