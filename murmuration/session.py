@@ -28,10 +28,12 @@ RECOMMENDED_CONF = {
 }
 
 # Streaming state on the executors' disks instead of in their memory, with one
-# memory bound for all state partitions of an executor.
+# memory bound for all state partitions of an executor. A partition is closed
+# after each batch: open ones hold megabytes of disk each, however small.
 ROCKSDB_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
 }
