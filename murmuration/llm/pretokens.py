@@ -15,8 +15,11 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Bytes of chunks and ids that are remembered before starting afresh.
-REMEMBERED = 96 << 20
+#: Bytes of chunks and ids after which a new generation of them begins. Two
+#: generations are remembered.
+REMEMBERED = 72 << 20
+#: A special token of the tokenizers.
+SEPARATOR = "<|endoftext|>"
 #: What Unicode calls white space.
 SPACE = "\t-\r \x85\xa0  -     　"
 
@@ -28,25 +31,50 @@ class _Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.separator = self.tokenizer.token_to_id(SEPARATOR)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.size = 0
 
     def chunks(self, text: str) -> list[str]:
         raise NotImplementedError
 
+    def _ask(self, chunks: list[str]) -> dict[str, bytes]:
+        """The ids of new chunks. The library cuts a text at its special tokens
+        first, so many chunks go through it as one text with such a token
+        between them."""
+        joint = [chunk for chunk in chunks if "<|" not in chunk]
+        apart = [chunk for chunk in chunks if "<|" in chunk]
+        ids = [np.array(e.ids, self.type) for e in
+               self.tokenizer.encode_batch_fast([SEPARATOR.join(joint), *apart], add_special_tokens=False)]
+        data, size = ids[0].tobytes(), self.type.itemsize
+        cuts = (np.flatnonzero(ids[0] == self.separator) * size).tolist()
+        found = {chunk: data[low:high] for chunk, low, high in
+                 zip(joint, [0, *(cut + size for cut in cuts)], [*cuts, len(data)])}
+        return found | {chunk: i.tobytes() for chunk, i in zip(apart, ids[1:])}
+
+    def _learn(self, chunks: set[str]) -> dict[str, bytes]:
+        """The ids of chunks that are not in the present generation."""
+        found = {chunk: self.older[chunk] for chunk in chunks if chunk in self.older}
+        new = chunks - found.keys()
+        # A comma or full stop behind a word is a word of its own.
+        stems = {chunk: chunk[:-1] for chunk in new if chunk[-1:] in (",", ".") and chunk[-2:-1].isalpha()}
+        known = {stem: ids for stem in stems.values() if (ids := self.known.get(stem) or self.older.get(stem))}
+        asked = self._ask([*(new - stems.keys() | set(stems.values()) - known.keys() | {",", "."})])
+        known |= asked
+        return found | asked | {chunk: known[stem] + asked[chunk[-1]] for chunk, stem in stems.items()}
+
     def encode(self, text: str) -> bytes:
         """The text's ids, as little-endian numbers of ``self.type``."""
         chunks = self.chunks(text)
         ids = list(map(self.known.get, chunks))
         if None in ids:
-            new = list({chunk for chunk, known in zip(chunks, ids) if known is None})
-            found = dict(zip(new, (np.array(e.ids, self.type).tobytes() for e in
-                                   self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+            found = self._learn({chunk for chunk, known in zip(chunks, ids) if known is None})
             ids = [found[chunk] if known is None else known for chunk, known in zip(chunks, ids)]
             if self.size > REMEMBERED:
-                self.known, self.size = {}, 0
-            self.known |= found
-            self.size += sum(150 + 2 * len(chunk) + len(i) for chunk, i in found.items())
+                self.older, self.known, self.size = self.known, {}, 0
+            self.known.update(found)
+            self.size += sum(map(len, found)) + 150 * len(found)
         return b"".join(ids)
 
 
@@ -67,6 +95,8 @@ class WordEncoder(_Encoder):
     """For BPE on words, whose tokenizer drops white space."""
 
     def chunks(self, text: str) -> list[str]:
+        if "<|" not in text:  # special tokens are told by their case
+            text = text.encode().lower().decode()  # A-Z only
         return text.replace("\n", " ").split(" ")
 
 
