@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmuration.llm import (exact_dedup, packing, simhash, source_mix, token_counts, token_store,
-                             weak_supervision)
+from murmuration.llm import (exact_dedup, packing, private_data, pseudo_likelihood, simhash, source_mix,
+                             token_counts, token_store, weak_supervision)
 from murmuration.session import scratch_path
 
 SHINGLE = 3
@@ -32,6 +32,11 @@ def _with_row(docs: DataFrame) -> DataFrame:
     return docs.withColumn("row", F.monotonically_increasing_id())
 
 
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a network trained on the corpus finds every document."""
+    return pseudo_likelihood.score(documents(spark, data_dir))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents have equal texts, and which of them stays."""
     groups = exact_dedup.duplicate_groups(exact_dedup.numbered_rows(documents(spark, data_dir)))
@@ -44,6 +49,19 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, all spans, and a hash
+    of the spans that stand openly in the text."""
+    found = documents(spark, data_dir).select(
+        "doc_id", private_data.find_personal_data.asNondeterministic()("text").alias("found"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}")
+              for kind in private_data.KINDS]
+    return found.select("doc_id", *counts,
+                        F.sha2(listed(F.filter("found", lambda s: ~s["disguised"])), 256).alias("base_sha256"),
+                        listed(F.col("found")).alias("spans"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of every document and whether it is kept."""
     rated = weak_supervision.quality(documents(spark, data_dir), F.col("doc_id"))
