@@ -55,9 +55,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = documents(spark, data_dir).select(
         "doc_id", private_data.find_personal_data.asNondeterministic()("text").alias("found"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}")
-              for kind in private_data.KINDS]
-    return found.select("doc_id", *counts,
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, private_data.KINDS),
                         F.sha2(listed(F.filter("found", lambda s: ~s["disguised"])), 256).alias("base_sha256"),
                         listed(F.col("found")).alias("spans"))
 
