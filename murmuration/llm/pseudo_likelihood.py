@@ -42,7 +42,7 @@ ROUNDS = 2
 MASKED = 8               # one place in so many is masked in training
 BATCH = 2048
 RATE = 0.05
-AVERAGED = 32            # copies that one task averages
+AVERAGED = 8             # copies that one task averages
 PLACES = 1 << 15         # places that are scored at once
 SHAPES = {"context": (len(AROUND), WORDS, HIDDEN), "bias": (HIDDEN,), "classes": (HIDDEN, CLASS),
           "class_bias": (CLASS,), "members": (CLASS, HIDDEN, CLASS), "member_bias": (CLASS, CLASS)}

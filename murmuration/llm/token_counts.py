@@ -45,11 +45,14 @@ def _processor(model: str):
 
 
 def _count_pieces(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
+    encode = _processor(model).encode
+    # A single space at the end of a text, which can't be encoded on its own.
+    last_space = len(encode("a ")) - len(encode("a"))
     for batch in batches:
         # The tokenizer puts a space before each text, in place of the one cut off here.
-        ids = _processor(model).encode([p[1:] for p in batch["pretoken"].to_pylist()], num_threads=1)
+        ids = encode([p[1:] for p in batch["pretoken"].to_pylist()], num_threads=1)
         yield pa.RecordBatch.from_arrays([batch["pretoken"], batch["frequency"],
-                                          pa.array(list(map(len, ids)), pa.int64())],
+                                          pa.array([len(i) or last_space for i in ids], pa.int64())],
                                          names=["pretoken", "frequency", "pieces"])
 
 
@@ -73,7 +76,9 @@ def _frequencies(batches: Iterator[pa.RecordBatch], frequent: dict[str, int]) ->
             out: list[tuple] = []
             for row, doc_id, text in zip(rows["row"].to_pylist(), rows["doc_id"].to_pylist(), texts(rows["text"])):
                 spaced = " " + text.decode()
-                if "  " in spaced or "▁" in spaced:
+                if not text:
+                    pretokens = []
+                elif "  " in spaced or "▁" in spaced:
                     pretokens = boundary.split(spaced)
                 else:
                     pretokens = [" " + word for word in spaced[1:].split(" ")]
