@@ -148,8 +148,8 @@ def fit_votes(counts: dict[str, int], rounds: int = 200, tolerance: float = 1e-7
     document."""
     patterns = sorted(counts)
     n = np.array([counts[p] for p in patterns], float)
-    plus = np.array([[v == "+" for v in p] for p in patterns], float).reshape(len(n), -1)
-    minus = np.array([[v == "-" for v in p] for p in patterns], float).reshape(len(n), -1)
+    plus = np.array([[v == "+" for v in p] for p in patterns], float).reshape(len(n), len(RULES))
+    minus = np.array([[v == "-" for v in p] for p in patterns], float).reshape(len(n), len(RULES))
     p = np.where(minus.any(axis=1), 0.1, 0.95)
     model = VoteModel(0.5, (0.5,) * len(RULES), (0.5,) * len(RULES))
     for _ in range(rounds if len(n) else 0):
