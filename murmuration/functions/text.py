@@ -21,10 +21,9 @@ CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # A decimal number: optional sign, digits with an optional fraction or a bare
-# fraction, an optional exponent, an optional float/double suffix; or the
-# words NaN and Infinity.
+# fraction, an optional exponent; or the words NaN and Infinity.
 DECIMAL_PATTERN = (r"^[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)"
-                   r"([eE][+-]?[0-9]+)?[fFdD]?))\z")
+                   r"([eE][+-]?[0-9]+)?))\z")
 
 
 def _col(c) -> Column:
@@ -73,16 +72,10 @@ def parse_int(c) -> Column:
     return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("int"))
 
 
-def is_decimal_number(c) -> Column:
-    """Whether trimmed text is a decimal, scientific, NaN or Infinity value."""
-    return java_trim(c).rlike(DECIMAL_PATTERN)
-
-
 def parse_double(c) -> Column:
     """Trimmed decimal text as a double, NaN and infinities kept; else null."""
     t = java_trim(c)
-    body = F.regexp_replace(t, r"[fFdD]\z", "")
-    return F.when(t.rlike(DECIMAL_PATTERN), body.try_cast("double"))
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
 def _regex_literal(sep: str) -> str:

@@ -26,23 +26,15 @@ def page_accesses(activity: DataFrame) -> DataFrame:
 def top_pages(activity: DataFrame, profiles: DataFrame, k: int = 10) -> DataFrame:
     """The k most accessed pages among all profile ids and accessed pages.
 
-    Pages nobody accessed compete with 0; ties go to the smaller page id.
-    Every accessed page outranks every unaccessed one, so unaccessed pages
-    can only enter when fewer than k pages were accessed, and then they are
-    the smallest unaccessed profile ids. At most k of the k smallest profile
-    ids are accessed, so those k ids hold every unaccessed page that can
-    make the list: the profiles table is read for its k smallest ids only,
-    never shuffled. Owner details are looked up for the k winners through a
-    broadcast of those k rows.
+    Pages nobody accessed compete with 0; ties go to the smaller page id. Each
+    action counts 1 for its page and each profile 0 for its own, so one sum
+    per page covers both tables in a single pass. Owner details are looked up
+    for the k winners through a broadcast of those k rows.
     """
-    accesses = page_accesses(activity)
-    best_accessed = top_k(accesses, [F.desc("accesses"), F.asc("page_id")], k, rank_col=None)
-    smallest_ids = top_k(profiles.select(F.col("id").alias("page_id")), [F.asc("page_id")], k,
-                         rank_col=None)
-    accessed_small = accesses.join(F.broadcast(smallest_ids), "page_id", "left_semi").select("page_id")
-    unaccessed = (smallest_ids.join(F.broadcast(accessed_small), "page_id", "left_anti")
-                  .select("page_id", F.lit(0).cast("bigint").alias("accesses")))
-    best = top_k(best_accessed.unionByName(unaccessed), [F.desc("accesses"), F.asc("page_id")], k)
+    pages = (activity.select(F.col("what_page").alias("page_id"), F.lit(1).cast("bigint").alias("n"))
+             .unionByName(profiles.select(F.col("id").alias("page_id"), F.lit(0).cast("bigint").alias("n"))))
+    accesses = pages.groupBy("page_id").agg(F.sum("n").alias("accesses"))
+    best = top_k(accesses, [F.desc("accesses"), F.asc("page_id")], k)
     return (_with_owner(best, profiles, trimmed=False)
             .select("rank", "page_id", "nickname", "job_title").orderBy("rank"))
 

@@ -206,7 +206,7 @@ SELECT x.a AS member_a, x.b AS member_b, x.n AS a_to_b, y.n AS b_to_a
 FROM p x JOIN p y ON x.a = y.b AND x.b = y.a WHERE x.a < x.b"""
 
 
-def hobby_reciprocity(follows: DataFrame, profiles: DataFrame, **skew) -> DataFrame:
+def hobby_reciprocity(follows: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per tidied hobby of the follower: follow rows its members make, how
     many are followed back (a row B->A exists anywhere; a self-follow is its
     own reverse) and the followed-back share. Followers without a profile or
@@ -222,7 +222,7 @@ def hobby_reciprocity(follows: DataFrame, profiles: DataFrame, **skew) -> DataFr
                .select(F.col("id").alias("a"), tidy_text("hobby").alias("hobby")))
     per_member = marked.groupBy("a").agg(
         F.sum("n").alias("rows"), F.sum(F.when(F.col("back"), F.col("n")).otherwise(0)).alias("back"))
-    totals = (salted_join(per_member, hobbies, ["a"], "inner", **skew)
+    totals = (per_member.join(hobbies, "a")
               .groupBy("hobby").agg(F.sum("rows").cast("bigint").alias("follow_rows"),
                                     F.sum("back").cast("bigint").alias("followed_back")))
     return totals.withColumn("followed_back_share",

@@ -151,6 +151,8 @@ def pagerank(follows: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
             ranks = new.select("id", "rank", "dangling")
             if change is None or change <= tolerance:
                 break
+        else:
+            raise RuntimeError(f"ranks did not settle within {max_iterations} iterations")
     finally:
         weighted.unpersist()
     return ranks.select("id", "rank")
@@ -255,7 +257,8 @@ def hops_from(follows: DataFrame, source: int, max_hops: int | None = None,
                 rounds.release()
                 break
             visited = rounds.keep(visited.union(new))
-            frontier = new.select(F.col("id").alias("src"))
+            # From the written table, so that a round's plan does not hold the earlier ones.
+            frontier = visited.filter(F.col("hops") == hops).select(F.col("id").alias("src"))
         visited = rounds.finish(visited)
     finally:
         rounds.release()

@@ -1,51 +1,42 @@
-"""Dense 0-based positions for the distinct values of a key column.
+"""Positions in sorted order without a window over all rows.
 
-Sorting by the key range-partitions it; ``monotonically_increasing_id`` then
-gives every row its partition number (upper bits) and its position within
-the partition (lower 33 bits). One small table of per-partition counts turns
-those into global positions. No step holds more than one partition, and the
-result depends only on the key values, not on how the input was split.
+Rows are range-partitioned and sorted, which gives each its partition and its
+place within it. These are written beside the rows, once, as sorting again
+would draw other partition bounds. Small tables with one row per partition (and
+group) turn them into positions. No step holds more than one partition, however
+large a group is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from murmuration.session import scratch_path
+
+PART, PLACE = "_part", "_place"
 _LOW_BITS = (1 << 33) - 1
 
 
+def sorted_rows(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``df`` sorted and written to the shared folder, with each row's partition
+    in ``_part`` and its place within it in ``_place``."""
+    number = F.monotonically_increasing_id()  # partition above the low 33 bits
+    placed = (df.orderBy(*order).withColumn(PLACE, number)
+              .withColumn(PART, F.shiftright(PLACE, 33))
+              .withColumn(PLACE, F.col(PLACE).bitwiseAND(F.lit(_LOW_BITS))))
+    path = scratch_path(df.sparkSession, "sorted")
+    placed.write.parquet(path)
+    return df.sparkSession.read.schema(placed.schema).parquet(path)
+
+
 def dense_index(df: DataFrame, key: str, index_col: str = "idx") -> DataFrame:
     """``key, idx`` with idx = rank of the key among its distinct values - 1."""
-    ordered = df.select(key).distinct().orderBy(key).select(
-        key, F.monotonically_increasing_id().alias("_mid"))
-    located = ordered.select(key, F.shiftright("_mid", 33).alias("_part"),
-                             F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)).alias("_pos"))
-    sizes = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    return (located.join(F.broadcast(offsets), "_part")
-            .select(key, (F.col("_offset") + F.col("_pos")).alias(index_col)))
-
-
-def number_within_groups(df: DataFrame, group: str, order: str, out_col: str = "n") -> DataFrame:
-    """1-based position of every row within its ``group`` by ``order``
-    (``order`` must be unique within a group).
-
-    Rows are range-partitioned and sorted by (group, order), so a group may
-    span several tasks but its rows stay contiguous and in order inside each
-    one. A summary with one row per (partition, group) gives each slice its
-    offset: the row count of the same group in earlier partitions. No task
-    ever holds more than one partition, however large a group is.
-    """
-    located = (df.orderBy(group, order)
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .withColumn("_part", F.shiftright("_mid", 33))
-               .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
-    summary = located.groupBy("_part", group).agg(F.min("_pos").alias("_first"),
-                                                  F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return (located.join(summary, ["_part", group])
-            .withColumn(out_col, F.col("_offset") + F.col("_pos") - F.col("_first") + 1)
-            .drop("_mid", "_part", "_pos", "_first", "_n", "_offset"))
+    located = sorted_rows(df.select(key).distinct(), [key])
+    sizes = located.groupBy(PART).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(PART, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return (located.join(F.broadcast(offsets), PART)
+            .select(key, (F.col("_offset") + F.col(PLACE)).alias(index_col)))

@@ -112,25 +112,27 @@ def collect_seeds(seeds: DataFrame, cols: Sequence[str] = POINT_COLUMNS) -> list
 
 def _centers_literal(centers: Sequence[Center], cols: Sequence[str]) -> Column:
     return F.array(*[
-        F.struct(F.lit(i).alias("tie"), F.lit(c.cluster_id).alias("cluster_id"),
+        F.struct(F.lit(c.cluster_id).alias("cluster_id"),
                  *[F.lit(float(v)).alias(f"center_{col}") for v, col in zip(c.coords, cols)])
-        for i, c in enumerate(centers)])
+        for c in centers])
 
 
 def nearest(centers: Sequence[Center], cols: Sequence[str] = POINT_COLUMNS) -> Column:
-    """Struct ``(d2, tie, cluster_id, center_<col>...)`` of the nearest centre.
+    """Struct ``(d2, tie)`` of the nearest centre: squared distance and list
+    position.
 
     The distance is summed in column order; the struct orders by distance
-    first and by list position second, which is the tie rule.
+    first and by list position second, which is the tie rule. There is one
+    plain expression per centre, which Spark compiles, unlike a lambda over
+    an array.
     """
-    def with_distance(c):
+    def distance(i: int, center: Center) -> Column:
         d2 = None
-        for col in cols:
-            diff = F.col(col) - c[f"center_{col}"]
+        for col, value in zip(cols, center.coords):
+            diff = F.col(col) - F.lit(float(value))
             d2 = diff * diff if d2 is None else d2 + diff * diff
-        return F.struct(d2.alias("d2"), c["tie"].alias("tie"), c["cluster_id"].alias("cluster_id"),
-                        *[c[f"center_{col}"].alias(f"center_{col}") for col in cols])
-    return F.array_min(F.transform(_centers_literal(centers, cols), with_distance))
+        return F.struct(d2.alias("d2"), F.lit(i).alias("tie"))
+    return F.array_min(F.array(*[distance(i, c) for i, c in enumerate(centers)]))
 
 
 def label_points(points: DataFrame, centers: Sequence[Center],
@@ -139,9 +141,10 @@ def label_points(points: DataFrame, centers: Sequence[Center],
     """Valid points with the ``cluster_id`` of their nearest centre."""
     best = nearest(centers, cols).alias("_best")
     labelled = valid_points(points, cols).withColumn("_best", best)
-    extra = [F.col("_best.cluster_id").alias("cluster_id")]
+    center = F.element_at(_centers_literal(centers, cols), F.col("_best.tie") + 1)
+    extra = [center["cluster_id"].alias("cluster_id")]
     if with_center:
-        extra += [F.col(f"_best.center_{c}").alias(f"center_{c}") for c in cols]
+        extra += [center[f"center_{c}"].alias(f"center_{c}") for c in cols]
     if with_distance:
         extra += [F.col("_best.d2").alias("d2")]
     return labelled.select(*points.columns, *extra)
@@ -149,8 +152,10 @@ def label_points(points: DataFrame, centers: Sequence[Center],
 
 def step_sums(valid: DataFrame, centers: Sequence[Center], cols: Sequence[str]) -> DataFrame:
     """Count and coordinate means of the points nearest to each centre."""
-    labelled = valid.select(nearest(centers, cols)["cluster_id"].alias("cluster_id"), *cols)
-    return labelled.groupBy("cluster_id").agg(*[F.avg(c).alias(c) for c in cols])
+    means = (valid.select(nearest(centers, cols)["tie"].alias("_tie"), *cols)
+             .groupBy("_tie").agg(*[F.avg(c).alias(c) for c in cols]))
+    ids = F.array(*[F.lit(c.cluster_id) for c in centers])
+    return means.select(F.element_at(ids, F.col("_tie") + 1).alias("cluster_id"), *cols)
 
 
 def lloyd_round(valid: DataFrame, centers: Sequence[Center], cols: Sequence[str]) -> list[Center]:

@@ -1,38 +1,50 @@
 """Splitting each member's actions into sessions.
 
 A session ends when the next action comes more than ``gap`` time units after
-the previous one. ``session_window`` expresses exactly this: every action
-opens a window [t, t + gap] and windows that touch or overlap merge. With
-``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition``
-enabled (see ``session.RECOMMENDED_CONF``) sessions are merged inside each
-map task first, so a member with a huge share of the log sends only a few
-partial sessions per task across the shuffle. Sessions are numbered by a
-range sort with per-partition offsets (``indexing.number_within_groups``),
-so even a member with millions of sessions is numbered by many tasks.
+the previous one. Actions are sorted by member and time over many tasks, so a
+busy member's log may span several partitions. Within a partition each action
+is compared with the one before it. The first action of a member in a partition
+is compared with the member's last one in an earlier partition, which a small
+table with one row per partition and member supplies. The same table carries
+the number of sessions from one partition to the next.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmuration.operators.dedup import activity_dedup
-from murmuration.operators.indexing import number_within_groups
+from murmuration.operators.indexing import PART, PLACE, sorted_rows
 
 
 def user_sessions(activity: DataFrame, gap: int = 1800) -> DataFrame:
     """One row per session: user_id, session_no (1.. in time order),
     start_time, end_time and actions. Times are unitless integers; rows
     without a time are ignored and re-delivered rows count once."""
-    actions = activity_dedup(activity).filter(F.col("action_time").isNotNull())
-    window = F.session_window(F.timestamp_seconds("action_time"), f"{int(gap)} seconds")
-    sessions = (actions.groupBy(F.col("by_who").alias("user_id"), window.alias("_s"))
-                .agg(F.min("action_time").alias("start_time"),
-                     F.max("action_time").alias("end_time"),
-                     F.count(F.lit(1)).alias("actions")))
-    numbered = number_within_groups(sessions.drop("_s"), "user_id", "start_time", "session_no")
-    return numbered.select("user_id", F.col("session_no").cast("int").alias("session_no"),
-                           "start_time", "end_time", "actions")
+    actions = (activity_dedup(activity).filter(F.col("action_time").isNotNull())
+               .select(F.col("by_who").alias("user_id"), "action_time"))
+    rows = sorted_rows(actions, ["user_id", "action_time"])
+    slice_key = [PART, "user_id"]
+    in_slice = Window.partitionBy(*slice_key).orderBy(PLACE)
+    over_slices = Window.partitionBy("user_id").orderBy(PART)
+
+    last = (rows.groupBy(*slice_key).agg(F.max("action_time").alias("_last"))
+            .select(*slice_key, F.lag("_last").over(over_slices).alias("_before")))
+    previous = F.coalesce(F.lag("action_time").over(in_slice), F.col("_before"))
+    begins = F.when(F.col("action_time") - previous <= gap, 0).otherwise(1)
+    counted = (rows.join(last, slice_key).withColumn("_begins", begins)
+               .withColumn("_no", F.sum("_begins").over(in_slice)))
+    parts = (counted.groupBy(*slice_key, "_no")
+             .agg(F.min("action_time").alias("start_time"), F.max("action_time").alias("end_time"),
+                  F.count(F.lit(1)).alias("actions")))
+    earlier = over_slices.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (parts.groupBy(*slice_key).agg(F.max("_no").alias("_sessions"))
+               .select(*slice_key, F.coalesce(F.sum("_sessions").over(earlier), F.lit(0)).alias("_offset")))
+    return (parts.join(offsets, slice_key)
+            .groupBy("user_id", (F.col("_offset") + F.col("_no")).cast("int").alias("session_no"))
+            .agg(F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"),
+                 F.sum("actions").alias("actions")))
 
 
 USER_SESSIONS_SQL = """

@@ -21,16 +21,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from murmuration.session import ensure_checkpoint_dir
+
 SALT = "_salt"
 BUCKETS = "_salt_buckets"
 HOT_HASH = "_hot_hash"
 
 
-def heavy_keys(df: DataFrame, keys: Sequence[str], share: float = 0.001,
-               min_rows: int = 50_000) -> DataFrame:
-    """Keys holding (about) more than ``share`` of the rows and more than
-    ``min_rows`` rows: ``_hash`` (64-bit hash of the key columns), ``_rows``
-    and ``_total``. Never more than ``1 / share`` rows.
+def heavy_keys(df: DataFrame, keys: Sequence[str], share: float = 0.001) -> DataFrame:
+    """Keys holding (about) more than ``share`` of the rows: ``_hash`` (64-bit
+    hash of the key columns), ``_rows`` and ``_total``. Never more than ``1 / share`` rows.
 
     One global aggregation finds them: a frequent-items sketch over the key
     hash, merged across tasks, next to the exact row count. The choice only
@@ -45,26 +45,19 @@ def heavy_keys(df: DataFrame, keys: Sequence[str], share: float = 0.001,
         F.expr(f"approx_top_k(_hash, {capacity}, {tracked})").alias("_top"))
     return (summary.select("_total", F.explode("_top").alias("_item"))
             .select(F.col("_item.item").alias("_hash"), F.col("_item.count").alias("_rows"), "_total")
-            .filter((F.col("_rows") > F.col("_total") * F.lit(share))
-                    & (F.col("_rows") > F.lit(min_rows))))
-
-
-def salt_plan(big: DataFrame, on: Sequence[str], share: float = 0.001, min_rows: int = 50_000,
-              rows_per_task: int | None = None, max_buckets: int = 1024) -> DataFrame:
-    """Heavy keys of ``big`` (as key hashes) with the salt buckets each gets."""
-    hot = heavy_keys(big, on, share=share, min_rows=min_rows)
-    per_task = rows_per_task or 0
-    buckets = F.least(
-        F.lit(max_buckets),
-        F.greatest(F.lit(2), F.ceil(F.col("_rows") / (
-            F.lit(per_task) if per_task else F.col("_total") * F.lit(share))))).cast("int")
+            .filter(F.col("_rows") > F.col("_total") * F.lit(share)))
+
+
+def salt_plan(big: DataFrame, on: Sequence[str], share: float = 0.001) -> DataFrame:
+    """Heavy keys of ``big`` (as key hashes) with the salt buckets each gets:
+    one for every ``share`` of all rows, so about ``1 / share`` in all."""
+    hot = heavy_keys(big, on, share=share)
+    buckets = F.ceil(F.col("_rows") / (F.col("_total") * F.lit(share))).cast("int")
     return hot.select(F.col("_hash").alias(HOT_HASH), buckets.alias(BUCKETS))
 
 
 def salted_join(big: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner",
-                share: float = 0.001, min_rows: int = 50_000,
-                rows_per_task: int | None = None, max_buckets: int = 1024,
-                hot: DataFrame | None = None) -> DataFrame:
+                share: float = 0.001, hot: DataFrame | None = None) -> DataFrame:
     """Equi-join ``big`` with ``other`` on columns ``on``, splitting heavy keys.
 
     ``how`` is one that keeps or filters rows of ``big`` only: inner, left,
@@ -78,8 +71,9 @@ def salted_join(big: DataFrame, other: DataFrame, on: Sequence[str], how: str =
         raise ValueError(f"salted_join does not support how={how!r}")
     on = list(on)
     if hot is None:
-        hot = salt_plan(big, on, share=share, min_rows=min_rows,
-                        rows_per_task=rows_per_task, max_buckets=max_buckets)
+        # Written once, so that both sides see the same keys.
+        ensure_checkpoint_dir(big.sparkSession)
+        hot = salt_plan(big, on, share=share).checkpoint()
     big_s = salt_large_side(big, on, hot)
     other_s = salt_small_side(other, on, hot)
     return big_s.join(other_s, on + [SALT], how).drop(SALT)
@@ -116,13 +110,10 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFr
     single task writes all copies of one row.
     """
     n = F.col(count_col)
-    chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk))))
-    big = chunks.filter(n > chunk)
-    small = chunks.filter(n <= chunk)
-    big = big.repartition(F.col("_chunk"), *[F.col(c) for c in df.columns if c != count_col][:2])
-    both = small.unionByName(big)
+    chunks = (df.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk))))
+              .repartition("_chunk", *[c for c in df.columns if c != count_col]))
     copies = F.least(F.lit(chunk), n - F.col("_chunk") * chunk)
-    return (both.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
+    return (chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
             .drop("_chunk", "_copy", count_col))
 
 

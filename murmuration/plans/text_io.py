@@ -78,14 +78,14 @@ def write_tsv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles written as tab-separated text, read back line by line."""
     out = scratch_path(spark, "tsv")
     write_tsv(tables.profiles(spark, data_dir), out)
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    return spark.read.text(out, lineSep="\n").select(F.col("value").alias("line"))
 
 
 def write_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follows written as comma-separated text, read back line by line."""
     out = scratch_path(spark, "csv")
     write_csv(tables.follows(spark, data_dir), out)
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    return spark.read.text(out, lineSep="\n").select(F.col("value").alias("line"))
 
 
 # --- jobs -----------------------------------------------------------------------

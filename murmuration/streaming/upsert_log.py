@@ -5,12 +5,13 @@ every key it touched. ``write_batch`` stores those rows under
 ``<path>/batch=<id>``, replacing the folder if the batch is replayed after a
 restart, so a batch is applied exactly once. ``read_current`` returns, per
 key, the row of the newest batch: a plain aggregation, distributed like any
-other. ``compact`` folds all batches into one snapshot batch.
+other. ``compact`` folds all batches into a snapshot.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from murmuration.sources import fs
 
 BATCH = "batch"
+SNAPSHOT = "snapshot"
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
@@ -31,30 +33,49 @@ def batch_writer(path: str):
     return write
 
 
-def has_batches(spark: SparkSession, path: str) -> bool:
-    return any(n.startswith(f"{BATCH}=") for n in fs.child_names(spark, path))
+def _committed(spark: SparkSession, path: str, kind: str) -> list[int]:
+    """Ids of completely written folders of one kind, in ascending order."""
+    return sorted(int(name.split("=", 1)[1]) for name in fs.child_names(spark, path)
+                  if name.startswith(f"{kind}=") and fs.exists(spark, f"{path.rstrip('/')}/{name}/_SUCCESS"))
 
 
 def read_current(spark: SparkSession, path: str, keys: Sequence[str],
                  schema: str | None = None) -> DataFrame:
-    """The newest row of every key over all written batches."""
-    if not has_batches(spark, path):
+    """The newest row of every key over all committed batches."""
+    path = path.rstrip("/")
+    snapshots = _committed(spark, path, SNAPSHOT)
+    since = snapshots[-1] if snapshots else -1
+    batches = [i for i in _committed(spark, path, BATCH) if i > since]
+    tables = [spark.read.parquet(f"{path}/{SNAPSHOT}={since}").withColumn(BATCH, F.lit(since))] if snapshots else []
+    if batches:
+        tables.append(spark.read.option("basePath", path).parquet(*[f"{path}/{BATCH}={i}" for i in batches]))
+    if not tables:
         if schema is None:
             raise FileNotFoundError(f"no batch written under {path}")
         return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(path)
+    rows = reduce(DataFrame.unionByName, tables)
     values = [c for c in rows.columns if c not in keys and c != BATCH]
     newest = (rows.groupBy(*keys)
               .agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    """Fold all committed batches into one snapshot, so that reads skip them.
+
+    A snapshot counts once it is completely written. A batch that is replayed
+    after a restart writes the same rows again, which the snapshot already
+    holds. Folded batches are left in place for a clean-up job.
+    """
+    batches, snapshots = _committed(spark, path, BATCH), _committed(spark, path, SNAPSHOT)
+    if batches and (not snapshots or batches[-1] > snapshots[-1]):
+        read_current(spark, path, keys).write.mode("overwrite").parquet(
+            f"{path.rstrip('/')}/{SNAPSHOT}={batches[-1]}")
+
+
 def read_newest_batch(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """Rows of the newest written batch (optionally older than ``before``)."""
-    ids = sorted(int(n.split("=", 1)[1]) for n in fs.child_names(spark, path)
-                 if n.startswith(f"{BATCH}=") and fs.exists(spark, f"{path.rstrip('/')}/{n}/_SUCCESS"))
-    if before is not None:
-        ids = [i for i in ids if i < before]
+    ids = [i for i in _committed(spark, path, BATCH) if before is None or i < before]
     if not ids:
         return None
     return spark.read.parquet(f"{path.rstrip('/')}/{BATCH}={ids[-1]}")

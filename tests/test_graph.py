@@ -150,7 +150,7 @@ def test_salted_graph_jobs_agree_with_plain(spark):
     data = sf_dir("sf0.01")
     f = tables.follows(spark, data)
     plain = sorted(graph.follow_suggestions(f).collect())
-    salted = sorted(graph.follow_suggestions(f, min_rows=1, share=0.001).collect())
+    salted = sorted(graph.follow_suggestions(f, share=0.001).collect())
     assert plain == salted
     hops = sorted(graph.hops_from(f, 7).collect())
-    assert hops == sorted(graph.hops_from(f, 7, min_rows=1).collect())
+    assert hops == sorted(graph.hops_from(f, 7).collect())

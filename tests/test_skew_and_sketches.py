@@ -20,9 +20,9 @@ def test_salted_join_equals_plain_join(spark):
     small = spark.createDataFrame([(7, "hot"), (1, "one"), (4, "four")], "k bigint, name string")
     for how in ("inner", "left", "left_semi", "left_anti"):
         plain = big.join(small, ["k"], how)
-        salted = salted_join(big, small, ["k"], how, share=0.01, min_rows=10)
+        salted = salted_join(big, small, ["k"], how, share=0.01)
         assert rows_of(salted) == rows_of(plain), how
-    hot = heavy_keys(big, ["k"], share=0.01, min_rows=10).collect()
+    hot = heavy_keys(big, ["k"], share=0.01).collect()
     assert len(hot) == 1 and hot[0]["_rows"] == 2000
 
 
@@ -35,7 +35,7 @@ def test_expand_counts_spreads_large_counts(spark):
 def test_forced_salting_keeps_query_results(spark):
     data = sf_dir("odd")
     p, f, a = (tables.read_table(spark, data, n) for n in ("profiles", "follows", "activity"))
-    force = {"share": 0.001, "min_rows": 1}
+    force = {"share": 0.001}
     assert rows_of(follows.one_way_follows_same_region(f, p, **force)) == \
         rows_of(follows.one_way_follows_same_region(f, p))
     assert rows_of(engagement.hobby_follow_matrix(p, f, **force)) == rows_of(engagement.hobby_follow_matrix(p, f))
