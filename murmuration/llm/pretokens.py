@@ -4,13 +4,15 @@ Natural text repeats a limited stock of words, and a tokenizer that splits a
 text into words first gives a word the same ids wherever it stands. The
 classes here cut texts where their tokenizer never joins what lies on either
 side, ask the ``tokenizers`` library once for each new chunk, and remember
-its answer.
+its answer. Plain words go straight to the tokenizer's model, without the steps
+that normalise and split a text.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -18,20 +20,29 @@ import numpy as np
 #: Bytes of chunks and ids after which a new generation of them begins. Two
 #: generations are remembered.
 REMEMBERED = 72 << 20
-#: A special token of the tokenizers.
-SEPARATOR = "<|endoftext|>"
+#: Lower-case and capital letters of ASCII and Latin-1, as ranges.
+LOWER, UPPER = "a-zß-öø-ÿ", "A-ZÀ-ÖØ-Þ"
+#: ASCII punctuation but for the apostrophe, which may begin a word's ending.
+MARKS = "[!-&(-/:-@[-`{-~]*"
 #: What Unicode calls white space.
 SPACE = "\t-\r \x85\xa0  -     　"
 
 
 class _Encoder:
+    #: A single word of Latin letters, which the tokenizer takes as it is, and
+    #: the signs behind it, which are a word of their own.
+    plain: re.Pattern
+
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.separator = self.tokenizer.token_to_id(SEPARATOR)
+        byte_signs = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.signs = {ord(c): byte_signs.pre_tokenize_str(c)[0][0] for c in " " + bytes(range(0xC0, 0x100)).decode("latin-1")}
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.size = 0
@@ -39,30 +50,26 @@ class _Encoder:
     def chunks(self, text: str) -> list[str]:
         raise NotImplementedError
 
-    def _ask(self, chunks: list[str]) -> dict[str, bytes]:
-        """The ids of new chunks. The library cuts a text at its special tokens
-        first, so many chunks go through it as one text with such a token
-        between them."""
-        joint = [chunk for chunk in chunks if "<|" not in chunk]
-        apart = [chunk for chunk in chunks if "<|" in chunk]
-        ids = [np.array(e.ids, self.type) for e in
-               self.tokenizer.encode_batch_fast([SEPARATOR.join(joint), *apart], add_special_tokens=False)]
-        data, size = ids[0].tobytes(), self.type.itemsize
-        cuts = (np.flatnonzero(ids[0] == self.separator) * size).tolist()
-        found = {chunk: data[low:high] for chunk, low, high in
-                 zip(joint, [0, *(cut + size for cut in cuts)], [*cuts, len(data)])}
-        return found | {chunk: i.tobytes() for chunk, i in zip(apart, ids[1:])}
+    def _stored(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.type.char}", *ids)
 
     def _learn(self, chunks: set[str]) -> dict[str, bytes]:
         """The ids of chunks that are not in the present generation."""
-        found = {chunk: self.older[chunk] for chunk in chunks if chunk in self.older}
-        new = chunks - found.keys()
-        # A comma or full stop behind a word is a word of its own.
-        stems = {chunk: chunk[:-1] for chunk in new if chunk[-1:] in (",", ".") and chunk[-2:-1].isalpha()}
-        known = {stem: ids for stem in stems.values() if (ids := self.known.get(stem) or self.older.get(stem))}
-        asked = self._ask([*(new - stems.keys() | set(stems.values()) - known.keys() | {",", "."})])
-        known |= asked
-        return found | asked | {chunk: known[stem] + asked[chunk[-1]] for chunk, stem in stems.items()}
+        found, others = {}, []
+        for chunk in chunks:
+            if (ids := self.older.get(chunk)) is not None:
+                found[chunk] = ids
+            elif match := self.plain.fullmatch(chunk):
+                parts = [part for part in match.groups() if part]
+                for part in parts:
+                    if part not in found:
+                        found[part] = self.known.get(part) or self.older.get(part) or self._stored(
+                            [token.id for token in self.model.tokenize(part.translate(self.signs))])
+                found[chunk] = b"".join([found[part] for part in parts])
+            else:
+                others.append(chunk)
+        asked = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        return found | {chunk: self._stored(e.ids) for chunk, e in zip(others, asked)}
 
     def encode(self, text: str) -> bytes:
         """The text's ids, as little-endian numbers of ``self.type``."""
@@ -81,6 +88,7 @@ class _Encoder:
 class ByteLevelEncoder(_Encoder):
     """For byte-level BPE whose words begin with the space before them."""
 
+    plain = re.compile(f"( ?[{LOWER}{UPPER}]+)({MARKS})")
     two_spaces = re.compile(r"\s\s")
     word = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
@@ -94,6 +102,8 @@ class ByteLevelEncoder(_Encoder):
 class WordEncoder(_Encoder):
     """For BPE on words, whose tokenizer drops white space."""
 
+    plain = re.compile(f"([{LOWER}]+)({MARKS})")
+
     def chunks(self, text: str) -> list[str]:
         if "<|" not in text:  # special tokens are told by their case
             text = text.encode().lower().decode()  # A-Z only
