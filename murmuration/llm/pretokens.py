@@ -29,8 +29,8 @@ SPACE = "\t-\r \x85\xa0  -     　"
 
 
 class _Encoder:
-    #: A single word of Latin letters, which the tokenizer takes as it is, and
-    #: the signs behind it, which are a word of their own.
+    #: Words of Latin letters, which the tokenizer takes as they are, and the
+    #: signs between them, which are words of their own. Each group is a word.
     plain: re.Pattern
 
     def __init__(self, path: str):
@@ -42,7 +42,7 @@ class _Encoder:
         self.model = self.tokenizer.model
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         byte_signs = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.signs = {ord(c): byte_signs.pre_tokenize_str(c)[0][0] for c in " " + bytes(range(0xC0, 0x100)).decode("latin-1")}
+        self.signs = {ord(c): byte_signs.pre_tokenize_str(c)[0][0] for c in " \n" + bytes(range(0xC0, 0x100)).decode("latin-1")}
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.size = 0
@@ -53,6 +53,13 @@ class _Encoder:
     def _stored(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{self.type.char}", *ids)
 
+    def _word(self, word: str) -> bytes:
+        if word.isascii():  # the same, but faster
+            signs = word.replace(" ", self.signs[ord(" ")]).replace("\n", self.signs[ord("\n")])
+        else:
+            signs = word.translate(self.signs)
+        return self._stored([token.id for token in self.model.tokenize(signs)])
+
     def _learn(self, chunks: set[str]) -> dict[str, bytes]:
         """The ids of chunks that are not in the present generation."""
         found, others = {}, []
@@ -63,8 +70,7 @@ class _Encoder:
                 parts = [part for part in match.groups() if part]
                 for part in parts:
                     if part not in found:
-                        found[part] = self.known.get(part) or self.older.get(part) or self._stored(
-                            [token.id for token in self.model.tokenize(part.translate(self.signs))])
+                        found[part] = self.known.get(part) or self.older.get(part) or self._word(part)
                 found[chunk] = b"".join([found[part] for part in parts])
             else:
                 others.append(chunk)
@@ -88,7 +94,7 @@ class _Encoder:
 class ByteLevelEncoder(_Encoder):
     """For byte-level BPE whose words begin with the space before them."""
 
-    plain = re.compile(f"( ?[{LOWER}{UPPER}]+)({MARKS})")
+    plain = re.compile(f"( ?[{LOWER}{UPPER}]+)({MARKS})(?:(\n)([{LOWER}{UPPER}]+)({MARKS}))?")
     two_spaces = re.compile(r"\s\s")
     word = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
