@@ -1,9 +1,12 @@
-"""Command line: ``python -m murmuration JOB DATA_DIR OUT [options]``.
+"""Command line: ``python -m murmuration JOB ...``.
 
-Jobs are the names in ``murmuration.plans.jobs.JOBS`` plus ``kmeans`` (a
-k-means run folder from ``points`` and ``centers``), ``kmeans-resume`` and
-``quarantine`` (valid and quarantined activity lines; OUT is a folder that
-receives ``valid`` and ``quarantine``).
+Jobs on a folder of tables take ``DATA_DIR OUT``: the names in
+``murmuration.plans.jobs.JOBS``, ``kmeans`` (a k-means run folder from
+``points`` and ``centers``), ``kmeans-resume`` and ``quarantine`` (valid and
+quarantined activity lines in the folders ``valid`` and ``quarantine``).
+
+Two jobs take text files: ``tasks PROFILES FOLLOWS ACTIVITY OUT`` runs the
+standard reports, and ``kmeans-files POINTS CENTERS OUT`` clusters points.
 """
 
 from __future__ import annotations
@@ -11,23 +14,41 @@ from __future__ import annotations
 import argparse
 import json
 
-from murmuration.plans import clustering, jobs
+from murmuration.plans import clustering, jobs, tasks
 from murmuration.session import create_session
 from murmuration.sources import tables
 
 
-def main(argv=None) -> None:
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="murmuration")
-    parser.add_argument("job", choices=sorted(jobs.JOBS) + ["kmeans", "kmeans-resume", "quarantine"])
-    parser.add_argument("data_dir")
-    parser.add_argument("out")
     parser.add_argument("--master", default=None)
-    parser.add_argument("--max-rounds", type=int, default=clustering.MAX_ROUNDS)
-    parser.add_argument("--threshold", type=float, default=clustering.THRESHOLD)
-    parser.add_argument("--output-mode", default="centers")
-    args = parser.parse_args(argv)
+    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    arguments = {name: ("data_dir", "out") for name in [*sorted(jobs.JOBS), "kmeans", "kmeans-resume", "quarantine"]}
+    arguments |= {"tasks": ("profiles", "follows", "activity", "out"), "kmeans-files": ("points", "centers", "out")}
+    for name, positional in arguments.items():
+        command = commands.add_parser(name)
+        command.add_argument("--master", default=argparse.SUPPRESS)
+        for argument in positional:
+            command.add_argument(argument)
+        if name in ("kmeans", "kmeans-files"):
+            command.add_argument("--max-rounds", type=int, default=clustering.MAX_ROUNDS)
+            command.add_argument("--threshold", type=float, default=clustering.THRESHOLD)
+            command.add_argument("--output-mode", default="centers")
+        if name == "tasks":
+            command.add_argument("--only", choices=sorted(tasks.TASKS), nargs="+", default=sorted(tasks.TASKS))
+    return parser
+
+
+def main(argv=None) -> None:
+    args = _parser().parse_args(argv)
     spark = create_session(master=args.master)
-    if args.job == "kmeans":
+    if args.job == "tasks":
+        tasks.run_tasks(spark, args.profiles, args.follows, args.activity, args.out, args.only)
+    elif args.job == "kmeans-files":
+        fit = clustering.run_kmeans_files(spark, args.points, args.centers, args.out, args.max_rounds,
+                                          args.threshold, args.output_mode)
+        print(json.dumps({"rounds_run": fit.rounds_run, "converged": fit.converged}))
+    elif args.job == "kmeans":
         fit = clustering.run_kmeans(tables.points(spark, args.data_dir), tables.centers(spark, args.data_dir),
                                     args.out, args.max_rounds, args.threshold, args.output_mode)
         print(json.dumps({"rounds_run": fit.rounds_run, "converged": fit.converged}))

@@ -8,7 +8,7 @@ costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmuration.functions.text import java_trim
@@ -120,6 +120,24 @@ def inactive_users_relative(activity: DataFrame, profiles: DataFrame,
             .select("id", "nickname"))
 
 
+DAY = 86_400
+
+
+def activity_retention(activity: DataFrame) -> DataFrame:
+    """Per day of first action and number of days later: the members of that
+    cohort who act again, and their share of it.
+
+    Actions collapse to one row per member and day before they are compared.
+    """
+    day = F.expr(f"(action_time - pmod(action_time, {DAY})) div {DAY}")
+    days = activity.filter("action_time IS NOT NULL").select("by_who", day.alias("day")).distinct()
+    first = F.min("day").over(Window.partitionBy("by_who"))
+    members = (days.withColumn("cohort_day", first)
+               .groupBy("cohort_day", (F.col("day") - F.col("cohort_day")).alias("days_later"))
+               .agg(F.count(F.lit(1)).alias("members")))
+    cohort = F.max(F.when(F.col("days_later") == 0, F.col("members"))).over(Window.partitionBy("cohort_day"))
+    return members.withColumn("share", F.col("members") / cohort)
+
 # Reference SQL (DuckDB, tables as views under their own names).
 _TRIM = "regexp_replace({0}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
 
@@ -169,3 +187,11 @@ WITH last AS (SELECT by_who AS id, max(action_time) AS t FROM activity GROUP BY
 cut AS (SELECT max(action_time) - 7776000 AS c FROM activity)
 SELECT p.id, p.nickname FROM profiles p LEFT JOIN last l ON l.id = p.id, cut
 WHERE l.t IS NULL OR l.t < cut.c"""
+
+ACTIVITY_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT by_who, CAST(floor(action_time / 86400) AS BIGINT) AS day
+           FROM activity WHERE action_time IS NOT NULL),
+c AS (SELECT by_who, min(day) AS cohort_day FROM d GROUP BY by_who),
+n AS (SELECT cohort_day, count(*) AS size FROM c GROUP BY cohort_day)
+SELECT cohort_day, day - cohort_day AS days_later, count(*) AS members, count(*) / any_value(size) AS share
+FROM d JOIN c USING (by_who) JOIN n USING (cohort_day) GROUP BY ALL"""

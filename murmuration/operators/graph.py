@@ -266,6 +266,35 @@ def hops_from(follows: DataFrame, source: int, max_hops: int | None = None,
     return visited
 
 
+def follow_triangles(follows: DataFrame) -> DataFrame:
+    """Per id: ids it is linked to in either direction, triangles among them,
+    and the share of its pairs of contacts that are linked (``clustering``).
+
+    Each link points from the end with fewer links to the other, so even the
+    most followed member starts few of them: at most the square root of twice
+    the number of links. Triangles are found from their lowest end.
+    """
+    ids = follows.select(F.explode(F.array("follower_id", "followee_id")).alias("id")).distinct()
+    links = (follows.filter("follower_id <> followee_id")
+             .select(F.least("follower_id", "followee_id").alias("a"),
+                     F.greatest("follower_id", "followee_id").alias("b")).distinct())
+    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
+    rank = lambda end: degree.select(F.col("id").alias(end), F.struct("links", "id").alias(f"{end}_rank"))
+    ends = links.join(rank("a"), "a").join(rank("b"), "b")
+    arcs = ends.select(F.least("a_rank", "b_rank")["id"].alias("low"),
+                       F.greatest("a_rank", "b_rank").alias("high")).checkpoint()
+    wedges = (arcs.join(arcs.select("low", F.col("high").alias("other")), "low").filter("high < other")
+              .select("low", F.col("high.id").alias("mid"), F.col("other.id").alias("top")))
+    closed = wedges.join(arcs.select(F.col("low").alias("mid"), F.col("high.id").alias("top")), ["mid", "top"])
+    triangles = (closed.select(F.explode(F.array("low", "mid", "top")).alias("id"))
+                 .groupBy("id").agg(F.count(F.lit(1)).alias("triangles")))
+    pairs = F.col("links") * (F.col("links") - 1) / 2
+    return (ids.join(degree, "id", "left").join(triangles, "id", "left")
+            .select("id", F.coalesce("links", F.lit(0)).alias("links"),
+                    F.coalesce("triangles", F.lit(0)).alias("triangles"))
+            .withColumn("clustering", F.when(F.col("links") < 2, 0.0).otherwise(F.col("triangles") / pairs)))
+
+
 def follow_suggestions(follows: DataFrame, k: int = 5, **skew) -> DataFrame:
     """Up to k ids per member to suggest following: ids followed by the
     members it follows, ranked by the number of such intermediates (ties by
@@ -312,3 +341,14 @@ walk(id, hops) AS (
   UNION
   SELECT e.d, walk.hops + 1 FROM walk JOIN e ON e.s = walk.id WHERE walk.hops < 64)
 SELECT id, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY id"""
+
+FOLLOW_TRIANGLES_SQL = """
+WITH l AS (SELECT follower_id AS a, followee_id AS b FROM follows WHERE follower_id <> followee_id
+           UNION SELECT followee_id, follower_id FROM follows WHERE follower_id <> followee_id),
+i AS (SELECT follower_id AS id FROM follows UNION SELECT followee_id FROM follows),
+n AS (SELECT a AS id, count(*) AS links FROM l GROUP BY a),
+t AS (SELECT x.a AS id, count(*) AS triangles FROM l x JOIN l y ON y.a = x.b JOIN l z ON z.a = y.b AND z.b = x.a
+      WHERE x.b < y.b GROUP BY x.a)
+SELECT id, coalesce(links, 0) AS links, coalesce(triangles, 0) AS triangles,
+       CASE WHEN links >= 2 THEN coalesce(triangles, 0) / (links * (links - 1) / 2) ELSE 0.0 END AS clustering
+FROM i LEFT JOIN n USING (id) LEFT JOIN t USING (id)"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from murmuration.operators import dedup, engagement, quality, sampling, sessions, sketches
+from murmuration.operators import activity, dedup, engagement, quality, sampling, sessions, sketches
 from murmuration.sources import tables
 
 
@@ -90,6 +90,11 @@ def user_sessions(spark: SparkSession, data_dir: str, gap: int = 1800) -> DataFr
     return sessions.user_sessions(tables.activity(spark, data_dir), gap)
 
 
+def activity_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of members who come back, by day of first action."""
+    return activity.activity_retention(tables.activity(spark, data_dir))
+
+
 def profile_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01,
                    seed: int = 42) -> DataFrame:
     """A repeatable independent sample of about ``fraction`` of profiles."""

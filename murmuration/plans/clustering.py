@@ -18,10 +18,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from murmuration.operators import engagement, kmeans_init
 from murmuration.operators import kmeans as km
-from murmuration.schemas import POINT_COLUMNS
+from murmuration.schemas import POINT_COLUMNS, POINTS
 from murmuration.session import scratch_path
 from murmuration.sources import fs, tables
 from murmuration.sources import text as text_src
@@ -125,6 +126,38 @@ def kmeans_from_text(spark: SparkSession, data_dir: str,
     return km.centers_frame(spark, fit.final, fit.cols)
 
 
+def kmeans_run_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled points that a run in assignments mode leaves in its folder."""
+    out = scratch_path(spark, "kmeans-assignments")
+    run_kmeans(tables.points(spark, data_dir), tables.centers(spark, data_dir), out, output_mode="assignments")
+    schema = StructType([*POINTS.fields, StructField("cluster_id", StringType()),
+                         *[StructField(f"center_{c}", DoubleType()) for c in POINT_COLUMNS]])
+    return text_src.read_table_file(spark, f"{out}/assignments/final", schema, sep="\t")
+
+
+def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost that remains with the first 1, 2, 3, ... starting centres, to
+    choose the number of clusters by."""
+    seeds = _seeds(spark, data_dir)
+    points = km.valid_points(tables.points(spark, data_dir)).persist()
+    rows = []
+    for k in range(1, len(seeds) + 1):
+        fit = km.kmeans_fit(points, seeds[:k], MAX_ROUNDS, THRESHOLD)
+        rows.append((k, len(fit.final), fit.rounds_run, fit.converged, km.cost(points, fit).first()["cost"]))
+    points.unpersist()
+    return spark.createDataFrame(rows, "k int, clusters int, rounds_run int, converged boolean, cost double")
+
+
+def run_kmeans_files(spark: SparkSession, point_files: str, center_file: str, out: str,
+                     max_rounds: int = MAX_ROUNDS, threshold: float = THRESHOLD,
+                     output_mode: str = "centers") -> km.KMeansFit:
+    """``run_kmeans`` on text files: ``w,x,y,z`` lines, and starting centres as
+    ``id,w,x,y,z`` lines. Nothing is written if the centre file is unreadable."""
+    points = text_src.parse_points(text_src.read_lines(spark, point_files))
+    seeds = text_src.parse_centers(text_src.read_lines(spark, center_file))
+    return run_kmeans(points, seeds, out, max_rounds, threshold, output_mode)
+
+
 # --- the run folder -------------------------------------------------------------
 
 def _round_path(out: str, i: int) -> str:

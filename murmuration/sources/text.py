@@ -22,6 +22,7 @@ code with no Python on the executors.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -138,6 +139,24 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     return parse_delimited(read_lines(spark, path), schema, sep, policy, **options)
 
 
+def read_table_file(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
+    """A table written as text: one field per column, an empty one for null.
+
+    The read fails on a line with another number of fields, a carriage return
+    or a number that can't be parsed.
+    """
+    fields = F.split("line", re.escape(sep), -1)
+    given = [F.nullif(field(fields, i + 1), F.lit("")) for i in range(len(schema.fields))]
+    values = [_parse(v, f.dataType) for v, f in zip(given, schema.fields)]
+    good = (F.size(fields) == len(schema.fields)) & ~F.contains("line", F.lit("\r"))
+    for v, value in zip(given, values):
+        good = good & (v.isNull() | value.isNotNull())
+    failure = F.raise_error(F.concat(F.lit(f"malformed line in {path}: "), "line")).cast("boolean")
+    return (spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+            .filter(F.when(good, F.lit(True)).otherwise(failure))
+            .select(*[v.alias(f.name) for v, f in zip(values, schema.fields)]))
+
+
 # --- activity lines: ActionId,ByWho,WhatPage,ActionType,ActionTime ---------
 
 _ACTIVITY_HEADER_TOKEN = "WhatPage"
