@@ -16,6 +16,7 @@ so ``resume_kmeans`` can tell a finished round from a partly written one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -30,6 +31,7 @@ from murmuration.sources.sinks import write_csv, write_tsv
 
 MAX_ROUNDS = 20
 THRESHOLD = 1.0
+FITS_AT_ONCE = 6
 
 
 # --- queries over the points and centers tables ------------------------------
@@ -140,10 +142,13 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
     choose the number of clusters by."""
     seeds = _seeds(spark, data_dir)
     points = km.valid_points(tables.points(spark, data_dir)).persist()
-    rows = []
-    for k in range(1, len(seeds) + 1):
+
+    def fitted(k: int) -> tuple:
         fit = km.kmeans_fit(points, seeds[:k], MAX_ROUNDS, THRESHOLD)
-        rows.append((k, len(fit.final), fit.rounds_run, fit.converged, km.cost(points, fit).first()["cost"]))
+        return k, len(fit.final), fit.rounds_run, fit.converged, km.cost(points, fit).first()["cost"]
+
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:  # the rounds of a fit are short jobs
+        rows = list(pool.map(fitted, range(1, len(seeds) + 1)))
     points.unpersist()
     return spark.createDataFrame(rows, "k int, clusters int, rounds_run int, converged boolean, cost double")
 
