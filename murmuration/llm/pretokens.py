@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 import re
-import struct
 from functools import lru_cache
 
 import numpy as np
@@ -41,6 +40,8 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        #: Every id as it is stored.
+        self.stored = [i.to_bytes(self.type.itemsize, "little") for i in range(self.tokenizer.get_vocab_size())]
         byte_signs = ByteLevel(add_prefix_space=False, use_regex=False)
         self.signs = {ord(c): byte_signs.pre_tokenize_str(c)[0][0] for c in " \n" + bytes(range(0xC0, 0x100)).decode("latin-1")}
         self.known: dict[str, bytes] = {}
@@ -50,15 +51,13 @@ class _Encoder:
     def chunks(self, text: str) -> list[str]:
         raise NotImplementedError
 
-    def _stored(self, ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{self.type.char}", *ids)
-
     def _word(self, word: str) -> bytes:
         if word.isascii():  # the same, but faster
             signs = word.replace(" ", self.signs[ord(" ")]).replace("\n", self.signs[ord("\n")])
         else:
             signs = word.translate(self.signs)
-        return self._stored([token.id for token in self.model.tokenize(signs)])
+        stored = self.stored
+        return b"".join([stored[token.id] for token in self.model.tokenize(signs)])
 
     def _learn(self, chunks: set[str]) -> dict[str, bytes]:
         """The ids of chunks that are not in the present generation."""
@@ -67,6 +66,9 @@ class _Encoder:
             if (ids := self.older.get(chunk)) is not None:
                 found[chunk] = ids
             elif match := self.plain.fullmatch(chunk):
+                if match.end(1) == len(chunk):
+                    found[chunk] = self._word(chunk)
+                    continue
                 parts = [part for part in match.groups() if part]
                 for part in parts:
                     if part not in found:
@@ -75,7 +77,7 @@ class _Encoder:
             else:
                 others.append(chunk)
         asked = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        return found | {chunk: self._stored(e.ids) for chunk, e in zip(others, asked)}
+        return found | {chunk: np.array(e.ids, self.type).tobytes() for chunk, e in zip(others, asked)}
 
     def encode(self, text: str) -> bytes:
         """The text's ids, as little-endian numbers of ``self.type``."""
