@@ -5,6 +5,9 @@ Jobs on a folder of tables take ``DATA_DIR OUT``: the names in
 ``points`` and ``centers``), ``kmeans-resume`` and ``quarantine`` (valid and
 quarantined activity lines in the folders ``valid`` and ``quarantine``).
 
+``load-activity ACTIVITY FILES OUT`` adds the actions in delivered text files to
+the activity table and writes the new table to ``OUT``.
+
 Two jobs take text files: ``tasks PROFILES FOLLOWS ACTIVITY OUT`` runs the
 standard reports, and ``kmeans-files POINTS CENTERS OUT`` clusters points.
 """
@@ -14,9 +17,11 @@ from __future__ import annotations
 import argparse
 import json
 
+from murmuration.operators.loading import load_activity
 from murmuration.plans import clustering, jobs, tasks
 from murmuration.session import create_session
 from murmuration.sources import tables
+from murmuration.sources.text import read_lines
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -24,7 +29,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", default=None)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     arguments = {name: ("data_dir", "out") for name in [*sorted(jobs.JOBS), "kmeans", "kmeans-resume", "quarantine"]}
-    arguments |= {"tasks": ("profiles", "follows", "activity", "out"), "kmeans-files": ("points", "centers", "out")}
+    arguments |= {"tasks": ("profiles", "follows", "activity", "out"), "kmeans-files": ("points", "centers", "out"),
+                  "load-activity": ("activity", "files", "out")}
     for name, positional in arguments.items():
         command = commands.add_parser(name)
         command.add_argument("--master", default=argparse.SUPPRESS)
@@ -44,6 +50,8 @@ def main(argv=None) -> None:
     spark = create_session(master=args.master)
     if args.job == "tasks":
         tasks.run_tasks(spark, args.profiles, args.follows, args.activity, args.out, args.only)
+    elif args.job == "load-activity":
+        print(json.dumps(load_activity(spark.read.parquet(args.activity), read_lines(spark, args.files), args.out)))
     elif args.job == "kmeans-files":
         fit = clustering.run_kmeans_files(spark, args.points, args.centers, args.out, args.max_rounds,
                                           args.threshold, args.output_mode)

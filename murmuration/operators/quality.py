@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmuration.functions.text import java_trim, tidy_text
+from murmuration.operators.graph import cut_lineage
+from murmuration.session import ensure_checkpoint_dir
 
 POINT_BOUNDS = {"w": (0, 10_000), "x": (20_000, 1_000_000), "y": (-5_000, 5_000),
                 "z": (250_000, 750_000)}
@@ -31,16 +33,19 @@ def follows_integrity_report(follows: DataFrame, profiles: DataFrame) -> DataFra
 
     One pass over follows: rows collapse to one per relation id (copies of a
     relation are identical, so they share its pair), relations to one row
-    per pair, and every figure comes from that pair table.
+    per pair, and every figure comes from that pair table, which is written to
+    the checkpoint folder once.
     """
+    ensure_checkpoint_dir(follows.sparkSession)
     ids = profiles.select("id").distinct()
     per_rel = (follows.groupBy("rel_id", "follower_id", "followee_id")
                .agg(F.count(F.lit(1)).alias("copies"),
                     _flag_sum(F.col("since").isNull()).alias("null_since"),
                     _flag_sum(F.col("description").isNull()).alias("null_description")))
-    pairs = (per_rel.groupBy("follower_id", "followee_id")
-             .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("rels"),
-                  F.sum("null_since").alias("null_since"), F.sum("null_description").alias("null_description")))
+    pairs = cut_lineage(
+        per_rel.groupBy("follower_id", "followee_id")
+        .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("rels"),
+             F.sum("null_since").alias("null_since"), F.sum("null_description").alias("null_description")))
     base = pairs.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.sum("rels"), F.lit(0)).cast("bigint").alias("distinct_rel_ids"),

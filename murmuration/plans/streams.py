@@ -65,3 +65,11 @@ def streaming_top_pages(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     if newest is None:
         return spark.createDataFrame([], "rank int, page_id bigint, accesses bigint")
     return newest.select("rank", "page_id", "accesses")
+
+
+def streaming_session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per member, maintained as the activity log streams in."""
+    out, ckpt = _folders(spark, "stream-sessions")
+    stream = jobs.activity_stream(spark, table_path(data_dir, "activity"))
+    jobs.start_session_counts(stream, out, ckpt).awaitTermination()
+    return upsert_log.read_current(spark, f"{out}/members", ["user_id"], schema="user_id bigint, sessions bigint")

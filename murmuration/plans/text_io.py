@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from murmuration.operators import activity as act
 from murmuration.operators import profiles as prof
+from murmuration.operators.loading import load_activity
+from murmuration.schemas import ACTIVITY
 from murmuration.session import scratch_path
 from murmuration.sources import tables
 from murmuration.sources import text as text_src
@@ -88,6 +90,13 @@ def write_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(out, lineSep="\n").select(F.col("value").alias("line"))
 
 
+def activity_load_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activity table after loading the delivered activity lines."""
+    out = scratch_path(spark, "activity")
+    load_activity(tables.activity(spark, data_dir), tables.read_table(spark, data_dir, "activity_lines"), out)
+    return spark.read.schema(ACTIVITY).parquet(out)
+
+
 # --- jobs -----------------------------------------------------------------------
 
 def quarantine_activity(lines: DataFrame, valid_path: str, quarantine_path: str) -> dict[str, int]:

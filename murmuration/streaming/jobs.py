@@ -7,16 +7,18 @@ and returns the published result as a batch DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from murmuration.operators.ranking import top_k
+from murmuration.operators.sessions import USER_SESSIONS_SQL
 from murmuration.schemas import ACTIVITY, FOLLOWS
 from murmuration.sources.fs import stream_source_path
 from murmuration.streaming import upsert_log
 
 WINDOW = 3600
+SESSION_GAP = 1800
 
 
 def activity_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -121,6 +123,42 @@ def start_top_pages(stream: DataFrame, out: str, checkpoint: str, k: int = 10,
                   foreach_batch=top_pages_writer(out, k))
 
 
+# --- sessions per member ---------------------------------------------------------------
+
+def session_stretches(stream: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Running first and last action time per member and stretch of ``gap + 1``
+    time units. Actions of one stretch are always in one session, so this is all
+    that sessions depend on, however often or late an action arrives."""
+    t = F.col("action_time")
+    return (stream.filter(t.isNotNull())
+            .groupBy(F.col("by_who").alias("user_id"), (t - F.pmod(t, F.lit(gap + 1))).alias("stretch"))
+            .agg(F.min(t).alias("first"), F.max(t).alias("last")))
+
+
+def session_counts_writer(out: str, gap: int = SESSION_GAP):
+    """``foreachBatch`` function that stores changed stretches and counts the
+    sessions of their members anew. Counts go to the upsert log
+    ``<out>/members``."""
+    def write(changed: DataFrame, batch_id: int) -> None:
+        spark, stretches = changed.sparkSession, f"{out}/stretches"
+        upsert_log.write_batch(changed, batch_id, stretches)
+        members = upsert_log.read_newest_batch(spark, stretches).select("user_id").distinct()
+        current = (upsert_log.read_current(spark, stretches, ["user_id", "stretch"])
+                   .join(members, "user_id", "left_semi"))
+        before = F.lag("last").over(Window.partitionBy("user_id").orderBy("stretch"))
+        begins = F.when(F.col("first") - before <= gap, 0).otherwise(1)
+        counts = (current.select("user_id", begins.alias("begins"))
+                  .groupBy("user_id").agg(F.sum("begins").alias("sessions")))
+        upsert_log.write_batch(counts, batch_id, f"{out}/members")
+    return write
+
+
+def start_session_counts(stream: DataFrame, out: str, checkpoint: str, gap: int = SESSION_GAP,
+                         trigger: dict | None = None) -> StreamingQuery:
+    return _start(session_stretches(stream, gap), checkpoint, trigger, "update",
+                  foreach_batch=session_counts_writer(out, gap))
+
+
 # Reference SQL (DuckDB): the batch answers the streams must reach.
 PAGE_COUNTS_SQL = "SELECT what_page AS page_id, count(*) AS actions FROM activity GROUP BY 1"
 
@@ -141,3 +179,5 @@ TOP_PAGES_SQL = """
 WITH acc AS (SELECT what_page AS page_id, count(*) AS accesses FROM activity GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY accesses DESC, page_id) AS INTEGER) AS rank, page_id, accesses
 FROM acc ORDER BY accesses DESC, page_id LIMIT 10"""
+
+SESSION_COUNTS_SQL = f"SELECT user_id, count(*) AS sessions FROM ({USER_SESSIONS_SQL}) GROUP BY 1"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from murmuration.operators import activity as act
 from murmuration.operators.dedup import activity_dedup
+from murmuration.operators.sessions import user_sessions
 from murmuration.session import scratch_path
 from murmuration.sources import tables
 from murmuration.streaming import jobs, upsert_log
@@ -80,3 +81,12 @@ def test_follower_counts_count_each_relation_once(spark):
                          scratch_path(spark, "fc-ckpt"))
     want = df.groupBy(F.col("followee_id").alias("id")).agg(F.countDistinct("rel_id").alias("followers"))
     assert rows_of(got) == rows_of(want)
+
+
+def test_session_counts_take_late_rows_over_a_restart(spark):
+    df, source = _split_table(spark, "activity", 6)
+    out, ckpt = scratch_path(spark, "sc-out"), scratch_path(spark, "sc-ckpt")
+    for _ in range(2):
+        jobs.start_session_counts(jobs.activity_stream(spark, source, 2), out, ckpt).awaitTermination()
+    want = user_sessions(df).groupBy("user_id").agg(F.count(F.lit(1)).alias("sessions"))
+    assert rows_of(upsert_log.read_current(spark, f"{out}/members", ["user_id"])) == rows_of(want)
