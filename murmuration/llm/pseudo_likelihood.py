@@ -8,8 +8,10 @@ length; word salad, lists and noise score low.
 **Network.** Each of the four surrounding places has its own table of word
 vectors. Their sum goes through a tanh layer, and a two-step softmax predicts
 first the word's class and then the word within its class. Words are numbered
-by frequency. Rare words share numbers by their last letters, and their
-probability is spread evenly over the different words behind a number.
+by frequency. Rare words share numbers by their last letters, and each has the
+part of its number's probability that it has of the number's occurrences. These
+parts come from a count of every word in the corpus. Each task holds those of the
+``COMMON`` most frequent words, and the others are joined.
 
 **Training.** Every partition of the corpus trains a copy of the network in
 numpy on masked places in its own documents. The copies are averaged in
@@ -38,6 +40,8 @@ AROUND = (-2, -1, 1, 2)
 CLASS = 64               # words in a class, and rare-word numbers
 WORDS = CLASS * CLASS    # numbers; 0 stands for what lies outside the text
 HIDDEN = 32
+COMMON = 1 << 17         # words whose parts every task holds
+LONGEST = 64             # letters of such a word
 ROUNDS = 2
 MASKED = 8               # one place in so many is masked in training
 BATCH = 2048
@@ -181,19 +185,28 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _network_row(places, (total / places).astype(np.float32).tobytes())
 
 
-def vocabulary_of(docs: DataFrame) -> tuple[dict[bytes, int], np.ndarray, float]:
-    """Numbers of the frequent words, how often each number occurs, and the mean
-    log-probability of a rare word among those that share its number."""
+def vocabulary_of(docs: DataFrame) -> tuple[dict[bytes, int], np.ndarray, DataFrame]:
+    """Numbers of the frequent words, how often each number occurs, and a table of
+    all other words: ``word``, ``n`` and ``part``, the log-probability of the word
+    among those that share its number."""
     words = F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+")
     counts = written(docs.select(F.explode(words).alias("word")).filter("word <> ''")
                      .groupBy("word").agg(F.count(F.lit(1)).alias("n")), "words")
     top = counts.orderBy(F.desc("n"), "word").limit(WORDS - CLASS - 1).collect()
-    total = counts.agg(F.count(F.lit(1)).alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
+    # As in numbers(): the sum of the last two bytes.
+    ending = F.conv(F.hex(F.substring(F.encode("word", "utf-8"), -2, 2)), 16, 10).cast("int")
+    shared = F.pmod(F.shiftright(ending, 8) + ending.bitwiseAND(F.lit(255)), F.lit(CLASS))
     frequency = np.zeros(WORDS)
-    frequency[1:len(top) + 1] = [r["n"] for r in top]
-    frequency[-CLASS:] = (total["n"] - frequency.sum()) / CLASS
-    rare = -math.log(max(1.0, (total["words"] - len(top)) / CLASS))
-    return {r["word"].encode(): i for i, r in enumerate(top, 1)}, frequency, rare
+    for r in counts.groupBy(shared.alias("number")).agg(F.sum("n").alias("n")).collect():
+        frequency[WORDS - CLASS + r["number"]] = r["n"]
+    vocabulary = {r["word"].encode(): i for i, r in enumerate(top, 1)}
+    for (word, i), r in zip(vocabulary.items(), top):
+        frequency[i] = r["n"]
+        frequency[WORDS - CLASS + sum(word[-2:]) % CLASS] -= r["n"]
+    of_number = F.element_at(F.array(*map(F.lit, frequency[-CLASS:].tolist())), shared + 1)
+    if top:  # the others come after the last of these
+        counts = counts.filter((F.col("n") < top[-1]["n"]) | (F.col("n") == top[-1]["n"]) & (F.col("word") > top[-1]["word"]))
+    return vocabulary, frequency, counts.select("word", "n", (F.log("n") - F.log(of_number)).alias("part"))
 
 
 def train(docs: DataFrame, vocabulary: dict[bytes, int], frequency: np.ndarray, rounds: int = ROUNDS) -> Network:
@@ -226,21 +239,41 @@ def _sums(net: Network, docs: list[np.ndarray]) -> np.ndarray:
 def score(docs: DataFrame) -> DataFrame:
     """For each of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_words``,
     ``log_likelihood`` (summed over all words) and ``mean_log_likelihood``."""
-    vocabulary, frequency, rare = vocabulary_of(docs)
-    shared = docs.sparkSession.sparkContext.broadcast((_packed(train(docs, vocabulary, frequency)), vocabulary))
+    vocabulary, frequency, others = vocabulary_of(docs)
+    common = {r["word"].encode(): r["part"] for r in
+              others.filter(F.length("word") <= LONGEST).orderBy(F.desc("n"), "word").limit(COMMON).collect()}
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (_packed(train(docs, vocabulary, frequency)), vocabulary, common))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data, known = shared.value
+        data, known, parts = shared.value
         net = _unpacked(data)
         for batch in batches:
             for low in range(0, len(batch), 64):
                 rows = batch.slice(low, 64)
-                ids = [numbers(t, known) for t in texts(rows["text"])]
-                sums = _sums(net, ids) + [rare * int((i >= WORDS - CLASS).sum()) for i in ids]
+                ids, within, rest = [], [], []
+                for text in texts(rows["text"]):
+                    ids.append(numbers(text, known))
+                    words = text.split()
+                    rare = [words[i] for i in np.flatnonzero(ids[-1][2:-2] >= WORDS - CLASS).tolist()]
+                    within.append(math.fsum(parts.get(w, 0.0) for w in rare))
+                    rest.append([w for w in rare if w not in parts])
                 yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"], pa.array([len(i) - 4 for i in ids], pa.int64()), pa.array(sums, pa.float64())],
-                    names=["doc_id", "n_words", "log_likelihood"])
-
-    scored = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        rate, "doc_id bigint, n_words bigint, log_likelihood double")
-    return scored.withColumn("mean_log_likelihood", F.col("log_likelihood") / F.nullif("n_words", F.lit(0)))
+                    [rows["row"], rows["doc_id"], pa.array([len(i) - 4 for i in ids], pa.int64()),
+                     pa.array(_sums(net, ids) + within, pa.float64()),
+                     pa.array(rest, pa.list_(pa.binary())).cast(pa.list_(pa.string()))],
+                    names=["row", "doc_id", "n_words", "sum", "rest"])
+
+    rated = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"),
+                        "text").mapInArrow(rate, "row bigint, doc_id bigint, n_words bigint, sum double, rest array<string>")
+    # The first row of a document holds its sum. Its key is its own, as equal ones would all meet in one task.
+    own = F.struct(F.concat(F.lit("row "), "row").alias("word"), "doc_id", "n_words", "sum")
+    none = F.lit(None).cast("bigint")
+    each = F.transform("rest", lambda w: F.struct(w.alias("word"), none.alias("doc_id"), none.alias("n_words"),
+                                                  F.lit(0.0).alias("sum")))
+    return (rated.select("row", F.inline(F.concat(F.array(own), each)))
+            .join(others.select("word", "part"), "word", "left")
+            .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"),
+                                F.sum(F.col("sum") + F.coalesce("part", F.lit(0.0))).alias("log_likelihood"))
+            .drop("row")
+            .withColumn("mean_log_likelihood", F.col("log_likelihood") / F.nullif("n_words", F.lit(0))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import zlib
@@ -177,6 +178,22 @@ def test_likelihood_prefers_held_out_prose_to_shuffled_words(spark):
     assert scored[0].log_likelihood == 0 and scored[1].mean_log_likelihood is None and len(scored) == 122
 
 
+@pytest.mark.parametrize("common", [1 << 17, 2])  # the second joins most words
+def test_likelihood_of_rare_words_follows_their_own_frequency(spark, monkeypatch, common):
+    monkeypatch.setattr(pseudo_likelihood, "COMMON", common)
+    frequent = [f"w{i}" for i in range(pseudo_likelihood.WORDS - pseudo_likelihood.CLASS - 1)]
+    # All rare words end alike and so share a number. One is attested far better.
+    rare = {"known-ing": 40, "other-ing": 4, "é-ing": 2, "typo-ing": 1}
+    texts = [" ".join(frequent)] * 50 + [w for w, n in rare.items() for _ in range(n)] + [None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    vocabulary, frequency, others = pseudo_likelihood.vocabulary_of(docs)
+    assert set(vocabulary) == {w.encode() for w in frequent} and frequency[-pseudo_likelihood.CLASS:].max() == 47
+    assert {r["word"]: round(math.exp(r["part"]) * 47) for r in others.collect()} == rare
+    got = {texts[r.doc_id]: r.log_likelihood for r in pseudo_likelihood.score(docs).collect()}
+    for word, n in rare.items():
+        assert got["known-ing"] - got[word] == pytest.approx(math.log(40 / n), abs=1e-4)
+
+
 def test_audit_finds_changed_missing_and_extra_records(spark):
     records = [(f"a{i % 3}", 100 * i, bytes([i % 251]) * 50) for i in range(400)] + [(None, None, None)]
     other = [r for r in records if r[1] != 700]
