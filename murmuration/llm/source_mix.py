@@ -10,6 +10,10 @@ Within a source the documents are shuffled and cut into blocks of a slot's
 size. The source's slots are ranked and take its blocks in turn, starting
 over after the last one, up to ``PASSES`` times.
 
+A source of fewer than ``LEAST_BLOCKS`` such blocks would get a slot or two too
+many or too few, which may be all it has. Its blocks are halved until there
+are enough. Sources with blocks of one size share a schedule.
+
 Sources take their weights from ``WEIGHTS`` in order of their names, null
 last. Together they ask for ``GROWTH`` times the words there are. A source
 whose share exceeds ``PASSES`` times its size stops there, and the others take
@@ -27,6 +31,7 @@ own. An empty table gives no rows.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +44,8 @@ GROWTH = 1.5
 PASSES = 2
 #: All documents together are cut into about this many blocks.
 BLOCKS = 1 << 20
+#: Blocks of a source, if it has as many words.
+LEAST_BLOCKS = 64
 #: Rows in a bucket of a running total.
 BUCKET = 10_000
 GOLDEN = (math.sqrt(5) - 1) / 2
@@ -70,27 +77,40 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return sources.withColumn("target", F.least(F.col("weight") * level, "most"))
 
 
-def _schedule(sources: DataFrame, words: int, block: int) -> DataFrame:
-    """How often the schedule takes each block: ``source_key``, ``block``,
+def _with_blocks(sources: DataFrame, block: int) -> DataFrame:
+    """``sources`` with ``unit``: the words in a block of each, ``block`` at most."""
+    units = [block]
+    while units[-1] > 1:
+        units.append(math.ceil(units[-1] / 2))
+    fitting = [F.when(F.col("source_size") >= LEAST_BLOCKS * unit, F.lit(unit)) for unit in units]
+    return sources.withColumn("unit", F.coalesce(*fitting, F.lit(1)).cast("bigint"))
+
+
+def _schedule(sources: DataFrame) -> DataFrame:
+    """How often the schedules take each block: ``source_key``, ``block``,
     ``times``."""
-    n_sources = sources.count()
+    # One row for each size of block, so not more than the size can be halved.
+    schedules = sources.groupBy("unit").agg(F.sum("target").alias("total"), F.count(F.lit(1)).alias("n")).collect()
+    of_unit = lambda values: F.element_at(F.create_map(*[F.lit(x) for pair in values.items() for x in pair]), F.col("unit"))
     stretches = running_total(
-        sources.withColumn("all", F.lit(0)).withColumn("bucket", F.floor(F.col("idx") / BUCKET)),
-        "all", "bucket", ["idx"], "target", "before")
+        sources.withColumn("bucket", F.floor(F.col("idx") / BUCKET)), "unit", "bucket", ["idx"], "target", "before")
     # Points and stretches meet in cells, about as many as there are stretches.
-    cells, total = 4 * n_sources, GROWTH * words
-    stretches = (stretches.withColumn("low", F.col("before") / total)
+    cells = of_unit({r["unit"]: 4 * r["n"] for r in schedules})
+    total = of_unit({r["unit"]: r["total"] for r in schedules})
+    stretches = (stretches.filter("target > 0").withColumn("low", F.col("before") / total)
                  .withColumn("high", (F.col("before") + F.col("target")) / total)
-                 .select("source_key", "source_size", "low", "high",
+                 .select("source_key", "source_size", "unit", "low", "high",
                          F.explode(F.sequence(F.floor(F.col("low") * cells), F.floor(F.col("high") * cells))).alias("cell")))
     slot = F.col("id").cast("double") + 0.5
-    slots = (sources.sparkSession.range(math.ceil(total / block))
+    slots = [sources.sparkSession.range(math.ceil(r["total"] / r["unit"])).withColumn("unit", F.lit(r["unit"]).cast("bigint"))
+             for r in schedules]
+    slots = (reduce(DataFrame.unionAll, slots)
              .withColumn("point", slot * GOLDEN - F.floor(slot * GOLDEN))
              .withColumn("cell", F.floor(F.col("point") * cells)))
-    taken = (slots.join(stretches, "cell").filter("point >= low and point < high")
-             .select("source_key", "source_size", "id", F.lit(1).alias("one"),
+    taken = (slots.join(stretches, ["unit", "cell"]).filter("point >= low and point < high")
+             .select("source_key", "source_size", "unit", "id", F.lit(1).alias("one"),
                      F.floor(F.col("id") / BUCKET).alias("bucket")))
-    blocks = F.ceil(F.col("source_size") / block)
+    blocks = F.ceil(F.col("source_size") / F.col("unit"))
     return (running_total(written(taken, "slots"), "source_key", "bucket", ["id"], "one", "rank")
             .filter(F.col("rank") < PASSES * blocks)
             .groupBy("source_key", (F.col("rank") % blocks).alias("block"))
@@ -112,17 +132,18 @@ def mix(rows: DataFrame) -> DataFrame:
     if not totals:
         return (sizes.join(sources, "source_key")
                 .select("row", "doc_id", "source", "size", "source_size", "target", F.lit(0).cast("bigint").alias("taken")))
-    block = math.ceil(totals / BLOCKS)
+    sources = written(_with_blocks(sources, math.ceil(totals / BLOCKS)), "blocks")
     buckets = math.ceil(sizes.count() / BUCKET)
     shuffled = running_total(
         sizes.withColumn("bucket", F.pmod("order", F.lit(buckets))),
         "source_key", "bucket", ["order", "doc_id", "size", "row"], "size", "start")
     end = F.col("start") + F.col("size")
-    parts = shuffled.filter("size > 0").select(
-        "row", "source_key", "start", end.alias("end"),
-        F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block))).alias("block"))
-    words = F.least("end", (F.col("block") + 1) * block) - F.greatest("start", F.col("block") * block)
-    taken = (parts.join(_schedule(sources, totals, block), ["source_key", "block"])
+    unit = F.col("unit")
+    parts = shuffled.filter("size > 0").join(sources.select("source_key", "unit"), "source_key").select(
+        "row", "source_key", "unit", "start", end.alias("end"),
+        F.explode(F.sequence(F.floor(F.col("start") / unit), F.floor((end - 1) / unit))).alias("block"))
+    words = F.least("end", (F.col("block") + 1) * unit) - F.greatest("start", F.col("block") * unit)
+    taken = (parts.join(_schedule(sources), ["source_key", "block"])
              .groupBy("row").agg(F.sum(words * F.col("times")).alias("taken")))
     return (sizes.join(taken, "row", "left")
             .join(sources.select("source_key", "source_size", "target"), "source_key")

@@ -116,6 +116,21 @@ def test_mix_reaches_targets_within_two_passes(docs, rows):
     assert abs(sum(taken.values()) - 1.5 * sum(r.size for r in got)) <= 20
 
 
+def test_mix_gives_tiny_sources_their_target_beside_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "BLOCKS", 100)  # blocks of about 2,000 words
+    sizes = {"a": 200_000, "b": 1000, "c": 300, "d": 40, "e": 1}
+    texts = [(source, min(100, size - at)) for source, size in sizes.items() for at in range(0, size, 100)]
+    docs = spark.createDataFrame([(i, "word " * n, source) for i, (source, n) in enumerate(texts)],
+                                 "doc_id bigint, text string, source string")
+    taken, target = Counter(), {}
+    for r in source_mix.mix(with_row(docs)).collect():
+        taken[r.source] += r.taken
+        target[r.source] = r.target
+    for source, size in sizes.items():
+        assert abs(taken[source] - target[source]) <= max(1, 0.05 * target[source]), source
+    assert {r.source for r in source_mix.mixed_documents(docs).select("source").distinct().collect()} == set(sizes)
+
+
 def test_packing_is_gapless_and_keeps_every_id(docs, rows):
     pieces = packing.pack(docs, tokenizer("byte_bpe_50k.json"), 1, window=256).collect()
     sequences, documents = defaultdict(list), defaultdict(bytes)
