@@ -107,6 +107,12 @@ class Traced:
         return Traced("".join([*out, self.text[at:]]), starts + self.starts[at:], ends + self.ends[at:])
 
 
+def _digit(word: str) -> str:
+    """The digit of a spelled one. Letters that only count as equal when case is
+    ignored, such as the long s, match as well."""
+    return next(digit for name, digit in DIGITS.items() if re.fullmatch(name, word, re.I))
+
+
 _NUMBER = "(?:" + "|".join(DIGITS) + ")"
 _OPEN, _CLOSE = r"\s*[\[({<]\s*", r"\s*[\])}>]\s*"
 _DOT = rf"(?:{_OPEN}dot{_CLOSE}|\s+dot\s+)"
@@ -119,10 +125,13 @@ TRANSDUCERS = (
     (re.compile(rf"(?<=\w){_DOT}(?=\w)", re.I), lambda m: "."),
     (re.compile(rf"\bplus\s+(?=[0-9]|{_NUMBER}\b)", re.I), lambda m: "+"),
     # A spelled digit takes the space to the next one with it.
-    (re.compile(rf"\b({_NUMBER})\b(?:[\s-]+(?={_NUMBER}\b))?", re.I), lambda m: DIGITS[m[1].lower()]),
+    (re.compile(rf"\b({_NUMBER})\b(?:[\s-]+(?={_NUMBER}\b))?", re.I), lambda m: _digit(m[1])),
 )
-#: Without one of these a text holds no disguise.
-_CUE = re.compile(rf"{_FOREIGN.pattern}|[\[({{<]\s*(?:at|dot)\s*[\])}}>]|\sdot\s|\b{_NUMBER}[\s-]+{_NUMBER}\b", re.I)
+#: Without one of these a text holds no disguise. A spelled digit only matters
+#: beside another digit, spelled or not, with what may stand between them.
+_BETWEEN = r"[\s().-]++"
+_CUE = re.compile(rf"{_FOREIGN.pattern}|[\[({{<]\s*(?:at|dot)\s*[\])}}>]|\sdot\s|\bplus\s+(?:[0-9]|{_NUMBER}\b)"
+                  rf"|\b{_NUMBER}{_BETWEEN}(?:[0-9]|{_NUMBER}\b)|[0-9]{_BETWEEN}{_NUMBER}\b", re.I)
 
 
 def disguised(text: str) -> list[Span]:

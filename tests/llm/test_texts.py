@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -40,11 +41,31 @@ def test_chunks_give_the_ids_of_the_whole_text(kind, name):
      "plus four four two zero seven nine four six zero one"),
     ("host one nine two dot one six eight dot one dot one", "ip", "one nine two dot one six eight dot one dot one"),
     ("card ４１１１ １１１１ １１１１ １１１１", "card", "４１１１ １１１１ １１１１ １１１１"),
+    ("call plus 44 20 7946 0958", "phone", "plus 44 20 7946 0958"),
+    ("call plus four (20) 7946 0958", "phone", "plus four (20) 7946 0958"),
+    ("call +44 (zero) 20 7946 0958", "phone", "+44 (zero) 20 7946 0958"),
+    ("4111 1111 1111 111 one", "card", "4111 1111 1111 111 one"),
+    ("four 111 1111 1111 1111", "card", "four 111 1111 1111 1111"),
+    ("host one.nine.two.one", "ip", "one.nine.two.one"),
+    ("host ten.1 or 10.0.0.ſix", "ip", "10.0.0.ſix"),
+    ("jo@example dot com", "email", "jo@example dot com"),
+    ("jo[at]example.com", "email", "jo[at]example.com"),
 ])
 def test_disguised_identifiers_map_back_to_the_source(text, kind, found):
     assert [(k, text[s:e], d) for k, s, e, d in private_data.personal_data(text)] == [(kind, found, True)]
 
 
+def test_no_disguise_is_passed_over(monkeypatch):
+    draw = random.Random(3)
+    parts = ["plus", "+", "one", "Four", "zero", "44", "7", "4111", "0958", "at", "(at)", "dot", "<dot>", "jo", "@",
+             "example", "com", "word"]
+    texts = ["".join(draw.choice(parts) + draw.choice(["", " ", " ", " ", "-", ".", " (", ") ", "\n"])
+                     for _ in range(draw.randrange(3, 16))) for _ in range(40_000)]
+    found = [private_data.personal_data(t) for t in texts]
+    monkeypatch.setattr(private_data, "_CUE", re.compile(""))  # looks for disguises in every text
+    assert found == [private_data.personal_data(t) for t in texts]
+
+
 def test_plain_prose_and_failing_numbers_have_no_spans():
     for text in ("", "We met at noon.Then he looked at polka dot dresses, one or two", "300.1.1.1",
                  "4111 1111 1111 1112", "+1 (2", "a@b", "9" * 5000):
