@@ -14,10 +14,10 @@ parts come from a count of every word in the corpus. Each task holds those of th
 ``COMMON`` most frequent words, and the others are joined.
 
 **Training.** Every partition of the corpus trains a copy of the network in
-numpy on masked places in its own documents. The copies are averaged in
-groups until one is left, which starts the next round on other documents. So
-every document takes part, no task holds more than two copies of the
-network, and the driver only passes on the average.
+numpy on its own documents, with each of their words masked once. The copies
+are averaged in groups until one is left, which starts the next round on other
+documents. So every document takes part, no task holds more than two copies of
+the network, and the driver only passes on the average.
 
 Odd input: a null text counts as empty. Texts without words have a score of 0
 and no mean. Repeated rows and ids are scored one by one. With no words in the
@@ -43,8 +43,8 @@ HIDDEN = 32
 COMMON = 1 << 17         # words whose parts every task holds
 LONGEST = 64             # letters of such a word
 ROUNDS = 2
-MASKED = 8               # one place in so many is masked in training
 BATCH = 2048
+GATHERED = 32 * BATCH    # words whose order is shuffled for training
 RATE = 0.05
 AVERAGED = 8             # copies that one task averages
 PLACES = 1 << 15         # places that are scored at once
@@ -117,7 +117,10 @@ def gradients(net: Network, ids: np.ndarray, at: np.ndarray) -> Network:
     back *= 1 - hidden ** 2
     up["bias"] = back.sum(axis=0)
     for k, around in enumerate(AROUND):
-        np.add.at(up["context"][k], ids[at + around], back)
+        words = ids[at + around]
+        order = np.argsort(words, kind="stable")
+        first = np.flatnonzero(np.diff(words[order], prepend=-1))
+        up["context"][k][words[order[first]]] = np.add.reduceat(back[order], first, axis=0)
     return {name: g / np.float32(len(at)) for name, g in up.items()}
 
 
@@ -156,8 +159,7 @@ def _train(batches: Iterator[pa.RecordBatch], start: bytes, vocabulary: dict[byt
 
     def step() -> int:
         ids = np.concatenate(waiting)
-        at = np.flatnonzero(ids)
-        at = at[random.integers(0, MASKED, len(at)) == 0]
+        at = random.permutation(np.flatnonzero(ids))
         for low in range(0, len(at), BATCH):
             learn(net, squares, ids, at[low:low + BATCH])
         return len(at)
@@ -166,7 +168,7 @@ def _train(batches: Iterator[pa.RecordBatch], start: bytes, vocabulary: dict[byt
         for text in texts(batch["text"]):
             waiting.append(numbers(text, vocabulary))
             size += len(waiting[-1])
-            if size >= BATCH * MASKED * 4:
+            if size >= GATHERED:
                 seen, waiting, size = seen + step(), [], 0
     if waiting:
         seen += step()

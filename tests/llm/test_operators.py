@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -209,6 +210,13 @@ def test_likelihood_of_rare_words_follows_their_own_frequency(spark, monkeypatch
         assert got["known-ing"] - got[word] == pytest.approx(math.log(40 / n), abs=1e-4)
 
 
+def test_training_masks_every_word():
+    batch = pa.record_batch({"text": ["a b", None, "c", "", "a", "b a c"]})
+    start = pseudo_likelihood._packed(pseudo_likelihood.fresh_network(np.ones(pseudo_likelihood.WORDS)))
+    (trained,) = pseudo_likelihood._train(iter([batch]), start, {b"a": 1, b"b": 2})
+    assert trained["places"].to_pylist() == [7]
+
+
 def test_audit_finds_changed_missing_and_extra_records(spark):
     records = [(f"a{i % 3}", 100 * i, bytes([i % 251]) * 50) for i in range(400)] + [(None, None, None)]
     other = [r for r in records if r[1] != 700]
