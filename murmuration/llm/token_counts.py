@@ -10,7 +10,9 @@ pre-tokens, of frequency times pieces.
 The ``FREQUENT`` most frequent pre-tokens cover most of any text. Their counts
 are sent to every task, which adds them up document by document. The rest of
 each document's pre-token frequencies is joined with the table of counts.
-Frequent pre-tokens never reach that join, so no key of it is hot.
+Frequent pre-tokens never reach that join, so no key of it is hot. In text
+without spaces a pre-token can be a whole document, so long ones are sent as
+hashes.
 
 Odd input: a null text counts as empty and has no tokens. Null, repeated or
 equal ids do not matter, as rows are counted one by one. An empty table gives
@@ -23,6 +25,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +35,9 @@ from murmuration.llm.common import texts, written
 
 #: Pre-tokens whose counts every task holds; bounds what is broadcast.
 FREQUENT = 1 << 17
+#: Characters up to which they are sent as they are. Hashes hold no space, so they
+#: never equal a pre-token.
+LONGEST = 64
 #: A pre-token begins where a space, or the sign that stands for one, follows
 #: another character.
 BOUNDARY = "(?<=[^ ▁])(?=[ ▁])"
@@ -84,7 +90,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch], frequent: dict[str, int]) ->
                     pretokens = [" " + word for word in spaced[1:].split(" ")]
                 total, others = 0, []
                 for pretoken, n in Counter(pretokens).items():
-                    pieces = frequent.get(pretoken)
+                    pieces = frequent.get(pretoken if len(pretoken) <= LONGEST else sha256(pretoken.encode()).hexdigest())
                     if pieces is None:
                         others.append((row, None, None, pretoken, n, 0))
                     else:
@@ -98,13 +104,18 @@ def _frequencies(batches: Iterator[pa.RecordBatch], frequent: dict[str, int]) ->
                 names=["row", "doc_id", "n_bytes", "pretoken", "frequency", "n_tokens"])
 
 
+def frequent_pieces(pieces: DataFrame) -> dict[str, int]:
+    """The pieces of the most frequent pre-tokens, by pre-token or its hash."""
+    key = F.when(F.length("pretoken") <= LONGEST, F.col("pretoken")).otherwise(F.sha2("pretoken", 256))
+    top = pieces.select(key.alias("key"), "frequency", "pieces").orderBy(F.desc("frequency"), "key").limit(FREQUENT)
+    return {r["key"]: r["pieces"] for r in top.collect()}
+
+
 def count_tokens(docs: DataFrame, model: str) -> DataFrame:
     """For each of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_bytes`` and
     ``n_tokens``, as the sentence-piece ``model`` splits the whole text."""
     pieces = written(pretoken_pieces(docs, model), "pretokens")
-    frequent = {r["pretoken"]: r["pieces"] for r in
-                pieces.orderBy(F.desc("frequency"), "pretoken").limit(FREQUENT).collect()}
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_pieces(pieces))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"),
                        "text")
     parts = rows.mapInArrow(lambda it: _frequencies(it, shared.value),

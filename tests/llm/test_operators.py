@@ -164,6 +164,18 @@ def test_token_counts_match_the_tokenizer(docs, rows, monkeypatch):
         (doc_id, len((text or "").encode()), len(encode(text or ""))) for doc_id, text, *_ in rows)
 
 
+def test_long_pretokens_are_counted_but_not_sent(spark):
+    from sentencepiece import SentencePieceProcessor
+    model = tokenizer("piece_bpe_32k.model")
+    texts = ["日本語の文" * 500, "日本語の文" * 500, "é" * 63, "é" * 64, "a " + "=" * 300 + " b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    sent = token_counts.frequent_pieces(token_counts.pretoken_pieces(docs, model))
+    assert len(sent) == 6 and max(map(len, sent)) == 64
+    encode = SentencePieceProcessor(model_file=model).encode
+    assert {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, model).collect()} == {
+        i: len(encode(text)) for i, text in enumerate(texts)}
+
+
 def test_token_store_round_trip(spark, docs, rows):
     from tokenizers import Tokenizer
     encode = Tokenizer.from_file(tokenizer("word_bpe_49k.json")).encode
