@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmuration.llm import (exact_dedup, packing, private_data, pseudo_likelihood, simhash, source_mix,
-                             token_counts, token_store, weak_supervision)
+from murmuration.llm import (exact_dedup, packing, private_data, pseudo_likelihood, quality_classifier, simhash,
+                             source_mix, token_counts, token_store, weak_supervision)
 from murmuration.session import scratch_path
 
 SHINGLE = 3
@@ -93,3 +93,13 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "token-store")
     token_store.write_tokens(documents(spark, data_dir), path, tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT)
     return token_store.with_checksum(token_store.read_tokens(spark, path))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good every document looks to a classifier that learnt from two thirds
+    of the labels; the others are held out to measure it."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    scored = quality_classifier.score(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"),
+                                      ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
