@@ -135,8 +135,12 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDOW) ->
     quota = F.col("queue_tokens") / packs
     edge = lambda p: F.when(p >= packs, F.col("queue_tokens")).otherwise(F.floor(p * quota))
     end = F.col("at") + F.col("doc_tokens")
-    near = F.sequence(F.greatest(F.lit(0), F.floor(F.col("at") / quota) - 1),
-                      F.least(F.lit(packs - 1), F.floor(end / quota) + 1))
+    # A source with fewer tokens than packs puts one into some of them: those
+    # beside each token's place are enough, give or take one for rounding.
+    around = lambda first, last: F.sequence(F.greatest(F.lit(0), F.floor(first / quota) - 1),
+                                            F.least(F.lit(packs - 1), F.floor(last / quota) + 1))
+    near = F.when(quota >= 1, around(F.col("at"), end)).otherwise(F.array_distinct(F.flatten(F.transform(
+        F.sequence("at", end - 1), lambda token: around(token + 1, token + 1)))))
     parts = F.filter(F.transform(near, lambda p: F.struct(
         p.alias("pack"), F.greatest("at", edge(p)).alias("low"), F.least(end, edge(p + 1)).alias("high"))),
         lambda x: x["low"] < x["high"])

@@ -1,15 +1,17 @@
 """Token ids of whole texts, put together from the ids of their chunks.
 
 Natural text repeats a limited stock of words, and a tokenizer that splits a
-text into words first gives a word the same ids wherever it stands. The
-classes here cut texts where their tokenizer never joins what lies on either
-side, ask the ``tokenizers`` library once for each new chunk, and remember
-its answer. Plain words go straight to the tokenizer's model, without the steps
-that normalise and split a text.
+text into words first gives a word the same ids wherever it stands. Texts are
+cut where their tokenizer never joins what lies on either side, the
+``tokenizers`` library is asked once for each new chunk, and its answer is
+remembered. Plain words go straight to the tokenizer's model, without the steps
+that normalise and split a text. Byte-level tokenizers are faster still with
+``tiktoken``, which gives the same ids.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from functools import lru_cache
@@ -19,12 +21,10 @@ import numpy as np
 #: Bytes of chunks and ids after which a new generation of them begins. Two
 #: generations are remembered.
 REMEMBERED = 72 << 20
-#: Lower-case and capital letters of ASCII and Latin-1, as ranges.
-LOWER, UPPER = "a-zß-öø-ÿ", "A-ZÀ-ÖØ-Þ"
+#: Lower-case letters of ASCII and Latin-1, as ranges.
+LOWER = "a-zß-öø-ÿ"
 #: ASCII punctuation but for the apostrophe, which may begin a word's ending.
 MARKS = "[!-&(-/:-@[-`{-~]*"
-#: What Unicode calls white space.
-SPACE = "\t-\r \x85\xa0  -     　"
 
 
 class _Encoder:
@@ -94,17 +94,36 @@ class _Encoder:
 
 
 class ByteLevelEncoder(_Encoder):
-    """For byte-level BPE whose words begin with the space before them."""
+    """For byte-level BPE whose words begin with the space before them. ``tiktoken``
+    applies the same merges in a fraction of the time."""
 
-    plain = re.compile(f"( ?[{LOWER}{UPPER}]+)({MARKS})(?:(\n)([{LOWER}{UPPER}]+)({MARKS}))?")
-    two_spaces = re.compile(r"\s\s")
-    word = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+    #: How the tokenizer splits a text: endings, words, numbers, signs and white space.
+    split = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    #: ``tiktoken`` fails on some hundred thousand of these in a row.
+    long_space = re.compile(r"\s{10000}")
 
-    def chunks(self, text: str) -> list[str]:
-        if self.two_spaces.search(text):
-            return self.word.findall(text)
-        first, *rest = text.split(" ")
-        return [first, *map(" ".__add__, rest)]
+    def __init__(self, path: str):
+        super().__init__(path)
+        from tiktoken import Encoding
+
+        # The file writes visible bytes of Latin-1 as themselves, and the others,
+        # in order, as the characters from U+0100 on.
+        visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        others = [byte for byte in range(0x100) if byte not in visible]
+        byte_of = {chr(byte): byte for byte in visible} | {chr(0x100 + i): byte for i, byte in enumerate(others)}
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        # Ranks are the order of the merges; ids may be any numbers.
+        tokens = [*byte_of, *("".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"])]
+        ranks = {bytes(map(byte_of.__getitem__, token)): rank for rank, token in enumerate(tokens)}
+        self.id_of = np.array([model["vocab"][token] for token in tokens], self.type)
+        self.merges = Encoding("merges", pat_str=self.split, mergeable_ranks=ranks, special_tokens={})
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def encode(self, text: str) -> bytes:
+        if any(map(text.__contains__, self.special)) or len(text) >= 10000 and self.long_space.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
+        return self.id_of[self.merges.encode_to_numpy(text, disallowed_special=())].tobytes()
 
 
 class WordEncoder(_Encoder):

@@ -132,7 +132,10 @@ def test_mix_gives_tiny_sources_their_target_beside_a_large_one(spark, monkeypat
     assert {r.source for r in source_mix.mixed_documents(docs).select("source").distinct().collect()} == set(sizes)
 
 
-def test_packing_is_gapless_and_keeps_every_id(docs, rows):
+@pytest.mark.parametrize("pack", [1 << 22, 40])  # the second gives more packs than some sources have tokens
+def test_packing_is_gapless_and_keeps_every_id(docs, rows, monkeypatch, pack):
+    monkeypatch.setattr(packing, "PACK", pack)
+    docs = docs.withColumn("source", F.when(F.col("doc_id") == 7, "tiny").otherwise(F.col("source")))
     pieces = packing.pack(docs, tokenizer("byte_bpe_50k.json"), 1, window=256).collect()
     sequences, documents = defaultdict(list), defaultdict(bytes)
     for p in pieces:

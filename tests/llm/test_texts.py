@@ -32,6 +32,14 @@ def test_chunks_give_the_ids_of_the_whole_text(kind, name):
         assert got == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("text", ["a" + " " * 500_000 + "b", "\n" * 500_000, "ab" * 100_000, "\x00\x7f\xad\u0378\U0010ffff"],
+                         ids=["spaces", "line breaks", "one word", "rare characters"])
+def test_byte_level_ids_of_odd_texts(text):
+    encoder = pretokens.ByteLevelEncoder(tokenizer("byte_bpe_50k.json"))
+    got = np.frombuffer(encoder.encode(text), encoder.type).tolist()
+    assert got == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 # The identifiers below are made up for the test.
 @pytest.mark.parametrize("text, kind, found", [
     ("write to jo.doe (at) example (dot) com now", "email", "jo.doe (at) example (dot) com"),
