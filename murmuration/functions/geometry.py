@@ -1,4 +1,4 @@
-"""Distances between points held in columns and centres held as literals."""
+"""Conditions on coordinates held in columns."""
 
 from __future__ import annotations
 
@@ -8,28 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _as_col(v) -> Column:
-    if isinstance(v, Column):
-        return v
-    if isinstance(v, str):
-        return F.col(v)
-    return F.lit(float(v))
-
-
-def squared_distance(a: Sequence, b: Sequence) -> Column:
-    """Sum of squared differences, added in column order (no square root)."""
-    total = None
-    for left, right in zip(a, b):
-        diff = _as_col(left) - _as_col(right)
-        term = diff * diff
-        total = term if total is None else total + term
-    return total
-
-
-def euclidean(a: Sequence, b: Sequence) -> Column:
-    return F.sqrt(squared_distance(a, b))
-
-
 def all_finite(cols: Sequence[str]) -> Column:
     """True when every column is non-null, not NaN and not infinite."""
     cond = None

@@ -7,9 +7,9 @@ centres are listed by ``cluster_id`` as a string. A centre that receives no
 point disappears, so k can shrink.
 
 Execution: the valid points are persisted once; each round is one pass that
-labels every point with a single array expression over the k centres (held
-as a literal) and sums coordinates per centre with partial aggregation, so
-only k rows per task cross the shuffle and only k rows reach the driver.
+labels Arrow batches of points with NumPy and sums coordinates per centre with
+partial aggregation, so only k rows per task cross the shuffle and only k rows
+reach the driver.
 The driver keeps the per-round centres (rounds x k rows) and applies the
 stopping rule.
 """
@@ -20,13 +20,18 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructType
 
 from murmuration.functions.geometry import all_finite
 from murmuration.schemas import POINT_COLUMNS
 
+_NEAREST = StructType().add("d2", DoubleType()).add("tie", IntegerType())
+
 # A move no larger than this counts as no move at all.
 UNCHANGED_TOLERANCE = 1e-9
 
@@ -121,18 +126,31 @@ def nearest(centers: Sequence[Center], cols: Sequence[str] = POINT_COLUMNS) -> C
     """Struct ``(d2, tie)`` of the nearest centre: squared distance and list
     position.
 
-    The distance is summed in column order; the struct orders by distance
-    first and by list position second, which is the tie rule. There is one
-    plain expression per centre, which Spark compiles, unlike a lambda over
-    an array.
+    The distance is summed in column order, and of equally near centres the
+    first in the list is taken. Batches of points are compared with one centre
+    after the other, so the time for a distance does not depend on the number
+    of centres. A compiled expression over all of them would outgrow what the
+    JVM compiles at about twenty.
     """
-    def distance(i: int, center: Center) -> Column:
-        d2 = None
-        for col, value in zip(cols, center.coords):
-            diff = F.col(col) - F.lit(float(value))
-            d2 = diff * diff if d2 is None else d2 + diff * diff
-        return F.struct(d2.alias("d2"), F.lit(i).alias("tie"))
-    return F.array_min(F.array(*[distance(i, c) for i, c in enumerate(centers)]))
+    places = [c.coords for c in centers]
+
+    @F.arrow_udf(_NEAREST)
+    def best(*columns: pa.Array) -> pa.Array:
+        point = [column.to_numpy(zero_copy_only=False) for column in columns]
+        least = np.full(len(point[0]), np.inf)
+        tie = np.zeros(len(point[0]), np.int32)
+        for i, place in enumerate(places):
+            d2 = np.square(point[0] - place[0])
+            for column, value in zip(point[1:], place[1:]):
+                diff = column - value
+                diff *= diff
+                d2 += diff
+            nearer = d2 < least
+            tie[nearer] = i
+            np.minimum(least, d2, out=least)
+        return pa.StructArray.from_arrays([pa.array(least), pa.array(tie)], names=["d2", "tie"])
+
+    return best(*[F.col(c).cast("double") for c in cols])
 
 
 def label_points(points: DataFrame, centers: Sequence[Center],
@@ -198,6 +216,16 @@ def kmeans_continue(fit: KMeansFit, valid: DataFrame, on_round=None, stop_after:
     return fit
 
 
+def new_fit(seeds: Sequence[Center], max_rounds: int, threshold: float,
+            cols: Sequence[str] = POINT_COLUMNS) -> KMeansFit:
+    """A fit before its first round, for ``kmeans_continue``."""
+    if len({c.cluster_id for c in seeds}) != len(seeds):
+        raise DuplicateCenterError("starting centres repeat a cluster id")
+    if not seeds:
+        raise ValueError("no starting centre")
+    return KMeansFit(cols=tuple(cols), max_rounds=max_rounds, threshold=threshold, history=[list(seeds)])
+
+
 def kmeans_fit(points: DataFrame, seeds: Sequence[Center], max_rounds: int = 20,
                threshold: float = 1.0, cols: Sequence[str] = POINT_COLUMNS,
                on_round=None, stop_after: int | None = None,
@@ -209,16 +237,11 @@ def kmeans_fit(points: DataFrame, seeds: Sequence[Center], max_rounds: int = 20,
     as they finish). ``stop_after`` stops early after that many rounds, for
     runs done in stages.
     """
-    cols = tuple(cols)
-    if len({c.cluster_id for c in seeds}) != len(seeds):
-        raise DuplicateCenterError("starting centres repeat a cluster id")
-    if not seeds:
-        raise ValueError("no starting centre")
+    fit = new_fit(seeds, max_rounds, threshold, cols)
     valid = valid_points(points, cols).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if require_points and not valid.take(1):
             raise NoValidPointError("no point has finite coordinates")
-        fit = KMeansFit(cols=cols, max_rounds=max_rounds, threshold=threshold, history=[list(seeds)])
         return kmeans_continue(fit, valid, on_round=on_round, stop_after=stop_after)
     finally:
         valid.unpersist()

@@ -144,7 +144,7 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
     points = km.valid_points(tables.points(spark, data_dir)).persist()
 
     def fitted(k: int) -> tuple:
-        fit = km.kmeans_fit(points, seeds[:k], MAX_ROUNDS, THRESHOLD)
+        fit = km.kmeans_continue(km.new_fit(seeds[:k], MAX_ROUNDS, THRESHOLD), points)
         return k, len(fit.final), fit.rounds_run, fit.converged, km.cost(points, fit).first()["cost"]
 
     with ThreadPoolExecutor(FITS_AT_ONCE) as pool:  # the rounds of a fit are short jobs

@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 
 from murmuration.operators import kmeans as km
+from murmuration.operators import kmeans_init
 from murmuration.plans import clustering
 from murmuration.schemas import CENTERS, POINTS
 from murmuration.session import scratch_path
@@ -175,3 +176,40 @@ def test_kmeans_from_text_and_plus_plus(spark):
     assert len(pp) == 4
     again = clustering.kmeans_plus_plus_fit(spark, data, k=4).collect()
     assert sorted(pp) == sorted(again)
+
+
+def test_many_centres_with_ties_match_brute_force(spark):
+    draw = np.random.default_rng(4)
+    rows = draw.integers(0, 6, (500, 4)).astype(float)
+    centres = [km.Center(f"c{i}", tuple(map(float, c))) for i, c in enumerate(draw.integers(0, 6, (150, 4)))]
+    got = km.label_points(_points(spark, [tuple(map(float, r)) for r in rows]), centres, with_distance=True).collect()
+    d2 = ((rows[:, None, :] - np.array([c.coords for c in centres])[None]) ** 2).sum(axis=2)
+    want = {i + 1: (f"c{d.argmin()}", d.min()) for i, d in enumerate(d2)}
+    assert {r["point_id"]: (r["cluster_id"], r["d2"]) for r in got} == want
+
+
+def test_cost_by_k_matches_brute_force(spark):
+    data = sf_dir("sf0.001")
+    points = pd.read_parquet(os.path.join(data, "points.parquet"))
+    centres = pd.read_parquet(os.path.join(data, "centers.parquet")).sort_values("seed_order")
+    seeds = [(r.cluster_id, (r.w, r.x, r.y, r.z)) for r in centres.itertuples()]
+    valid = points[list(COLS)].to_numpy(dtype=float)
+    valid = valid[np.isfinite(valid).all(axis=1)]
+    got = {r["k"]: r for r in clustering.kmeans_cost_by_k(spark, data).collect()}
+    assert set(got) == set(range(1, len(seeds) + 1))
+    for k in (1, 5, len(seeds)):
+        history = brute_force_fit(points, seeds[:k])[0]
+        final = np.array([c for _, c in history[-1]])
+        cost = ((valid[:, None, :] - final[None]) ** 2).sum(axis=2).min(axis=1).sum()
+        assert (got[k]["clusters"], got[k]["rounds_run"]) == (len(final), len(history) - 1)
+        assert got[k]["cost"] == pytest.approx(cost)
+
+
+def test_engagement_clusters_group_alike_members(spark):
+    counts = [(i, *(c * 10 ** (3 * (i % 2)) for c in (3 + i % 5, 2, 5, 1))) for i in range(60)]
+    summary = spark.createDataFrame(counts, "id bigint, followers bigint, following bigint, actions bigint, "
+                                            "distinct_pages bigint")
+    got = kmeans_init.engagement_clusters(summary, k=2).collect()
+    assert sorted(tuple(r)[:1] + tuple(r)[2:] for r in got) == counts
+    groups = {i % 2: {r["cluster_id"] for r in got if r["id"] % 2 == i} for i in (0, 1)}
+    assert len(groups[0]) == len(groups[1]) == 1 and groups[0] != groups[1]
