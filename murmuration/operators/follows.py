@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmuration.functions.text import tidy_text
-from murmuration.operators.skew import expand_counts, salted_join
+from murmuration.operators.skew import expand_counts, salt_plan, salted_join
+from murmuration.session import ensure_checkpoint_dir
 
 NOT_AVAILABLE = "N/A"
 
@@ -104,18 +105,26 @@ def directed_pairs(follows: DataFrame) -> DataFrame:
             .select("_d.a", "_d.b", "_d.n", "reciprocated").filter(F.col("n") > 0))
 
 
-def same_region_pairs(pairs: DataFrame, profiles: DataFrame, **skew) -> DataFrame:
+def heavy_members(follows: DataFrame, share: float = 0.001) -> DataFrame:
+    """Members with more than about ``share`` of the follow rows on either side, as a
+    salt plan that any join on a member id can use. Reads two columns, once."""
+    ensure_checkpoint_dir(follows.sparkSession)
+    ends = follows.select(F.explode(F.array("follower_id", "followee_id")).alias("id"))
+    return salt_plan(ends, ["id"], share=share / 2).checkpoint()
+
+
+def same_region_pairs(pairs: DataFrame, profiles: DataFrame, heavy: DataFrame) -> DataFrame:
     """Pairs ``a -> b`` (any further columns kept) whose two members share a
     non-null region, with ``region_code``, ``a_nickname`` and ``b_nickname``.
-    Both lookups split heavy members over salted tasks."""
+    Both lookups split the ``heavy`` members over salted tasks."""
     members = profiles.filter(F.col("region_code").isNotNull()).select(
         "id", "region_code", "nickname")
     side_a = members.select(F.col("id").alias("a"), F.col("region_code").alias("ra"),
                             F.col("nickname").alias("a_nickname"))
     side_b = members.select(F.col("id").alias("b"), F.col("region_code").alias("rb"),
                             F.col("nickname").alias("b_nickname"))
-    tagged = salted_join(pairs, side_a, ["a"], "inner", **skew)
-    tagged = salted_join(tagged, side_b, ["b"], "inner", **skew)
+    tagged = salted_join(pairs, side_a, ["a"], "inner", hot=heavy)
+    tagged = salted_join(tagged, side_b, ["b"], "inner", hot=heavy)
     return (tagged.filter(F.col("ra") == F.col("rb"))
             .withColumnRenamed("ra", "region_code").drop("rb"))
 
@@ -129,7 +138,7 @@ def one_way_follows_same_region(follows: DataFrame, profiles: DataFrame, **skew)
     qualifies.
     """
     one_way = directed_pairs(follows).filter(~F.col("reciprocated")).drop("reciprocated")
-    named = same_region_pairs(one_way, profiles, **skew).select(
+    named = same_region_pairs(one_way, profiles, heavy_members(follows, **skew)).select(
         F.col("a").alias("follower_id"), F.col("a_nickname").alias("follower_nickname"),
         F.col("b").alias("followee_id"), F.col("b_nickname").alias("followee_nickname"), "n")
     return expand_counts(named, "n")
@@ -138,7 +147,7 @@ def one_way_follows_same_region(follows: DataFrame, profiles: DataFrame, **skew)
 def region_follow_reciprocity(follows: DataFrame, profiles: DataFrame, **skew) -> DataFrame:
     """Per region: follow rows inside it, how many are one-way and how many are
     followed back (repeated rows each count)."""
-    pairs = same_region_pairs(directed_pairs(follows), profiles, **skew)
+    pairs = same_region_pairs(directed_pairs(follows), profiles, heavy_members(follows, **skew))
     return (pairs.groupBy("region_code")
             .agg(F.sum("n").alias("same_region_edges"),
                  F.sum(F.when(~F.col("reciprocated"), F.col("n")).otherwise(0)).alias("one_way_edges"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from murmuration.operators.ranking import top_k_per_group
 from murmuration.operators.skew import (SALT, join_by_unique_key, salt_large_side, salt_plan,
                                         salt_small_side, salted_join)
-from murmuration.session import ensure_checkpoint_dir
+from murmuration.session import ensure_checkpoint_dir, scratch_path
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -122,14 +122,14 @@ def pagerank(follows: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
     the ranks back.
     """
     ensure_checkpoint_dir(follows.sparkSession)
-    edges = distinct_edges(follows)
-    out_deg = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
-    nodes = (graph_nodes(follows).join(out_deg, "id", "left")
-             .select("id", F.col("out").isNull().alias("dangling")).checkpoint())
+    edges = cut_lineage(distinct_edges(follows))
+    out_deg = cut_lineage(edges.groupBy("src").agg(F.count(F.lit(1)).alias("out")))
+    nodes = cut_lineage(graph_nodes(follows).join(out_deg.withColumnRenamed("src", "id"), "id", "left")
+                        .select("id", F.col("out").isNull().alias("dangling")))
     n = nodes.count()
-    weighted = (edges.join(out_deg.select(F.col("id").alias("src"), "out"), "src")
+    weighted = (join_by_unique_key(edges, out_deg, "src", "out")
                 .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")))
-    plan = salt_plan(weighted, ["src"], **skew).checkpoint()
+    plan = salt_plan(edges, ["src"], **skew).checkpoint()
     weighted = _partitioned_edges(weighted, plan)
     ranks = nodes.select("id", F.lit(1.0 / n).alias("rank"), "dangling")
     dangling_mass = ranks.filter("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
@@ -233,37 +233,59 @@ def component_sizes(follows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("members")))
 
 
-def hops_from(follows: DataFrame, source: int, max_hops: int | None = None,
-              checkpoint_interval: int = 1, **skew) -> DataFrame:
+def hops_from(follows: DataFrame, source: int, max_hops: int | None = None, **skew) -> DataFrame:
     """Fewest follow steps from ``source`` to every id it reaches (0 for the
-    source itself), by breadth-first expansion of a frontier."""
+    source itself), by breadth-first expansion of a frontier. Each round writes
+    the ids that it is the first to reach, in a folder of its own."""
     spark = follows.sparkSession
     ensure_checkpoint_dir(spark)
     edges = distinct_edges(follows)
     plan = salt_plan(edges, ["src"], **skew).checkpoint()
     edges = _partitioned_edges(edges, plan)
-    visited = spark.createDataFrame([(int(source), 0)], "id bigint, hops int").checkpoint()
-    frontier = visited.select(F.col("id").alias("src"))
+    folder = scratch_path(spark, "hops")
+
+    def written(reached: DataFrame, hops: int) -> DataFrame:
+        reached.write.parquet(f"{folder}/hops={hops}")
+        return spark.read.schema("id bigint").parquet(f"{folder}/hops={hops}")
+
+    def visited() -> DataFrame:
+        return spark.read.schema("id bigint, hops int").parquet(folder)
+
+    frontier = written(spark.createDataFrame([(int(source),)], "id bigint"), 0)
     hops = 0
-    rounds = RoundState(checkpoint_interval)
     try:
-        while max_hops is None or hops < max_hops:
+        while (max_hops is None or hops < max_hops) and not frontier.isEmpty():
             hops += 1
-            reached = (_join_on_src(edges, frontier, plan, "left_semi")
-                       .select(F.col("dst").alias("id")).distinct()
-                       .join(visited, "id", "left_anti"))
-            new = rounds.cache(reached.select("id", F.lit(hops).alias("hops")))
-            if new.limit(1).count() == 0:
-                rounds.release()
-                break
-            visited = rounds.keep(visited.union(new))
-            # From the written table, so that a round's plan does not hold the earlier ones.
-            frontier = visited.filter(F.col("hops") == hops).select(F.col("id").alias("src"))
-        visited = rounds.finish(visited)
+            reached = (_join_on_src(edges, frontier.withColumnRenamed("id", "src"), plan, "left_semi")
+                       .select(F.col("dst").alias("id")).distinct())
+            frontier = written(reached.join(visited(), "id", "left_anti"), hops)
     finally:
-        rounds.release()
         edges.unpersist()
-    return visited
+    return visited()
+
+
+def distinct_links(follows: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of ids that at least one row joins, in either direction."""
+    return (follows.filter("follower_id <> followee_id")
+            .select(F.least("follower_id", "followee_id").alias("a"),
+                    F.greatest("follower_id", "followee_id").alias("b")).distinct())
+
+
+def ranked_links(follows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each link from its end with fewer links (``low``, an id) to the other
+    (``high``, a struct of its number of links and id), and the number of ``links`` by
+    ``id``. Both are written once, and a member with many links is looked up
+    without sending them to one task."""
+    ensure_checkpoint_dir(follows.sparkSession)
+    links = cut_lineage(distinct_links(follows))
+    degree = cut_lineage(links.select(F.explode(F.array("a", "b")).alias("id"))
+                         .groupBy("id").agg(F.count(F.lit(1)).alias("links")))
+    ranked = links
+    for end in "ab":
+        rank = degree.select(F.col("id").alias(end), "links", F.struct("links", "id").alias(f"{end}_rank"))
+        ranked = join_by_unique_key(ranked, rank, end, "links").drop("links")
+    return cut_lineage(ranked.select(F.least("a_rank", "b_rank")["id"].alias("low"),
+                                     F.greatest("a_rank", "b_rank").alias("high"))), degree
 
 
 def follow_triangles(follows: DataFrame) -> DataFrame:
@@ -274,15 +296,8 @@ def follow_triangles(follows: DataFrame) -> DataFrame:
     most followed member starts few of them: at most the square root of twice
     the number of links. Triangles are found from their lowest end.
     """
-    ids = follows.select(F.explode(F.array("follower_id", "followee_id")).alias("id")).distinct()
-    links = (follows.filter("follower_id <> followee_id")
-             .select(F.least("follower_id", "followee_id").alias("a"),
-                     F.greatest("follower_id", "followee_id").alias("b")).distinct())
-    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
-    rank = lambda end: degree.select(F.col("id").alias(end), F.struct("links", "id").alias(f"{end}_rank"))
-    ends = links.join(rank("a"), "a").join(rank("b"), "b")
-    arcs = ends.select(F.least("a_rank", "b_rank")["id"].alias("low"),
-                       F.greatest("a_rank", "b_rank").alias("high")).checkpoint()
+    ids = graph_nodes(follows)
+    arcs, degree = ranked_links(follows)
     wedges = (arcs.join(arcs.select("low", F.col("high").alias("other")), "low").filter("high < other")
               .select("low", F.col("high.id").alias("mid"), F.col("other.id").alias("top")))
     closed = wedges.join(arcs.select(F.col("low").alias("mid"), F.col("high.id").alias("top")), ["mid", "top"])
