@@ -310,6 +310,44 @@ def follow_triangles(follows: DataFrame) -> DataFrame:
             .withColumn("clustering", F.when(F.col("links") < 2, 0.0).otherwise(F.col("triangles") / pairs)))
 
 
+def core_numbers(follows: DataFrame, max_rounds: int = 1000, **skew) -> DataFrame:
+    """The greatest k for which each id belongs to a group whose members are all
+    linked to k others in it: ``id`` and ``core``, 0 for an id without links.
+
+    Every id starts with its number of links. In each round it takes the
+    greatest h for which h of its neighbours have at least h, until nothing changes
+    (Lü et al., "The H-index of a network node and its relation to degree and
+    coreness", 2016). Neighbours enter as counts by value, and no id has more
+    different values around it than the square root of all link ends allows.
+    """
+    ensure_checkpoint_dir(follows.sparkSession)
+    links = cut_lineage(distinct_links(follows))
+    arcs = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(links.select("b", "a"))
+    cores = cut_lineage(arcs.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).cast("int").alias("core")))
+    plan = salt_plan(arcs, ["src"], **skew).checkpoint()
+    arcs = _partitioned_edges(arcs, plan)
+    start = F.struct(F.lit(0).cast("bigint").alias("seen"), F.lit(0).cast("bigint").alias("h"))
+    h_index = F.reduce(F.sort_array(F.collect_list(F.struct("core", "n")), asc=False), start, lambda acc, x: F.struct(
+        (acc["seen"] + x["n"]).alias("seen"),
+        F.greatest(acc["h"], F.least(x["core"].cast("bigint"), acc["seen"] + x["n"])).alias("h")))["h"]
+    try:
+        for _ in range(max_rounds):
+            around = (_join_on_src(arcs, cores.withColumnRenamed("id", "src"), plan)
+                      .groupBy("dst", "core").agg(F.count(F.lit(1)).alias("n"))
+                      .groupBy(F.col("dst").alias("id")).agg(h_index.cast("int").alias("h")))
+            stats = Observation("core_round")
+            new = cut_lineage(cores.join(around, "id").observe(stats, F.count_if(F.col("h") < F.col("core")).alias("changed"))
+                              .select("id", F.least("core", "h").alias("core")))
+            cores = new
+            if not stats.get["changed"]:
+                break
+        else:
+            raise RuntimeError(f"core numbers did not settle within {max_rounds} rounds")
+    finally:
+        arcs.unpersist()
+    return graph_nodes(follows).join(cores, "id", "left").select("id", F.coalesce("core", F.lit(0)).alias("core"))
+
+
 def follow_suggestions(follows: DataFrame, k: int = 5, **skew) -> DataFrame:
     """Up to k ids per member to suggest following: ids followed by the
     members it follows, ranked by the number of such intermediates (ties by

@@ -32,11 +32,16 @@ def sorted_rows(df: DataFrame, order: Sequence[str]) -> DataFrame:
     return df.sparkSession.read.schema(placed.schema).parquet(path)
 
 
-def dense_index(df: DataFrame, key: str, index_col: str = "idx") -> DataFrame:
-    """``key, idx`` with idx = rank of the key among its distinct values - 1."""
-    located = sorted_rows(df.select(key).distinct(), [key])
+def numbered(df: DataFrame, order: Sequence[str], index_col: str = "idx") -> DataFrame:
+    """``df`` with each row's position, from 0, when sorted by ``order``."""
+    located = sorted_rows(df, order)
     sizes = located.groupBy(PART).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(PART, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     return (located.join(F.broadcast(offsets), PART)
-            .select(key, (F.col("_offset") + F.col(PLACE)).alias(index_col)))
+            .select(*df.columns, (F.col("_offset") + F.col(PLACE)).alias(index_col)))
+
+
+def dense_index(df: DataFrame, key: str, index_col: str = "idx") -> DataFrame:
+    """``key, idx`` with idx = rank of the key among its distinct values - 1."""
+    return numbered(df.select(key).distinct(), [key], index_col)

@@ -8,7 +8,7 @@ from collections import deque
 import numpy as np
 import pandas as pd
 
-from murmuration.operators import graph
+from murmuration.operators import graph, similar
 from murmuration.schemas import FOLLOWS
 from murmuration.sources import tables
 from tests.conftest import sf_dir
@@ -154,3 +154,49 @@ def test_salted_graph_jobs_agree_with_plain(spark):
     assert plain == salted
     hops = sorted(graph.hops_from(f, 7).collect())
     assert hops == sorted(graph.hops_from(f, 7).collect())
+
+
+def _core_numbers_by_peeling(pairs):
+    near = {v: set() for pair in pairs for v in pair}
+    for a, b in pairs:
+        if a != b:
+            near[a].add(b)
+            near[b].add(a)
+    core, k = {}, 0
+    while near:
+        v = min(near, key=lambda u: len(near[u]))
+        k = max(k, len(near[v]))
+        core[v] = k
+        for u in near.pop(v):
+            near[u].discard(v)
+    return core
+
+
+def test_core_numbers_match_peeling(spark):
+    draw = np.random.default_rng(8)
+    dense = [(int(a), int(b)) for a, b in draw.integers(0, 40, (300, 2))]
+    loose = [(int(a), int(b)) for a, b in draw.integers(30, 200, (200, 2))]
+    for pairs in (dense + loose + [(500, 500)] + [(7, i) for i in range(300, 400)], [(1, 1)], [(i, i + 1) for i in range(30)]):
+        got = {r["id"]: r["core"] for r in graph.core_numbers(_follows(spark, pairs)).collect()}
+        assert got == _core_numbers_by_peeling(pairs)
+
+
+def test_similar_members_match_all_pairs(spark):
+    draw = np.random.default_rng(9)
+    sets = {}
+    for member in range(1000, 1120):
+        base = sets[int(draw.choice(list(sets)))] if sets and draw.random() < 0.6 else set()
+        fresh = {int(i) for i in draw.integers(0, 300, draw.integers(0, 25))}
+        sets[member] = {i for i in base if draw.random() < 0.85} | (fresh if not base else set(list(fresh)[:3])) | {7}
+    sets |= {member: set(range(10)) | {member} for member in range(2000, 2020)}  # equal but for self-follows
+    sets |= {3000: set(range(20)), 3001: set(range(10))}                          # exactly half in common
+    pairs = [(m, i) for m, ids in sets.items() for i in ids] * 2
+    want = []
+    for a in sets:
+        for b in sets:
+            x, y = sets[a] - {a}, sets[b] - {b}
+            if a < b and min(len(x), len(y)) >= 10 and len(x & y) / len(x | y) >= 0.5:
+                want.append((a, b, len(x & y), round(len(x & y) / len(x | y), 9)))
+    got = similar.similar_members(_follows(spark, pairs)).collect()
+    assert sorted((*r[:3], round(r[3], 9)) for r in got) == sorted(want) and len(want) > 190
+    assert similar.similar_members(_follows(spark, [(1, 2)])).collect() == []
