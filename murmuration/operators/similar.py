@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from murmuration.operators.graph import cut_lineage
 from murmuration.operators.indexing import numbered
-from murmuration.operators.skew import join_by_unique_key, salted_join
+from murmuration.operators.skew import (SALT, join_by_unique_key, salt_large_side, salt_plan, salt_small_side,
+                                        salted_join)
 from murmuration.session import ensure_checkpoint_dir
 
 
@@ -27,6 +28,15 @@ def _asked(size: Column, threshold: float) -> Column:
     return F.greatest(F.lit(1), F.floor(F.ceil(size * threshold) / 4))
 
 
+def _join_evenly(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
+    """A join whose result is much larger than its inputs: these keep the session's
+    number of partitions, however small they are, and heavy keys are split."""
+    heavy = salt_plan(a, [key]).checkpoint()
+    parts = int(a.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (salt_large_side(a, [key], heavy).repartition(parts, key, SALT)
+            .join(salt_small_side(b, [key], heavy).repartition(parts, key, SALT), [key, SALT]))
+
+
 def similar_members(follows: DataFrame, least: int = 10, threshold: float = 0.5) -> DataFrame:
     """Pairs of members who each follow at least ``least`` others, and whose followed
     ids have at least ``threshold`` in common: ``member_a`` < ``member_b``, ``shared`` (ids in
@@ -46,11 +56,12 @@ def similar_members(follows: DataFrame, least: int = 10, threshold: float = 0.5)
     followers = held.groupBy("id").agg(F.count(F.lit(1)).alias("followers"))
     ordered = numbered(join_by_unique_key(held, followers, "id", "followers"), ["member", "followers", "id"], "at")
     begin = ordered.groupBy("member").agg(F.min("at").alias("begin"), F.first("size").alias("rows"))
-    first = (join_by_unique_key(ordered, begin, "member", "rows")
-             .filter(F.col("at") - F.col("begin") < F.col("size") - F.ceil(F.col("size") * threshold)
-                     + _asked(F.col("size"), threshold)).select("id", "member", "size"))
+    first = cut_lineage(
+        join_by_unique_key(ordered, begin, "member", "rows")
+        .filter(F.col("at") - F.col("begin") < F.col("size") - F.ceil(F.col("size") * threshold)
+                + _asked(F.col("size"), threshold)).select("id", "member", "size"))
     a, b = (first.select("id", F.col("member").alias(f"set_{s}"), F.col("size").alias(f"size_{s}")) for s in "ab")
-    candidates = (salted_join(a, b, ["id"])
+    candidates = (_join_evenly(a, b, "id")
                   .filter((F.col("set_a") < F.col("set_b")) & (F.least("size_a", "size_b")
                                                                >= threshold * F.greatest("size_a", "size_b")))
                   .groupBy("set_a", "set_b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("n"))
@@ -59,7 +70,7 @@ def similar_members(follows: DataFrame, least: int = 10, threshold: float = 0.5)
     shared = (candidates.join(ids.withColumnRenamed("member", "set_a"), "set_a")
               .join(ids.withColumnRenamed("member", "set_b"), ["set_b", "id"])
               .groupBy("set_a", "set_b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared")))
-    alike = (shared.withColumn("similarity", F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared")))
+    alike = cut_lineage(shared.withColumn("similarity", F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared")))
              .filter(F.col("similarity") >= threshold).select("set_a", "set_b", "shared", "similarity"))
     equal = sets.filter("members > 1").select(F.col("set").alias("set_a"), F.col("set").alias("set_b"),
                                               F.col("whole.size").alias("shared"), F.lit(1.0).alias("similarity"))
