@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from murmuration.operators import activity, dedup, engagement, quality, sampling, sessions, sketches
+from murmuration.operators import (activity, dedup, engagement, followers_over_time, purge, quality, recommend,
+                                   sampling, sessions, sketches)
+from murmuration.session import scratch_path
 from murmuration.sources import tables
 
 
@@ -121,3 +123,19 @@ def approx_follower_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate follower-count quantiles over all profiles."""
     return sketches.approx_follower_quantiles(tables.profiles(spark, data_dir),
                                               tables.follows(spark, data_dir))
+
+
+def followers_at_action(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every action with the followers that the page's owner had at that time."""
+    return followers_over_time.followers_at_action(tables.activity(spark, data_dir), tables.follows(spark, data_dir))
+
+
+def page_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five pages for each acting member that it has not visited yet."""
+    return recommend.page_recommendations(tables.activity(spark, data_dir))
+
+
+def deleted_accounts_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge deleted accounts into fresh copies of both tables; returns the accounts."""
+    profiles, follows, activity = _pfa(spark, data_dir)
+    return purge.purge(follows, activity, profiles, scratch_path(spark, "purged"))

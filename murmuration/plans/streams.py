@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from murmuration.session import scratch_path
-from murmuration.sources.tables import table_path
+from murmuration.sources.tables import profiles, table_path
 from murmuration.streaming import jobs, upsert_log
 
 
@@ -73,3 +73,12 @@ def streaming_session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = jobs.activity_stream(spark, table_path(data_dir, "activity"))
     jobs.start_session_counts(stream, out, ckpt).awaitTermination()
     return upsert_log.read_current(spark, f"{out}/members", ["user_id"], schema="user_id bigint, sessions bigint")
+
+
+def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actions and members by region, hobby and day and at every level above, from
+    groups that the activity stream keeps up to date."""
+    out, ckpt = _folders(spark, "stream-rollup")
+    stream = jobs.activity_stream(spark, table_path(data_dir, "activity"))
+    groups = jobs.activity_by_group(stream, profiles(spark, data_dir))
+    return jobs.rolled_up(jobs.run_keyed(groups, jobs.ROLLUP_LEVELS, out, ckpt))

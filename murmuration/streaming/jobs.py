@@ -7,13 +7,17 @@ and returns the published result as a batch DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from murmuration.functions.text import tidy_text
 from murmuration.operators.ranking import top_k
 from murmuration.operators.sessions import USER_SESSIONS_SQL
 from murmuration.schemas import ACTIVITY, FOLLOWS
+from murmuration.session import rocksdb_state
 from murmuration.sources.fs import stream_source_path
 from murmuration.streaming import upsert_log
 
@@ -40,8 +44,11 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str,
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     if foreach_batch is not None:
-        return writer.foreachBatch(foreach_batch).start()
-    return writer.format("parquet").option("path", parquet_path).start()
+        writer = writer.foreachBatch(foreach_batch)
+    else:
+        writer = writer.format("parquet").option("path", parquet_path)
+    with rocksdb_state(df.sparkSession):  # state outgrows the executors' memory
+        return writer.start()
 
 
 # --- keyed running aggregates ------------------------------------------------------
@@ -75,18 +82,45 @@ def page_windows(stream: DataFrame, window: int = WINDOW) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("actions")))
 
 
-def start_keyed(aggregate: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Publish an update-mode aggregation into an upsert log at ``out``."""
-    return _start(aggregate, checkpoint, trigger, "update", foreach_batch=upsert_log.batch_writer(out))
+def start_keyed(aggregate: DataFrame, keys: Sequence[str], out: str, checkpoint: str,
+                trigger: dict | None = None) -> StreamingQuery:
+    """Publish an update-mode aggregation by ``keys`` into an upsert log at ``out``."""
+    return _start(aggregate, checkpoint, trigger, "update", foreach_batch=upsert_log.batch_writer(out, keys))
 
 
-def run_keyed(aggregate: DataFrame, keys, out: str, checkpoint: str) -> DataFrame:
-    query = start_keyed(aggregate, out, checkpoint)
+def run_keyed(aggregate: DataFrame, keys: Sequence[str], out: str, checkpoint: str) -> DataFrame:
+    query = start_keyed(aggregate, keys, out, checkpoint)
     query.awaitTermination()
     return upsert_log.read_current(aggregate.sparkSession, out, keys,
                                    schema=aggregate.schema.simpleString()[7:-1])
 
 
+# --- members and actions by region, hobby and day ------------------------------------
+
+ROLLUP_LEVELS = ("region_code", "hobby", "day")
+#: Registers of a distinct-count sketch, as a power of two: errors of about 1.6%.
+LG_REGISTERS = 12
+
+
+def activity_by_group(stream: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Running actions, and a mergeable sketch of the acting members, by the member's
+    region and tidied hobby and by day. What is missing is null and a group of its own."""
+    member = profiles.select(F.col("id").alias("by_who"), "region_code", tidy_text(F.col("hobby")).alias("hobby"))
+    return (stream.select("by_who", F.floor(F.col("action_time") / 86400).alias("day"))
+            .join(member, "by_who", "left").groupBy(*ROLLUP_LEVELS)
+            .agg(F.count(F.lit(1)).alias("actions"), F.hll_sketch_agg("by_who", LG_REGISTERS).alias("sketch")))
+
+
+def rolled_up(groups: DataFrame) -> DataFrame:
+    """Actions and estimated members for every subset of ``ROLLUP_LEVELS``, from the
+    stored groups. ``by_region``, ``by_hobby`` and ``by_day`` tell which belong to it."""
+    return (groups.cube(*ROLLUP_LEVELS)
+            .agg(*[(F.grouping(level) == 0).alias(by)
+                   for level, by in zip(ROLLUP_LEVELS, ("by_region", "by_hobby", "by_day"))],
+                 F.sum("actions").alias("actions"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("members"))
+            .select("by_region", "by_hobby", "by_day", *ROLLUP_LEVELS, "actions", "members"))
+
+
 # --- de-duplicated append ---------------------------------------------------------
 
 def start_activity_dedup(stream: DataFrame, out: str, checkpoint: str,
@@ -142,6 +176,7 @@ def session_counts_writer(out: str, gap: int = SESSION_GAP):
     def write(changed: DataFrame, batch_id: int) -> None:
         spark, stretches = changed.sparkSession, f"{out}/stretches"
         upsert_log.write_batch(changed, batch_id, stretches)
+        upsert_log.compact_now_and_then(spark, batch_id, stretches, ["user_id", "stretch"])
         members = upsert_log.read_newest_batch(spark, stretches).select("user_id").distinct()
         current = (upsert_log.read_current(spark, stretches, ["user_id", "stretch"])
                    .join(members, "user_id", "left_semi"))
@@ -150,6 +185,7 @@ def session_counts_writer(out: str, gap: int = SESSION_GAP):
         counts = (current.select("user_id", begins.alias("begins"))
                   .groupBy("user_id").agg(F.sum("begins").alias("sessions")))
         upsert_log.write_batch(counts, batch_id, f"{out}/members")
+        upsert_log.compact_now_and_then(spark, batch_id, f"{out}/members", ["user_id"])
     return write
 
 

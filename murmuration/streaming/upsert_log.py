@@ -5,7 +5,8 @@ every key it touched. ``write_batch`` stores those rows under
 ``<path>/batch=<id>``, replacing the folder if the batch is replayed after a
 restart, so a batch is applied exactly once. ``read_current`` returns, per
 key, the row of the newest batch: a plain aggregation, distributed like any
-other. ``compact`` folds all batches into a snapshot.
+other. Every ``BATCHES_A_SNAPSHOT`` batches all of them are folded into a snapshot,
+so a read takes in a bounded number of folders however long a stream runs.
 """
 
 from __future__ import annotations
@@ -20,23 +21,25 @@ from murmuration.sources import fs
 
 BATCH = "batch"
 SNAPSHOT = "snapshot"
+BATCHES_A_SNAPSHOT = 20
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={int(batch_id)}")
 
 
-def batch_writer(path: str):
+def batch_writer(path: str, keys: Sequence[str]):
     """A ``foreachBatch`` function writing each batch under its id."""
     def write(df: DataFrame, batch_id: int) -> None:
         write_batch(df, batch_id, path)
+        compact_now_and_then(df.sparkSession, batch_id, path, keys)
     return write
 
 
-def _committed(spark: SparkSession, path: str, kind: str) -> list[int]:
-    """Ids of completely written folders of one kind, in ascending order."""
-    return sorted(int(name.split("=", 1)[1]) for name in fs.child_names(spark, path)
-                  if name.startswith(f"{kind}=") and fs.exists(spark, f"{path.rstrip('/')}/{name}/_SUCCESS"))
+def _committed(spark: SparkSession, path: str, kind: str, after: int = -1) -> list[int]:
+    """Ids above ``after`` of completely written folders of one kind, in ascending order."""
+    ids = [int(name.split("=", 1)[1]) for name in fs.child_names(spark, path) if name.startswith(f"{kind}=")]
+    return sorted(i for i in ids if i > after and fs.exists(spark, f"{path.rstrip('/')}/{kind}={i}/_SUCCESS"))
 
 
 def read_current(spark: SparkSession, path: str, keys: Sequence[str],
@@ -45,7 +48,7 @@ def read_current(spark: SparkSession, path: str, keys: Sequence[str],
     path = path.rstrip("/")
     snapshots = _committed(spark, path, SNAPSHOT)
     since = snapshots[-1] if snapshots else -1
-    batches = [i for i in _committed(spark, path, BATCH) if i > since]
+    batches = _committed(spark, path, BATCH, after=since)
     tables = [spark.read.parquet(f"{path}/{SNAPSHOT}={since}").withColumn(BATCH, F.lit(since))] if snapshots else []
     if batches:
         tables.append(spark.read.option("basePath", path).parquet(*[f"{path}/{BATCH}={i}" for i in batches]))
@@ -67,12 +70,19 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> None:
     after a restart writes the same rows again, which the snapshot already
     holds. Folded batches are left in place for a clean-up job.
     """
-    batches, snapshots = _committed(spark, path, BATCH), _committed(spark, path, SNAPSHOT)
-    if batches and (not snapshots or batches[-1] > snapshots[-1]):
+    snapshots = _committed(spark, path, SNAPSHOT)
+    batches = _committed(spark, path, BATCH, after=snapshots[-1] if snapshots else -1)
+    if batches:
         read_current(spark, path, keys).write.mode("overwrite").parquet(
             f"{path.rstrip('/')}/{SNAPSHOT}={batches[-1]}")
 
 
+def compact_now_and_then(spark: SparkSession, batch_id: int, path: str, keys: Sequence[str]) -> None:
+    """``compact`` after every ``BATCHES_A_SNAPSHOT``-th batch."""
+    if (batch_id + 1) % BATCHES_A_SNAPSHOT == 0:
+        compact(spark, path, keys)
+
+
 def read_newest_batch(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """Rows of the newest written batch (optionally older than ``before``)."""
     ids = [i for i in _committed(spark, path, BATCH) if before is None or i < before]

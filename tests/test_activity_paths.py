@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from murmuration.operators import followers_over_time, recommend
+from murmuration.operators import followers_over_time, purge, recommend
 from murmuration.schemas import ACTIVITY, FOLLOWS
+from murmuration.session import scratch_path
+from murmuration.sources import tables
+from tests.conftest import sf_dir
 
 
 def _activity(spark, rows):
@@ -42,3 +45,16 @@ def test_followers_of_a_page_that_fills_several_partitions(spark):
         page, time = times[r["action_id"]][1:]
         assert (r["page_id"], r["action_time"]) == (page, time)
         assert r["followers"] == (None if time is None else count(page, time))
+
+
+def test_second_purge_removes_nothing(spark):
+    data, out = sf_dir("odd"), scratch_path(spark, "purge-test")
+    profiles = tables.profiles(spark, data)
+    follows, activity = tables.follows(spark, data), tables.activity(spark, data)
+    removed = purge.purge(follows, activity, profiles, out).collect()
+    purged = [spark.read.parquet(f"{out}/{name}.parquet") for name in ("follows", "activity")]
+    known = {r["id"] for r in profiles.select("id").collect()}
+    stays = lambda df, a, b: sorted(tuple(map(str, r)) for r in df.collect() if r[a] in known and r[b] in known)
+    assert stays(follows, "follower_id", "followee_id") == sorted(tuple(map(str, r)) for r in purged[0].collect())
+    assert stays(activity, "by_who", "what_page") == sorted(tuple(map(str, r)) for r in purged[1].collect())
+    assert removed and purge.purge(*purged, profiles, scratch_path(spark, "purge-test")).collect() == []

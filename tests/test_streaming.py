@@ -31,7 +31,7 @@ def test_keyed_counts_survive_restart(spark):
     out, ckpt = scratch_path(spark, "pc-out"), scratch_path(spark, "pc-ckpt")
     for _ in range(2):
         stream = jobs.activity_stream(spark, source, max_files_per_trigger=2)
-        q = jobs.start_keyed(jobs.page_counts(stream), out, ckpt, trigger={"availableNow": True})
+        q = jobs.start_keyed(jobs.page_counts(stream), ["page_id"], out, ckpt, trigger={"availableNow": True})
         q.awaitTermination()
     got = upsert_log.read_current(spark, out, ["page_id"])
     want = act.page_accesses(df).withColumnRenamed("accesses", "actions")
@@ -90,3 +90,50 @@ def test_session_counts_take_late_rows_over_a_restart(spark):
         jobs.start_session_counts(jobs.activity_stream(spark, source, 2), out, ckpt).awaitTermination()
     want = user_sessions(df).groupBy("user_id").agg(F.count(F.lit(1)).alias("sessions"))
     assert rows_of(upsert_log.read_current(spark, f"{out}/members", ["user_id"])) == rows_of(want)
+
+
+def test_late_batches_read_few_folders(spark, monkeypatch):
+    monkeypatch.setattr(upsert_log, "BATCHES_A_SNAPSHOT", 3)
+    df, source = _split_table(spark, "activity", 20)  # the hash leaves some parts empty
+    out, ckpt = scratch_path(spark, "log-out"), scratch_path(spark, "log-ckpt")
+    stream = jobs.activity_stream(spark, source, max_files_per_trigger=1)
+    got = jobs.run_keyed(jobs.page_counts(stream), ["page_id"], out, ckpt)
+    assert rows_of(got) == rows_of(df.groupBy(F.col("what_page").alias("page_id")).agg(F.count(F.lit(1)).alias("actions")))
+    folders = {file.rsplit("/", 2)[1] for file in got.inputFiles()}
+    newest = max(upsert_log._committed(spark, out, "batch"))
+    assert newest >= 6
+    snapshot = newest - (newest + 1) % 3
+    assert folders == {f"snapshot={snapshot}", *(f"batch={i}" for i in range(snapshot + 1, newest + 1))}
+
+
+def test_state_is_kept_on_disk_in_any_session(spark):
+    _, source = _split_table(spark, "activity", 1)
+    query = jobs.start_keyed(jobs.page_counts(jobs.activity_stream(spark, source)), ["page_id"],
+                             scratch_path(spark, "disk-out"), scratch_path(spark, "disk-ckpt"))
+    query.awaitTermination()
+    metrics = query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert any("rocksdb" in name for name in metrics)
+
+
+def test_rollup_matches_exact_counts_after_a_restart(spark):
+    df, source = _split_table(spark, "activity", 4)
+    members = tables.profiles(spark, sf_dir("odd"))
+    out, ckpt = scratch_path(spark, "ru-out"), scratch_path(spark, "ru-ckpt")
+    for _ in range(2):
+        groups = jobs.activity_by_group(jobs.activity_stream(spark, source, 2), members)
+        stored = jobs.run_keyed(groups, jobs.ROLLUP_LEVELS, out, ckpt)
+    got = {tuple(r)[:6]: tuple(r)[6:] for r in jobs.rolled_up(stored).collect()}
+    region = {r["id"]: (r["region_code"], r["hobby"] and r["hobby"].strip().lower()) for r in members.collect()}
+    exact = {}
+    for r in df.collect():
+        day = None if r["action_time"] is None else r["action_time"] // 86400
+        values = (*region.get(r["by_who"], (None, None)), day)
+        for subset in range(8):
+            by = tuple(bool(subset >> i & 1) for i in range(3))
+            group = exact.setdefault((*by, *(v if b else None for b, v in zip(by, values))), [0, set()])
+            group[0] += 1
+            group[1].add(r["by_who"])
+    assert set(got) == set(exact)
+    for key, (actions, who) in exact.items():
+        assert got[key][0] == actions
+        assert abs(got[key][1] - len(who)) <= max(10, 0.1 * len(who))
