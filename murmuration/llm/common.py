@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmuration.session import scratch_path
@@ -32,6 +32,29 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def most_frequent(counts: DataFrame, n: str, limit: int) -> DataFrame:
+    """The rows of ``counts`` with the greatest values of column ``n`` (1 or more), at most
+    ``limit`` of them. Rows with equal values are in together or out together.
+
+    The least value that is in comes from the number of rows at each order of
+    magnitude, then at each value of one magnitude. So tasks send the driver
+    small tables, where a sorted limit has every task send ``limit`` rows.
+    """
+    def least(rows: DataFrame, of: Column, room: int) -> tuple[float, int]:
+        """The value of ``of`` at which more than ``room`` rows are reached, and the room left above it."""
+        sizes = rows.groupBy(of.alias("value")).agg(F.count(F.lit(1)).alias("rows")).collect()
+        for value, size in sorted(sizes, reverse=True):
+            if size > room:
+                return value, room
+            room -= size
+        return -1, room  # below every value
+
+    magnitude = F.floor(F.log2(n) * 8)
+    edge, room = least(counts, magnitude, limit)
+    value, _ = least(counts.filter(magnitude == edge), F.col(n), room)
+    return counts.filter((magnitude > edge) | (magnitude == edge) & (F.col(n) > value))
+
+
 def numbered_rows(docs: DataFrame) -> DataFrame:
     """A written copy of ``docs`` as ``row`` (a unique number) and ``doc``
     (a struct of all columns, so that no name can clash)."""

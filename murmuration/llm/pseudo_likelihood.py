@@ -26,6 +26,7 @@ whole table there is nothing to learn, and the same holds for all rows.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 
@@ -34,17 +35,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from murmuration.llm.common import texts, written
+from murmuration.llm.common import most_frequent, texts, written
 
 AROUND = (-2, -1, 1, 2)
 CLASS = 64               # words in a class, and rare-word numbers
 WORDS = CLASS * CLASS    # numbers; 0 stands for what lies outside the text
 HIDDEN = 32
 COMMON = 1 << 17         # words whose parts every task holds
-LONGEST = 64             # letters of such a word
+LONGEST = 64             # bytes of a word that is kept as it is; longer ones are known by a hash
 ROUNDS = 2
-BATCH = 2048
-GATHERED = 32 * BATCH    # words whose order is shuffled for training
+BATCH = 4096
+GATHERED = 16 * BATCH    # words whose order is shuffled for training
 RATE = 0.05
 AVERAGED = 8             # copies that one task averages
 PLACES = 1 << 15         # places that are scored at once
@@ -54,11 +55,16 @@ SHAPES = {"context": (len(AROUND), WORDS, HIDDEN), "bias": (HIDDEN,), "classes":
 Network = dict[str, np.ndarray]
 
 
+def key_of(word: bytes) -> bytes:
+    """How tables know a word: long ones are mostly data, and may be common too."""
+    return word if len(word) <= LONGEST else hashlib.sha256(word).hexdigest().encode()
+
+
 def numbers(text: bytes, vocabulary: dict[bytes, int]) -> np.ndarray:
     """A text's words as numbers, with two zeros at either end."""
     words = text.split()
     known = [vocabulary.get(w) or WORDS - CLASS + sum(w[-2:]) % CLASS for w in words]
-    return np.array([0, 0, *known, 0, 0], np.int64)
+    return np.array([0, 0, *known, 0, 0], np.int16)  # which sorts in linear time
 
 
 def fresh_network(frequency: np.ndarray) -> Network:
@@ -189,12 +195,13 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def vocabulary_of(docs: DataFrame) -> tuple[dict[bytes, int], np.ndarray, DataFrame]:
     """Numbers of the frequent words, how often each number occurs, and a table of
-    all other words: ``word``, ``n`` and ``part``, the log-probability of the word
-    among those that share its number."""
+    all other words: ``word`` (see ``key_of``), ``n`` and ``part``, the log-probability of
+    the word among those that share its number."""
     words = F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+")
     counts = written(docs.select(F.explode(words).alias("word")).filter("word <> ''")
                      .groupBy("word").agg(F.count(F.lit(1)).alias("n")), "words")
-    top = counts.orderBy(F.desc("n"), "word").limit(WORDS - CLASS - 1).collect()
+    short = F.octet_length("word") <= LONGEST
+    top = sorted(most_frequent(counts.filter(short), "n", WORDS - CLASS - 1).collect(), key=lambda r: (-r["n"], r["word"]))
     # As in numbers(): the sum of the last two bytes.
     ending = F.conv(F.hex(F.substring(F.encode("word", "utf-8"), -2, 2)), 16, 10).cast("int")
     shared = F.pmod(F.shiftright(ending, 8) + ending.bitwiseAND(F.lit(255)), F.lit(CLASS))
@@ -206,9 +213,10 @@ def vocabulary_of(docs: DataFrame) -> tuple[dict[bytes, int], np.ndarray, DataFr
         frequency[i] = r["n"]
         frequency[WORDS - CLASS + sum(word[-2:]) % CLASS] -= r["n"]
     of_number = F.element_at(F.array(*map(F.lit, frequency[-CLASS:].tolist())), shared + 1)
-    if top:  # the others come after the last of these
-        counts = counts.filter((F.col("n") < top[-1]["n"]) | (F.col("n") == top[-1]["n"]) & (F.col("word") > top[-1]["word"]))
-    return vocabulary, frequency, counts.select("word", "n", (F.log("n") - F.log(of_number)).alias("part"))
+    if top:  # no other short word is as frequent as the last of these
+        counts = counts.filter(~short | (F.col("n") < top[-1]["n"]))
+    key = F.when(short, F.col("word")).otherwise(F.sha2("word", 256)).alias("word")
+    return vocabulary, frequency, counts.select(key, "n", (F.log("n") - F.log(of_number)).alias("part"))
 
 
 def train(docs: DataFrame, vocabulary: dict[bytes, int], frequency: np.ndarray, rounds: int = ROUNDS) -> Network:
@@ -242,8 +250,7 @@ def score(docs: DataFrame) -> DataFrame:
     """For each of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_words``,
     ``log_likelihood`` (summed over all words) and ``mean_log_likelihood``."""
     vocabulary, frequency, others = vocabulary_of(docs)
-    common = {r["word"].encode(): r["part"] for r in
-              others.filter(F.length("word") <= LONGEST).orderBy(F.desc("n"), "word").limit(COMMON).collect()}
+    common = {r["word"].encode(): r["part"] for r in most_frequent(others, "n", COMMON).collect()}
     shared = docs.sparkSession.sparkContext.broadcast(
         (_packed(train(docs, vocabulary, frequency)), vocabulary, common))
 
@@ -257,7 +264,7 @@ def score(docs: DataFrame) -> DataFrame:
                 for text in texts(rows["text"]):
                     ids.append(numbers(text, known))
                     words = text.split()
-                    rare = [words[i] for i in np.flatnonzero(ids[-1][2:-2] >= WORDS - CLASS).tolist()]
+                    rare = [key_of(words[i]) for i in np.flatnonzero(ids[-1][2:-2] >= WORDS - CLASS).tolist()]
                     within.append(math.fsum(parts.get(w, 0.0) for w in rare))
                     rest.append([w for w in rare if w not in parts])
                 yield pa.RecordBatch.from_arrays(

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from murmuration.llm.common import texts, written
+from murmuration.llm.common import most_frequent, texts, written
 
 #: Pre-tokens whose counts every task holds; bounds what is broadcast.
 FREQUENT = 1 << 17
@@ -107,7 +107,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch], frequent: dict[str, int]) ->
 def frequent_pieces(pieces: DataFrame) -> dict[str, int]:
     """The pieces of the most frequent pre-tokens, by pre-token or its hash."""
     key = F.when(F.length("pretoken") <= LONGEST, F.col("pretoken")).otherwise(F.sha2("pretoken", 256))
-    top = pieces.select(key.alias("key"), "frequency", "pieces").orderBy(F.desc("frequency"), "key").limit(FREQUENT)
+    top = most_frequent(pieces, "frequency", FREQUENT).select(key.alias("key"), "pieces")
     return {r["key"]: r["pieces"] for r in top.collect()}
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from murmuration.llm import (exact_dedup, fixity, packing, pseudo_likelihood, simhash, source_mix, token_counts,
                              token_store, weak_supervision)
-from murmuration.llm.common import numbered_rows
+from murmuration.llm.common import most_frequent, numbered_rows
 from murmuration.session import scratch_path
 
 SCHEMA = "doc_id bigint, text string, source string, row string, doc int"
@@ -272,3 +272,37 @@ def test_digest_ignores_white_space_only(spark):
     got = spark.createDataFrame([("a b c\n",), (None,)], "text string").select(
         exact_dedup.content_digest("text")).collect()
     assert [r[0] for r in got] == [hashlib.sha256(t.encode()).hexdigest() for t in ("ab c", "")]
+
+
+@pytest.mark.parametrize("limit", [0, 1, 5, 30, 74, 75, 1000])
+def test_most_frequent_rows_by_value(spark, limit):
+    values = [1] * 40 + [2] * 20 + [3] * 9 + [1000, 1001, 1001, 1050, 5000, 10**9]
+    counts = spark.createDataFrame([(v,) for v in values], "n bigint").repartition(5)
+    want = [v for v in values if sum(other >= v for other in values) <= limit]
+    assert sorted(r.n for r in most_frequent(counts, "n", limit).collect()) == want
+    assert most_frequent(counts.limit(0), "n", limit).isEmpty()
+
+
+def test_gradients_match_finite_differences():
+    draw = np.random.default_rng(1)
+    net = {name: draw.normal(0, 0.3, shape) for name, shape in pseudo_likelihood.SHAPES.items()}
+    ids = np.array([0, 0, 70, 5, 70, 4000, 9, 0, 0], np.int16)
+    at = np.flatnonzero(ids)
+    found = pseudo_likelihood.gradients(net, ids, at)
+    places = {"context": (1, 70, 3), "bias": (4,), "classes": (2, 1), "class_bias": (62,), "members": (1, 5, 6),
+              "member_bias": (0, 9)}
+    for name, place in places.items():
+        value, either = net[name][place], []
+        for step in (1e-4, -1e-4):
+            net[name][place] = value + step
+            either.append(pseudo_likelihood.log_probabilities(net, ids, at).mean())
+        net[name][place] = value
+        assert found[name][place] == pytest.approx((either[0] - either[1]) / 2e-4, abs=1e-5), name
+
+
+def test_probabilities_sum_to_one():
+    net = pseudo_likelihood.fresh_network(np.arange(pseudo_likelihood.WORDS, dtype=float))
+    texts = np.zeros((pseudo_likelihood.WORDS, 5), np.int64)
+    texts[:, 0], texts[:, 2] = 77, np.arange(pseudo_likelihood.WORDS)
+    total = np.exp(pseudo_likelihood.log_probabilities(net, texts.ravel(), np.arange(2, texts.size, 5))).sum()
+    assert total == pytest.approx(1, abs=1e-3)
