@@ -32,6 +32,28 @@ def sorted_rows(df: DataFrame, order: Sequence[str]) -> DataFrame:
     return df.sparkSession.read.schema(placed.schema).parquet(path)
 
 
+def with_previous(rows: DataFrame, columns: Sequence[str], previous: str = "previous") -> DataFrame:
+    """``sorted_rows`` with a struct of the ``columns`` of the row before each one, also
+    where that is the last row of an earlier partition; null for the very first."""
+    row = F.struct(*columns)
+    ends = rows.groupBy(PART).agg(F.max_by(row, PLACE).alias("_end"))
+    ends = ends.select(PART, F.lag("_end").over(Window.orderBy(PART)).alias("_end"))
+    return (rows.join(F.broadcast(ends), PART)
+            .withColumn(previous, F.coalesce(F.lag(row).over(Window.partitionBy(PART).orderBy(PLACE)), "_end"))
+            .drop("_end"))
+
+
+def with_running_sums(rows: DataFrame, sums: dict[str, str]) -> DataFrame:
+    """``sorted_rows`` with running sums over the whole order: for each name the column
+    that is summed, this row included."""
+    whole = rows.groupBy(PART).agg(*[F.sum(column).alias(name) for name, column in sums.items()])
+    earlier = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = whole.select(PART, *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_{name}") for name in sums])
+    along = Window.partitionBy(PART).orderBy(PLACE)
+    return rows.join(F.broadcast(offsets), PART).withColumns(
+        {name: F.sum(column).over(along) + F.col(f"_{name}") for name, column in sums.items()}).drop(*[f"_{n}" for n in sums])
+
+
 def numbered(df: DataFrame, order: Sequence[str], index_col: str = "idx") -> DataFrame:
     """``df`` with each row's position, from 0, when sorted by ``order``."""
     located = sorted_rows(df, order)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from murmuration.operators import (activity, dedup, engagement, followers_over_time, purge, quality, recommend,
+from murmuration.operators import (activity, dedup, engagement, followers_over_time, paths, purge, quality, recommend,
                                    sampling, sessions, sketches)
 from murmuration.session import scratch_path
 from murmuration.sources import tables
@@ -139,3 +139,8 @@ def deleted_accounts_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purge deleted accounts into fresh copies of both tables; returns the accounts."""
     profiles, follows, activity = _pfa(spark, data_dir)
     return purge.purge(follows, activity, profiles, scratch_path(spark, "purged"))
+
+
+def common_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paths of pages that members take in at least three sessions."""
+    return paths.common_page_paths(tables.activity(spark, data_dir))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from murmuration.operators import followers_over_time, purge, recommend
+import random
+from collections import Counter
+
+from murmuration.operators import followers_over_time, paths, purge, recommend
 from murmuration.schemas import ACTIVITY, FOLLOWS
 from murmuration.session import scratch_path
 from murmuration.sources import tables
@@ -58,3 +61,40 @@ def test_second_purge_removes_nothing(spark):
     assert stays(follows, "follower_id", "followee_id") == sorted(tuple(map(str, r)) for r in purged[0].collect())
     assert stays(activity, "by_who", "what_page") == sorted(tuple(map(str, r)) for r in purged[1].collect())
     assert removed and purge.purge(*purged, profiles, scratch_path(spark, "purge-test")).collect() == []
+
+
+def _paths_by_sessions(actions, gap=1800, least=3):
+    """Common paths from every stretch of every session; ``actions``: id to member, page and time."""
+    sessions, last = [], None
+    for member, time, _, page in sorted((who, time, i, page) for i, (who, page, time) in actions.items() if time is not None):
+        if last is None or last[0] != member or time - last[1] > gap:
+            sessions.append([])
+        if not sessions[-1] or sessions[-1][-1] != page:
+            sessions[-1].append(page)
+        last = member, time
+    held = Counter()
+    for pages in sessions:
+        held.update({tuple(pages[i:j]) for i in range(len(pages)) for j in range(i + 2, min(len(pages), i + 12) + 1)})
+    return {path: n for path, n in held.items() if n >= least}
+
+
+def test_common_paths_match_all_stretches_of_all_sessions(spark):
+    draw = random.Random(6)
+    tour = [1, 2, 3, 1, 2, 4, 5, 6]
+    rows = []
+    for who in range(60):
+        pages = tour[draw.randrange(4):][:draw.randrange(9)] + [draw.randrange(1, 9) for _ in range(draw.randrange(6))]
+        rows += [(who % 25, page, 5000 * who + 900 * i) for i, page in enumerate(pages)]
+    activity = _activity(spark, rows + [(1, 2, None)])
+    want = _paths_by_sessions(dict(enumerate(rows)))
+    got = paths.common_page_paths(activity.unionAll(activity).repartition(5)).collect()
+    assert {tuple(r["path"]): r["sessions"] for r in got} == want and max(map(len, want)) > 4
+    assert all(r["length"] == len(r["path"]) for r in got)
+    assert paths.common_page_paths(activity.limit(0)).collect() == []
+
+
+def test_common_paths_of_the_log(spark):
+    activity = tables.activity(spark, sf_dir("odd"))
+    actions = {r["action_id"]: (r["by_who"], r["what_page"], r["action_time"]) for r in activity.collect()}
+    got = {tuple(r["path"]): r["sessions"] for r in paths.common_page_paths(activity).collect()}
+    assert got == _paths_by_sessions(actions)
