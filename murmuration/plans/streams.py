@@ -82,3 +82,11 @@ def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = jobs.activity_stream(spark, table_path(data_dir, "activity"))
     groups = jobs.activity_by_group(stream, profiles(spark, data_dir))
     return jobs.rolled_up(jobs.run_keyed(groups, jobs.ROLLUP_LEVELS, out, ckpt))
+
+
+def streaming_page_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a page drew far more actions than in the day before."""
+    out, ckpt = _folders(spark, "stream-bursts")
+    stream = jobs.activity_stream(spark, table_path(data_dir, "activity"))
+    jobs.start_page_bursts(stream, out, ckpt).awaitTermination()
+    return jobs.read_page_bursts(spark, out)

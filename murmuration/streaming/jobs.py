@@ -195,6 +195,50 @@ def start_session_counts(stream: DataFrame, out: str, checkpoint: str, gap: int
                   foreach_batch=session_counts_writer(out, gap))
 
 
+# --- pages that suddenly draw many actions ---------------------------------------------
+
+BURST_HISTORY, BURST_FACTOR, BURST_LEAST = 24, 3, 5
+BURSTS = "page_id bigint, bursts array<struct<window_start: bigint, actions: bigint, usual: double>>"
+
+
+def page_bursts_writer(out: str, window: int = WINDOW):
+    """``foreachBatch`` function that stores changed window counts in ``<out>/windows`` and
+    finds the bursts of their pages anew, for ``<out>/pages``. A page's bursts are
+    one row, so a late action can undo one."""
+    def write(changed: DataFrame, batch_id: int) -> None:
+        spark, windows = changed.sparkSession, f"{out}/windows"
+        upsert_log.write_batch(changed, batch_id, windows)
+        upsert_log.compact_now_and_then(spark, batch_id, windows, ["window_start", "page_id"])
+        pages = upsert_log.read_newest_batch(spark, windows).select("page_id").distinct()
+        current = (upsert_log.read_current(spark, windows, ["window_start", "page_id"])
+                   .join(pages, "page_id", "left_semi"))
+        before = Window.partitionBy("page_id").orderBy("window_start").rangeBetween(-BURST_HISTORY * window, -window)
+        usual = F.coalesce(F.sum("actions").over(before), F.lit(0)) / BURST_HISTORY
+        burst = (F.col("actions") >= BURST_LEAST) & (F.col("actions") >= BURST_FACTOR * F.col("usual"))
+        found = (current.withColumn("usual", usual).groupBy("page_id")
+                 .agg(F.collect_list(F.when(burst, F.struct("window_start", "actions", "usual"))).alias("bursts")))
+        upsert_log.write_batch(found, batch_id, f"{out}/pages")
+        upsert_log.compact_now_and_then(spark, batch_id, f"{out}/pages", ["page_id"])
+    return write
+
+
+def start_page_bursts(stream: DataFrame, out: str, checkpoint: str, window: int = WINDOW,
+                      trigger: dict | None = None) -> StreamingQuery:
+    return _start(page_windows(stream, window), checkpoint, trigger, "update",
+                  foreach_batch=page_bursts_writer(out, window))
+
+
+def read_page_bursts(spark: SparkSession, out: str, window: int = WINDOW) -> DataFrame:
+    """The bursts found so far, but for windows without a full history in the log."""
+    windows = upsert_log.read_current(spark, f"{out}/windows", ["window_start", "page_id"],
+                                      schema="window_start bigint, page_id bigint, actions bigint")
+    earliest = windows.agg(F.min("window_start").alias("earliest"))
+    return (upsert_log.read_current(spark, f"{out}/pages", ["page_id"], schema=BURSTS)
+            .select("page_id", F.inline("bursts")).crossJoin(F.broadcast(earliest))
+            .filter(F.col("window_start") >= F.col("earliest") + BURST_HISTORY * window)
+            .select("window_start", "page_id", "actions", "usual"))
+
+
 # Reference SQL (DuckDB): the batch answers the streams must reach.
 PAGE_COUNTS_SQL = "SELECT what_page AS page_id, count(*) AS actions FROM activity GROUP BY 1"
 
@@ -209,6 +253,13 @@ PAGE_WINDOWS_SQL = """
 SELECT action_time - action_time % 3600 AS window_start, what_page AS page_id, count(*) AS actions
 FROM activity WHERE action_time IS NOT NULL GROUP BY 1, 2"""
 
+PAGE_BURSTS_SQL = f"""
+WITH c AS ({PAGE_WINDOWS_SQL}),
+u AS (SELECT *, coalesce(sum(actions) OVER (PARTITION BY page_id ORDER BY window_start
+                RANGE BETWEEN 86400 PRECEDING AND 3600 PRECEDING), 0) / 24 AS usual FROM c)
+SELECT window_start, page_id, actions, usual FROM u
+WHERE actions >= 5 AND actions >= 3 * usual AND window_start >= (SELECT min(window_start) FROM c) + 86400"""
+
 ACTIVITY_DEDUP_SQL = "SELECT DISTINCT * FROM activity"
 
 TOP_PAGES_SQL = """

@@ -13,7 +13,7 @@ from murmuration.operators.sessions import user_sessions
 from murmuration.session import scratch_path
 from murmuration.sources import tables
 from murmuration.streaming import jobs, upsert_log
-from tests.conftest import rows_of, sf_dir
+from tests.conftest import duck_rows, rows_of, sf_dir
 
 
 def _split_table(spark, name, parts):
@@ -92,6 +92,15 @@ def test_session_counts_take_late_rows_over_a_restart(spark):
     assert rows_of(upsert_log.read_current(spark, f"{out}/members", ["user_id"])) == rows_of(want)
 
 
+def test_bursts_take_late_rows_over_a_restart(spark):
+    _, source = _split_table(spark, "activity", 5)
+    out, ckpt = scratch_path(spark, "pb-out"), scratch_path(spark, "pb-ckpt")
+    for _ in range(2):
+        jobs.start_page_bursts(jobs.activity_stream(spark, source, 2), out, ckpt).awaitTermination()
+    want = duck_rows(sf_dir("odd"), jobs.PAGE_BURSTS_SQL)
+    assert rows_of(jobs.read_page_bursts(spark, out)) == want and want
+
+
 def test_late_batches_read_few_folders(spark, monkeypatch):
     monkeypatch.setattr(upsert_log, "BATCHES_A_SNAPSHOT", 3)
     df, source = _split_table(spark, "activity", 20)  # the hash leaves some parts empty
