@@ -21,7 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from murmuration.operators import engagement, kmeans_init
+from murmuration.operators import engagement, kmeans_init, outliers
 from murmuration.operators import kmeans as km
 from murmuration.schemas import POINT_COLUMNS, POINTS
 from murmuration.session import scratch_path
@@ -305,3 +305,8 @@ def engagement_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataF
                                          tables.follows(spark, data_dir),
                                          tables.activity(spark, data_dir))
     return kmeans_init.engagement_clusters(summary, k)
+
+
+def point_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every point is from its fifth nearest other point."""
+    return outliers.point_outliers(tables.points(spark, data_dir))
