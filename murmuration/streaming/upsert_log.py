@@ -28,11 +28,13 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={int(batch_id)}")
 
 
-def batch_writer(path: str, keys: Sequence[str]):
-    """A ``foreachBatch`` function writing each batch under its id."""
+def batch_writer(path: str, keys: Sequence[str] | None = None):
+    """A ``foreachBatch`` function writing each batch under its id. With ``keys`` it
+    also folds batches into snapshots as the stream goes on."""
     def write(df: DataFrame, batch_id: int) -> None:
         write_batch(df, batch_id, path)
-        compact_now_and_then(df.sparkSession, batch_id, path, keys)
+        if keys is not None:
+            compact_now_and_then(df.sparkSession, batch_id, path, keys)
     return write
 
 
