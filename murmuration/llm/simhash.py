@@ -12,10 +12,11 @@ two blocks are compared. Each such bucket is stored as vertical bit planes,
 distances of a fingerprint to 64 others at once in carry-save counters, and a
 word is abandoned as soon as all its distances are too large.
 
-**Large buckets.** Comparing within a bucket takes quadratic time, so buckets
-beyond ``COMPARED`` different fingerprints take another exact way: each of
-their fingerprints is listed under all values at up to half the distance.
-Two that link share such a value, and few fingerprints share one.
+**Large buckets.** Comparing within a bucket takes quadratic time, so a bucket
+beyond ``COMPARED`` different fingerprints is split before it is compared: the
+bits that its fingerprints don't share yet are cut into blocks in turn, and two
+that link again agree in two of them. Buckets with few free bits left hold few
+fingerprints, so splitting ends.
 
 Copies cost nothing extra, as links are sought between different fingerprints.
 
@@ -77,11 +78,13 @@ def fingerprint(text: Column, shingle: int) -> Column:
     return of(text)
 
 
-def _buckets(max_distance: int) -> list[int]:
-    """Masks of the bits that two linked fingerprints share in some bucket."""
-    edges = [64 * i // (max_distance + 2) for i in range(max_distance + 3)]
-    blocks = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
-    return [a | b for a, b in combinations(blocks, 2)]
+def _buckets(max_distance: int, shared: int = 0) -> list[int]:
+    """Masks of the bits that two linked fingerprints share in some bucket, if
+    they share the bits of ``shared`` already."""
+    free = [1 << b for b in range(64) if not shared >> b & 1]
+    edges = [len(free) * i // (max_distance + 2) for i in range(max_distance + 3)]
+    blocks = [sum(free[a:b]) for a, b in zip(edges, edges[1:])]
+    return [shared | a | b for a, b in combinations(blocks, 2)]
 
 
 def _signed(value: int) -> int:
@@ -145,63 +148,79 @@ def _stars(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
 
 
 def _compare(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Links within buckets, as a star around the first fingerprint of each
-    connected set. Fingerprints of a large bucket come back with a null."""
+    """Links ``a, b`` within buckets, as a star around the first fingerprint of
+    each connected set. For a large bucket, its fingerprints ``a`` come back
+    with the bits ``shared`` in each of the smaller buckets that take its place.
 
-    def links(bucket: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
+    Rows are sorted by bucket. No more than a batch and a bucket that is
+    compared are in memory.
+    """
+
+    def result(a: np.ndarray, b: np.ndarray | None, shared: np.ndarray | None) -> pa.RecordBatch:
+        column = lambda values: pa.nulls(len(a), pa.int64()) if values is None else pa.array(values, pa.int64())
+        return pa.RecordBatch.from_arrays([column(a), column(b), column(shared)], names=["a", "b", "shared"])
+
+    def is_large(size: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        """With fewer free bits than blocks, a bucket can't be split and needn't be."""
+        return (size > COMPARED) & (np.bitwise_count(shared.view(np.uint64)) <= 62 - max_distance)
+
+    def compared(rows: np.ndarray, large: int | None) -> Iterator[pa.RecordBatch]:
+        bucket, shared, prints = map(np.ascontiguousarray, rows.T)
         starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
         size = np.diff(np.r_[starts, len(bucket)])
         size = np.repeat(size, size)
-        large = prints[size > COMPARED]
-        some = (size > 1) & (size <= COMPARED)
-        bucket, prints = bucket[some], prints[some]
-        root = np.arange(0)
-        if len(prints):
-            root = _stars(len(prints), *close_pairs(prints.view(np.uint64), bucket, max_distance))
-        linked = np.flatnonzero(root != np.arange(len(root)))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.r_[prints[linked], large]),
-             pa.concat_arrays([pa.array(prints[root[linked]], pa.int64()), pa.nulls(len(large), pa.int64())])],
-            names=["a", "b"])
-
-    bucket, prints = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        split = is_large(size, shared) | (bucket == large)
+        for mask in np.unique(shared[split]).tolist():
+            parted = prints[split & (shared == mask)]
+            for smaller in _buckets(max_distance, mask % (1 << 64)):
+                yield result(parted, None, np.full(len(parted), _signed(smaller)))
+        some = (size > 1) & ~split
+        if some.any():
+            prints = prints[some]
+            root = _stars(len(prints), *close_pairs(prints.view(np.uint64), bucket[some], max_distance))
+            linked = np.flatnonzero(root != np.arange(len(root)))
+            yield result(prints[linked], prints[root[linked]], None)
+
+    rows, large = np.zeros((0, 3), np.int64), None
     for batch in batches:
-        bucket = np.r_[bucket, batch["bucket"].to_numpy()]
-        prints = np.r_[prints, batch["fingerprint"].to_numpy()]
-        if len(bucket) and (whole := np.searchsorted(bucket, bucket[-1])):  # the last may go on
-            yield links(bucket[:whole], prints[:whole])
-            bucket, prints = bucket[whole:], prints[whole:]
-    if len(bucket):
-        yield links(bucket, prints)
+        rows = np.r_[rows, np.column_stack([batch[c].to_numpy() for c in ("bucket", "shared", "fingerprint")])]
+        if not len(rows):
+            continue
+        last, before = rows[-1, 0], large
+        whole = np.searchsorted(rows[:, 0], last)  # the last bucket may go on
+        if last == large or is_large(len(rows) - whole, rows[-1:, 1].copy())[0]:
+            whole, large = len(rows), last
+        if whole:
+            yield from compared(rows[:whole], before)
+            rows = rows[whole:]
+    if len(rows):
+        yield from compared(rows, large)
 
 
 def _links(prints: DataFrame, max_distance: int) -> DataFrame:
     """Links ``a, b`` that connect all different fingerprints within
     ``max_distance`` bits of each other, directly or over further links."""
-    keys = F.array(*[F.xxhash64(F.lit(n), F.col("fingerprint").bitwiseAND(F.lit(_signed(mask))))
-                     for n, mask in enumerate(_buckets(max_distance))])
-    bucketed = (prints.select("fingerprint", F.explode(keys).alias("bucket"))
-                .repartition("bucket").sortWithinPartitions("bucket"))
-    compared = written(bucketed.mapInArrow(lambda it: _compare(it, max_distance), "a bigint, b bigint"), "links")
-    flips = [0, *[_signed(sum(1 << b for b in bits)) for n in range(1, max_distance // 2 + 1)
-                  for bits in combinations(range(64), n)]]
-    near = (compared.filter("b is null").select("a").distinct()
-            .select("a", F.explode(F.array(*[F.lit(f).cast("bigint") for f in flips])).alias("flip"))
-            .groupBy(F.col("a").bitwiseXOR(F.col("flip")).alias("value"))
-            .agg(F.collect_list("a").alias("all"))  # at most one for each flip
-            .select(F.explode("all").alias("a"), F.array_min("all").alias("b")).filter("a <> b"))
-    return compared.filter("b is not null").union(near)
+    first = F.array(*[F.lit(_signed(mask)) for mask in _buckets(max_distance)])
+    members = prints.select("fingerprint", F.explode(first).alias("shared"))
+    links = None
+    while links is None or not members.isEmpty():
+        bucket = F.xxhash64("shared", F.col("fingerprint").bitwiseAND(F.col("shared")))
+        bucketed = (members.select(bucket.alias("bucket"), "shared", "fingerprint")
+                    .repartition("bucket").sortWithinPartitions("bucket"))
+        compared = written(bucketed.mapInArrow(lambda it: _compare(it, max_distance),
+                                               "a bigint, b bigint, shared bigint"), "links")
+        found = compared.filter("b is not null").select("a", "b")
+        links = found if links is None else links.union(found)
+        # Different large buckets may be split into the same smaller one.
+        members = compared.filter("shared is not null").select(F.col("a").alias("fingerprint"), "shared").distinct()
+    return links
 
 
 def near_duplicate_groups(rows: DataFrame, shingle: int, max_distance: int) -> DataFrame:
     """For each of ``rows`` (``row``, ``doc_id``, ``text``): ``row``, ``doc_id``,
     ``fingerprint``, ``component_id`` (the smallest ``doc_id`` in its group) and
     ``kept`` (true for one row of each group, one that has this id).
-
-    ``max_distance`` must be even.
     """
-    if max_distance % 2:
-        raise ValueError("max_distance must be even")
     prints = written(rows.select("row", "doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")),
                      "fingerprints")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))

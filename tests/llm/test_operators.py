@@ -77,12 +77,13 @@ def test_registry_goes_on_from_its_state(spark):
     assert sizes == [{"d": (1, 1), "only 1": (1, 1)}, {"d": (2, 1), "only 1": (1, 1), "only 2": (1, 2)}]
 
 
-@pytest.mark.parametrize("compared", [1024, 2])  # the second sends all buckets the other way
+@pytest.mark.parametrize("compared", [1024, 2])  # the second splits buckets down to a few bits
 def test_near_duplicates_match_all_comparisons(spark, monkeypatch, compared):
     monkeypatch.setattr(simhash, "COMPARED", compared)
     draw = random.Random(1)
     base = [draw.getrandbits(64) for _ in range(8)]
     prints = {b ^ sum(1 << p for p in draw.sample(range(64), k)) for b in base for k in (0, 1, 1, 2, 2, 3, 4, 5, 6)}
+    prints |= {base[0] ^ draw.getrandbits(9) << 20 for _ in range(150)}  # a crowded bucket
     prints = sorted(simhash._signed(p) for p in prints)
     links = simhash._links(spark.createDataFrame([(p,) for p in prints], "fingerprint bigint"), 2)
     groups = {p: {p} for p in prints}
