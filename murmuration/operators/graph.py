@@ -81,7 +81,7 @@ class RoundState:
         self.cached = []
 
 
-def _partitioned_edges(edges: DataFrame, plan: DataFrame) -> DataFrame:
+def partitioned_edges(edges: DataFrame, plan: DataFrame) -> DataFrame:
     """Edges salted on ``src`` and laid out by ``(src, salt)``, persisted."""
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -89,7 +89,7 @@ def _partitioned_edges(edges: DataFrame, plan: DataFrame) -> DataFrame:
             .persist(StorageLevel.MEMORY_AND_DISK))
 
 
-def _join_on_src(edges: DataFrame, per_node: DataFrame, plan: DataFrame, how: str = "inner") -> DataFrame:
+def join_on_src(edges: DataFrame, per_node: DataFrame, plan: DataFrame, how: str = "inner") -> DataFrame:
     """Join laid-out edges with per-node values keyed by ``src``; only the
     per-node side moves."""
     return edges.join(salt_small_side(per_node, ["src"], plan), ["src", SALT], how).drop(SALT)
@@ -130,13 +130,13 @@ def pagerank(follows: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
     weighted = (join_by_unique_key(edges, out_deg, "src", "out")
                 .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")))
     plan = salt_plan(edges, ["src"], **skew).checkpoint()
-    weighted = _partitioned_edges(weighted, plan)
+    weighted = partitioned_edges(weighted, plan)
     ranks = nodes.select("id", F.lit(1.0 / n).alias("rank"), "dangling")
     dangling_mass = ranks.filter("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     try:
         for _ in range(max_iterations):
             src_ranks = ranks.select(F.col("id").alias("src"), F.col("rank").alias("r"))
-            contrib = (_join_on_src(weighted, src_ranks, plan)
+            contrib = (join_on_src(weighted, src_ranks, plan)
                        .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("r") * F.col("w")).alias("c")))
             base = (1.0 - damping) / n + damping * dangling_mass / n
             new_rank = F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))
@@ -241,7 +241,7 @@ def hops_from(follows: DataFrame, source: int, max_hops: int | None = None, **sk
     ensure_checkpoint_dir(spark)
     edges = distinct_edges(follows)
     plan = salt_plan(edges, ["src"], **skew).checkpoint()
-    edges = _partitioned_edges(edges, plan)
+    edges = partitioned_edges(edges, plan)
     folder = scratch_path(spark, "hops")
 
     def written(reached: DataFrame, hops: int) -> DataFrame:
@@ -256,7 +256,7 @@ def hops_from(follows: DataFrame, source: int, max_hops: int | None = None, **sk
     try:
         while (max_hops is None or hops < max_hops) and not frontier.isEmpty():
             hops += 1
-            reached = (_join_on_src(edges, frontier.withColumnRenamed("id", "src"), plan, "left_semi")
+            reached = (join_on_src(edges, frontier.withColumnRenamed("id", "src"), plan, "left_semi")
                        .select(F.col("dst").alias("id")).distinct())
             frontier = written(reached.join(visited(), "id", "left_anti"), hops)
     finally:
@@ -325,14 +325,14 @@ def core_numbers(follows: DataFrame, max_rounds: int = 1000, **skew) -> DataFram
     arcs = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(links.select("b", "a"))
     cores = cut_lineage(arcs.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).cast("int").alias("core")))
     plan = salt_plan(arcs, ["src"], **skew).checkpoint()
-    arcs = _partitioned_edges(arcs, plan)
+    arcs = partitioned_edges(arcs, plan)
     start = F.struct(F.lit(0).cast("bigint").alias("seen"), F.lit(0).cast("bigint").alias("h"))
     h_index = F.reduce(F.sort_array(F.collect_list(F.struct("core", "n")), asc=False), start, lambda acc, x: F.struct(
         (acc["seen"] + x["n"]).alias("seen"),
         F.greatest(acc["h"], F.least(x["core"].cast("bigint"), acc["seen"] + x["n"])).alias("h")))["h"]
     try:
         for _ in range(max_rounds):
-            around = (_join_on_src(arcs, cores.withColumnRenamed("id", "src"), plan)
+            around = (join_on_src(arcs, cores.withColumnRenamed("id", "src"), plan)
                       .groupBy("dst", "core").agg(F.count(F.lit(1)).alias("n"))
                       .groupBy(F.col("dst").alias("id")).agg(h_index.cast("int").alias("h")))
             stats = Observation("core_round")
