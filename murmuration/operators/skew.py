@@ -118,16 +118,16 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFr
 
 
 def join_by_unique_key(rows: DataFrame, lookup: DataFrame, key: str, rows_of_key: str,
-                       share: float = 0.001) -> DataFrame:
+                       share: float = 0.001, n_rows: int | None = None) -> DataFrame:
     """Inner join of ``rows`` with ``lookup``, which has one row per key and
     knows in column ``rows_of_key`` how many rows of ``rows`` the key has.
 
     Keys with more than ``share`` of all rows number fewer than ``1 / share``,
     so their lookup rows are broadcast and their rows stay where they are. All
     other keys meet in an ordinary join. Both inputs are read twice and should
-    be written or cached tables.
+    be written or cached tables. ``n_rows`` saves counting ``rows`` where it is known.
     """
-    limit = share * rows.count()
+    limit = share * (rows.count() if n_rows is None else n_rows)
     heavy = F.broadcast(lookup.filter(F.col(rows_of_key) > limit))
     light = lookup.filter(F.col(rows_of_key) <= limit)
     return (rows.join(heavy, key)
