@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from murmuration.plans import jobs
 from murmuration.session import scratch_path
@@ -35,3 +36,21 @@ def test_quarantine_splits_every_line(spark):
     assert spark.read.parquet(base + "/valid").count() == counts["valid"]
     bad = spark.read.parquet(base + "/quarantine")
     assert bad.count() == counts["invalid"] and bad.filter("reason IS NULL").count() == 0
+
+
+FIXED_SIZE = {"generate_follows", "generate_activity"}  # millions of rows whatever the input
+
+
+@pytest.mark.parametrize("name", sorted(jobs.JOBS.keys() - FIXED_SIZE))
+def test_job_writes_every_row_and_keeps_its_save_mode(spark, name):
+    job, data, out = jobs.JOBS[name], sf_dir("sf0.001"), scratch_path(spark, f"job-{name}")
+    sep = {"tsv": "\t", "csv": ",", "parquet": "|"}[job.fmt]
+    lines = lambda rows: sorted(sep.join("" if v is None else str(v) for v in r) for r in rows)
+    want = lines(job.query(spark, data).collect())
+    jobs.run_job(spark, name, data, out)
+    if job.mode == "errorifexists":
+        with pytest.raises(AnalysisException):
+            jobs.run_job(spark, name, data, out)
+    else:
+        jobs.run_job(spark, name, data, out)
+    assert lines(spark.read.format("parquet" if job.fmt == "parquet" else "text").load(out).collect()) == want
