@@ -293,6 +293,18 @@ _INT32 = "CASE WHEN regexp_full_match({0}, '[+-]?[0-9]+') THEN TRY_CAST({0} AS I
 _DEC = ("CASE WHEN regexp_full_match({0}, '[+-]?(NaN|Infinity|(([0-9]+\\.?[0-9]*|\\.[0-9]+)"
         "([eE][+-]?[0-9]+)?[fFdD]?))') THEN TRY_CAST(regexp_replace({0}, '[fFdD]$', '') AS DOUBLE) END")
 
+READ_ACTIVITY_STRICT_SQL = f"""
+WITH l AS (SELECT file_name, line_no,
+                  string_split(regexp_replace(regexp_replace(line, '\\r$', ''), ',+$', ''), ',') AS f
+           FROM activity_clean_lines),
+t AS (SELECT file_name, line_no, len(f) AS n, {_INT.format('f[1]')} AS action_id, {_INT.format('f[2]')} AS by_who,
+             {_INT.format('f[3]')} AS what_page, f[4] AS action_type, {_INT.format('f[5]')} AS action_time FROM l)
+SELECT file_name, line_no,
+       CASE WHEN n >= 5 AND action_id IS NOT NULL AND by_who IS NOT NULL AND what_page IS NOT NULL
+                 AND action_time IS NOT NULL THEN action_id ELSE error('malformed line') END AS action_id,
+       by_who, what_page, action_type, action_time
+FROM t"""
+
 READ_ACTIVITY_LENIENT_SQL = f"""
 WITH l AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS body FROM activity_lines),
 s AS (SELECT file_name, line_no, string_split(body, ',') AS f FROM l WHERE body <> '')

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("profiles", "follows", "activity", "points", "centers",
-          "activity_lines", "profile_lines", "point_lines", "center_lines")
+          "activity_lines", "activity_clean_lines", "profile_lines", "point_lines", "center_lines")
 
 
 def data_root() -> str:

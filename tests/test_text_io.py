@@ -6,9 +6,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from murmuration.plans import text_io
 from murmuration.schemas import FOLLOWS, PROFILES, TEXT_LINES
 from murmuration.session import scratch_path
 from murmuration.sources import sinks, text
+from tests.conftest import sf_dir
 
 
 def _lines(spark, lines, file_name="f.csv"):
@@ -34,6 +36,13 @@ def test_bad_activity_lines(spark):
     assert checks[1] == "header line" and checks[4] is None and checks[2].startswith("expected 5")
 
 
+def test_strict_load_returns_good_lines_and_fails_on_delivered_ones(spark):
+    good = text_io.read_activity_strict(spark, sf_dir())
+    assert good.count() == spark.read.parquet(f"{sf_dir()}/activity_clean_lines.parquet").count() > 0
+    with pytest.raises(Exception, match="malformed line"):
+        text.parse_activity_strict(spark.read.parquet(f"{sf_dir()}/activity_lines.parquet")).collect()
+
+
 def test_profile_lines(spark):
     lines = _lines(spark, ["ID,NickName,JobTitle,RegionCode,FavoriteHobby", "7, nick ,, 12 ,Swimming\r",
                            "8,n,t,x,h", "9,n,t", "x1,n,t,1,h", "10,n,t,1,h,extra"])
