@@ -44,14 +44,18 @@ def page_recommendations(activity: DataFrame, k: int = 5, walks: int = 500, seed
     members, pages = _ranges(by_member, "member", "at"), _ranges(by_page, "page", "at")
 
     def stored(df: DataFrame, label: str) -> DataFrame:
+        # The files are far smaller than the rows in them, so their size would let
+        # Spark collect millions of rows for a broadcast. The hint rules that out.
         path = scratch_path(spark, label)
         df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
+        return spark.read.schema(df.schema).parquet(path).hint("merge")
 
     # Each visit knows the range of the end that a walk goes on to.
     to_page = stored(by_member.join(pages, "page").select("at", "page", "page_from", "page_visits"), "to-page")
     to_member = stored(by_page.join(members, "member").select("at", "member_from", "member_visits"), "to-member")
-    at = (members.withColumnRenamed("member", "user_id")
+    # A few members already make very many walks: these start in all tasks.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    at = (members.repartition(parts, "member", "member_from").withColumnRenamed("member", "user_id")
           .withColumn("walk", F.explode(F.sequence(F.lit(1), F.lit(walks)))).select("user_id", "walk", _drawn("member", seed, 0)))
     at = at.join(to_page, "at").select("user_id", "walk", _drawn("page", seed, 1))
     at = at.join(to_member, "at").select("user_id", "walk", _drawn("member", seed, 2))
