@@ -7,6 +7,7 @@ from collections import deque
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from murmuration.operators import graph, similar
 from murmuration.schemas import FOLLOWS
@@ -146,6 +147,19 @@ def test_suggestions_rank_by_shared_intermediates(spark):
     assert not any(u == 1 and c in (2, 3, 4) for u, _, c, _ in got)
 
 
+@pytest.mark.parametrize("query", [graph.follow_suggestions, graph.follow_triangles])
+def test_two_step_paths_are_no_rows(spark, query):
+    # 300 x 300 paths lead through member 7.
+    result = query(_follows(spark, [(i, 7) for i in range(100, 400)] + [(7, i) for i in range(400, 700)] + [(100, 400)]))
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "Join Inner" not in plan
+    if query is graph.follow_suggestions:
+        got = {(r["user_id"], r["rank"]): (r["candidate_id"], r["paths"]) for r in result.collect()}
+        assert len(got) == 1500 and got[100, 1] == (401, 1) and got[101, 5] == (404, 1)
+    else:
+        assert {r["id"]: r["triangles"] for r in result.filter("triangles > 0").collect()} == {7: 1, 100: 1, 400: 1}
+
+
 def test_salted_graph_jobs_agree_with_plain(spark):
     data = sf_dir("sf0.01")
     f = tables.follows(spark, data)
