@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from murmuration.operators import activity as act
@@ -36,7 +37,12 @@ def run_tasks(spark: SparkSession, profiles: str, follows: str, activity: str, o
               only: Iterable[str] = tuple(TASKS)) -> None:
     """Run the reports named in ``only`` on the files at three paths. Report X
     is written to ``out``/X, which must not exist."""
-    tables = (read_table_file(spark, profiles, PROFILES), read_table_file(spark, follows, FOLLOWS),
-              read_table_file(spark, activity, ACTIVITY))
-    for name in only:
-        write_tsv(TASKS[name](*tables), f"{out.rstrip('/')}/{name}", mode="errorifexists")
+    # Parsing costs far more than most reports, so each file is parsed once, when it is first needed.
+    tables = [read_table_file(spark, path, schema).persist(StorageLevel.DISK_ONLY)
+              for path, schema in ((profiles, PROFILES), (follows, FOLLOWS), (activity, ACTIVITY))]
+    try:
+        for name in only:
+            write_tsv(TASKS[name](*tables), f"{out.rstrip('/')}/{name}", mode="errorifexists")
+    finally:
+        for table in tables:
+            table.unpersist()

@@ -145,16 +145,19 @@ def read_table_file(spark: SparkSession, path: str, schema: StructType, sep: str
     The read fails on a line with another number of fields, a carriage return
     or a number that can't be parsed.
     """
-    fields = F.split("line", re.escape(sep), -1)
-    given = [F.nullif(field(fields, i + 1), F.lit("")) for i in range(len(schema.fields))]
-    values = [_parse(v, f.dataType) for v, f in zip(given, schema.fields)]
-    good = (F.size(fields) == len(schema.fields)) & ~F.contains("line", F.lit("\r"))
-    for v, value in zip(given, values):
-        good = good & (v.isNull() | value.isNotNull())
-    failure = F.raise_error(F.concat(F.lit(f"malformed line in {path}: "), "line")).cast("boolean")
-    return (spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
-            .filter(F.when(good, F.lit(True)).otherwise(failure))
-            .select(*[v.alias(f.name) for v, f in zip(values, schema.fields)]))
+    failure = F.raise_error(F.concat(F.lit(f"malformed line in {path}: "), "line"))
+
+    def row(fields: Column) -> Column:
+        given = [F.nullif(field(fields, i + 1), F.lit("")) for i in range(len(schema.fields))]
+        values = [_parse(v, f.dataType) for v, f in zip(given, schema.fields)]
+        good = (F.size(fields) == len(schema.fields)) & ~F.contains("line", F.lit("\r"))
+        for v, value in zip(given, values):
+            good = good & (v.isNull() | value.isNotNull())
+        return F.when(good, F.struct(*[v.alias(f.name) for v, f in zip(values, schema.fields)])).otherwise(failure)
+
+    # As the argument of a function, the fields of a line are split once, not for every use.
+    lines = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    return lines.select(F.inline(F.transform(F.array(F.split("line", re.escape(sep), -1)), row)))
 
 
 # --- activity lines: ActionId,ByWho,WhatPage,ActionType,ActionTime ---------
