@@ -18,6 +18,8 @@ from murmuration.session import ensure_checkpoint_dir
 
 POINT_BOUNDS = {"w": (0, 10_000), "x": (20_000, 1_000_000), "y": (-5_000, 5_000),
                 "z": (250_000, 750_000)}
+#: Rows of the follows table that one task counts.
+ROWS_PER_TASK = 500_000
 
 
 def _side_by_side(frames: list[DataFrame]) -> DataFrame:
@@ -34,14 +36,19 @@ def follows_integrity_report(follows: DataFrame, profiles: DataFrame) -> DataFra
     One pass over follows: rows collapse to one per relation id (copies of a
     relation are identical, so they share its pair), relations to one row
     per pair, and every figure comes from that pair table, which is written to
-    the checkpoint folder once.
+    the checkpoint folder once. Nearly every row is a relation of its own, so rows
+    are dealt by pair before they are counted, to more tasks where there are more
+    rows: no task holds many more than ``ROWS_PER_TASK`` relations.
     """
-    ensure_checkpoint_dir(follows.sparkSession)
+    spark = follows.sparkSession
+    ensure_checkpoint_dir(spark)
     ids = profiles.select("id").distinct()
-    per_rel = (follows.groupBy("rel_id", "follower_id", "followee_id")
-               .agg(F.count(F.lit(1)).alias("copies"),
-                    _flag_sum(F.col("since").isNull()).alias("null_since"),
-                    _flag_sum(F.col("description").isNull()).alias("null_description")))
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), follows.count() // ROWS_PER_TASK + 1)
+    rows = follows.select("rel_id", "follower_id", "followee_id", F.col("since").isNull().alias("no_since"),
+                          F.col("description").isNull().alias("no_description"))
+    per_rel = (rows.repartition(parts, "follower_id", "followee_id").groupBy("rel_id", "follower_id", "followee_id")
+               .agg(F.count(F.lit(1)).alias("copies"), _flag_sum(F.col("no_since")).alias("null_since"),
+                    _flag_sum(F.col("no_description")).alias("null_description")))
     pairs = cut_lineage(
         per_rel.groupBy("follower_id", "followee_id")
         .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("rels"),
