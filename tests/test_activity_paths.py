@@ -16,6 +16,12 @@ def _activity(spark, rows):
     return spark.createDataFrame([(i, who, page, "view", time) for i, (who, page, time) in enumerate(rows)], ACTIVITY)
 
 
+def test_visits_are_not_collected_for_recommendations(spark):
+    activity = spark.createDataFrame([(i, i % 40, i % 7, "view", i) for i in range(200)], ACTIVITY)
+    plan = recommend.page_recommendations(activity)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("SortMergeJoin") == 3  # one for each step of a walk
+
+
 def test_recommended_pages_are_those_of_members_with_the_same_interests(spark):
     # Two circles with pages of their own; each member has left out some of them.
     visits = [(who, 100 * (who % 2) + page, 0) for who in range(40) for page in range(12) if (who + page) % 4]
