@@ -6,6 +6,7 @@ import pytest
 
 from murmuration import __main__ as command_line
 from murmuration.plans import clustering, social, tasks
+from murmuration.schemas import ACTIVITY, FOLLOWS, PROFILES
 from murmuration.session import scratch_path
 from murmuration.sources import sinks, tables
 from murmuration.sources.text import CenterFileError
@@ -60,3 +61,15 @@ def test_command_line_takes_files_and_tables():
     assert parse(["tasks", "p", "f", "a", "o", "--only", "H"]).only == ["H"]
     assert parse(["kmeans-files", "p", "c", "o", "--threshold", "2"]).threshold == 2
     assert parse(["top_pages", "d", "o", "--master", "local[2]"]).master == "local[2]"
+
+
+def test_reports_share_the_parsed_files(spark, monkeypatch):
+    base = scratch_path(spark, "parsed-once")
+    for name, row, schema in (("profiles", (1, "n", None, 2, "h"), PROFILES), ("follows", (1, 1, 2, None, None), FOLLOWS),
+                              ("activity", (1, 1, 1, "view", 5), ACTIVITY)):
+        sinks.write_csv(spark.createDataFrame([row], schema), f"{base}/{name}")
+    kept = []
+    report = lambda profiles, follows, activity: kept.append(follows.storageLevel.useDisk) or follows
+    monkeypatch.setattr(tasks, "TASKS", {"A": report, "B": report})
+    tasks.run_tasks(spark, *[f"{base}/{n}" for n in ("profiles", "follows", "activity")], f"{base}/out", ["A", "B"])
+    assert kept == [True, True]
