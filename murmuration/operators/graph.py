@@ -87,11 +87,12 @@ class RoundState:
 
 
 def partitioned_edges(edges: DataFrame, plan: DataFrame) -> DataFrame:
-    """Edges salted on ``src`` and laid out by ``(src, salt)``, persisted."""
+    """Edges salted on ``src``, laid out and sorted by ``(src, salt)``, persisted.
+    Each round's join finds them in order and doesn't sort them again."""
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (salt_large_side(edges, ["src"], plan).repartition(parts, "src", SALT)
-            .persist(StorageLevel.MEMORY_AND_DISK))
+            .sortWithinPartitions("src", SALT).persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def join_on_src(edges: DataFrame, per_node: DataFrame, plan: DataFrame, how: str = "inner") -> DataFrame:

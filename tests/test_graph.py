@@ -9,7 +9,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from murmuration.operators import graph, similar
+from murmuration.operators.skew import salt_plan
 from murmuration.schemas import FOLLOWS
 from murmuration.sources import tables
 from tests.conftest import sf_dir
@@ -214,3 +217,19 @@ def test_similar_members_match_all_pairs(spark):
     got = similar.similar_members(_follows(spark, pairs)).collect()
     assert sorted((*r[:3], round(r[3], 9)) for r in got) == sorted(want) and len(want) > 190
     assert similar.similar_members(_follows(spark, [(1, 2)])).collect() == []
+
+
+def test_laid_out_edges_are_not_sorted_again(spark):
+    edges = spark.createDataFrame([(i % 50, i) for i in range(500)], "src bigint, dst bigint")
+    plan = salt_plan(edges, ["src"]).checkpoint()
+    laid_out = graph.partitioned_edges(edges, plan)
+    values = spark.range(50).select(F.col("id").alias("src"), F.lit(1).alias("value"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = graph.join_on_src(laid_out, values, plan)
+        assert joined.count() == 500
+        steps = joined._jdf.queryExecution().executedPlan().toString().split("SortMergeJoin")[1]
+        assert "Sort [" not in steps.split("InMemoryTableScan")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        laid_out.unpersist()
