@@ -21,6 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from murmuration.operators.neighbourhoods import Block, Neighbourhoods
 from murmuration.operators.ranking import top_k_per_group
 from murmuration.operators.skew import (SALT, join_by_unique_key, salt_large_side, salt_plan,
                                         salt_small_side)
@@ -331,41 +332,53 @@ def follow_triangles(follows: DataFrame) -> DataFrame:
             .withColumn("clustering", F.when(F.col("links") < 2, 0.0).otherwise(F.col("triangles") / pairs)))
 
 
-def core_numbers(follows: DataFrame, max_rounds: int = 1000, **skew) -> DataFrame:
+def _supported(block: Block) -> pa.Table:
+    """Each id's greatest h for which h neighbours have at least h, no more than it had.
+    Neighbours in the same block see it at once, until nothing changes there."""
+    core = block.values["core"].copy()
+    before, starts = core[block.own], block.starts
+    while True:
+        own = core[block.own]
+        enough = np.add.reduceat(core[block.near] >= np.repeat(own, block.lengths), starts, dtype=np.int64) >= own
+        if enough.all():
+            return pa.table({"id": block.ids, "core": own, "changed": own < before})
+        lengths = block.lengths[~enough]
+        near = core[block.near[np.repeat(~enough, block.lengths)]].astype(np.int64)
+        # Sorted as one number: the id, then its neighbours' greatest values first.
+        most = int(near.max())
+        bits = most.bit_length()
+        near = most - (np.sort((np.repeat(np.arange(len(lengths)), lengths) << bits) + most - near) & ((1 << bits) - 1))
+        begin = np.cumsum(lengths) - lengths
+        place = np.arange(1, len(near) + 1) - np.repeat(begin, lengths)
+        core[block.own[~enough]] = np.add.reduceat(near >= place, begin, dtype=np.int64)
+
+
+def core_numbers(follows: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """The greatest k for which each id belongs to a group whose members are all
     linked to k others in it: ``id`` and ``core``, 0 for an id without links.
 
     Every id starts with its number of links. In each round it takes the
     greatest h for which h of its neighbours have at least h, until nothing changes
     (Lü et al., "The H-index of a network node and its relation to degree and
-    coreness", 2016). Neighbours enter as counts by value, and no id has more
-    different values around it than the square root of all link ends allows.
+    coreness", 2016). A round moves one number for each id and block of
+    neighbours (``neighbourhoods``).
     """
     ensure_checkpoint_dir(follows.sparkSession)
     links = cut_lineage(distinct_links(follows))
     arcs = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(links.select("b", "a"))
     cores = cut_lineage(arcs.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).cast("int").alias("core")))
-    plan = salt_plan(arcs, ["src"], **skew).checkpoint()
-    arcs = partitioned_edges(arcs, plan)
-    start = F.struct(F.lit(0).cast("bigint").alias("seen"), F.lit(0).cast("bigint").alias("h"))
-    h_index = F.reduce(F.sort_array(F.collect_list(F.struct("core", "n")), asc=False), start, lambda acc, x: F.struct(
-        (acc["seen"] + x["n"]).alias("seen"),
-        F.greatest(acc["h"], F.least(x["core"].cast("bigint"), acc["seen"] + x["n"])).alias("h")))["h"]
+    around = Neighbourhoods(arcs.withColumn("w", F.lit(1).cast("bigint")))
     try:
         for _ in range(max_rounds):
-            around = (join_on_src(arcs, cores.withColumnRenamed("id", "src"), plan)
-                      .groupBy("dst", "core").agg(F.count(F.lit(1)).alias("n"))
-                      .groupBy(F.col("dst").alias("id")).agg(h_index.cast("int").alias("h")))
             stats = Observation("core_round")
-            new = cut_lineage(cores.join(around, "id").observe(stats, F.count_if(F.col("h") < F.col("core")).alias("changed"))
-                              .select("id", F.least("core", "h").alias("core")))
-            cores = new
+            cores = cut_lineage(around.look_around(cores, _supported, "id bigint, core int, changed boolean")
+                                .observe(stats, F.count_if("changed").alias("changed")).drop("changed"))
             if not stats.get["changed"]:
                 break
         else:
             raise RuntimeError(f"core numbers did not settle within {max_rounds} rounds")
     finally:
-        arcs.unpersist()
+        around.release()
     return graph_nodes(follows).join(cores, "id", "left").select("id", F.coalesce("core", F.lit(0)).alias("core"))
 
 
