@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+from murmuration.operators import communities as community_ops
 from murmuration.operators.communities import communities
+from murmuration.operators.neighbourhoods import Neighbourhoods
 from murmuration.schemas import FOLLOWS
 
 
@@ -90,3 +92,16 @@ def test_communities_are_as_good_as_sequential_ones(spark):
 def test_communities_without_links(spark):
     assert communities(_follows(spark, [])).collect() == []
     assert [tuple(r) for r in communities(_follows(spark, [(3, 3)])).collect()] == [(3, 3)]
+
+
+def test_long_chains_stay_together_and_torn_communities_are_split(spark):
+    chain = [(i, i + 1, 1) for i in range(150)]
+    torn = [(200, 201, 1), (202, 203, 1), (201, 300, 1), (300, 202, 1)]  # held together by another community only
+    arcs = [arc for a, b, w in chain + torn for arc in ((a, b, w), (b, a, w))]
+    around = Neighbourhoods(spark.createDataFrame(arcs, "src bigint, dst bigint, w bigint").localCheckpoint())
+    try:
+        member = spark.createDataFrame([(i, 5 if i <= 150 else i // 100) for i in {a for a, *_ in arcs}], "id bigint, community bigint")
+        got = {r["id"]: r["community"] for r in community_ops._connected(around, member).collect()}
+    finally:
+        around.release()
+    assert got == {i: 0 for i in range(151)} | {200: 200, 201: 200, 202: 202, 203: 202, 300: 300}
