@@ -40,3 +40,23 @@ def test_reach_is_close_to_exact_sets(spark):
 
 def test_reach_of_no_rows(spark):
     assert reach_sizes(spark.createDataFrame([], FOLLOWS)).collect() == []
+
+
+def test_reach_of_fewer_ids_than_blocks(spark):
+    follows = spark.createDataFrame([(1, 1, 2, None, None), (2, 2, 3, None, None)], FOLLOWS)
+    got = {(r["id"], r["steps"]): r["reach"] for r in reach_sizes(follows).collect()}
+    assert got == _exact([(1, 2), (2, 3)])
+
+
+def test_no_sketch_is_sent_for_each_edge(spark):
+    draw = np.random.default_rng(5)
+    rows = [(i, int(a), int(b), None, None) for i, (a, b) in enumerate(draw.integers(0, 1000, (30_000, 2)))]
+    stored = lambda: {f.getPath(): f.length() for f in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(
+        spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles())}
+    before, parts = stored(), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        assert reach_sizes(spark.createDataFrame(rows, FOLLOWS)).count() == 3000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert sum(size for path, size in stored().items() if path not in before) < 40_000_000
