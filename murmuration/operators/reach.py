@@ -108,7 +108,7 @@ def reach_sizes(follows: DataFrame, steps: int = 3) -> DataFrame:
     a distinct-count sketch (HyperLogLog) of those reached so far, and a step merges the
     sketches of an id's followers. Every id also counts as its own follower,
     which keeps earlier steps in the sketch and the id itself in it exactly
-    once, to be taken off at the end. No sketch is sent along an edge: they move
+    once, to be taken off at the end. The first step is counted exactly. No sketch is sent along an edge: they move
     packed by blocks of ids, and tasks follow the edges in NumPy.
     """
     spark = follows.sparkSession
@@ -116,6 +116,8 @@ def reach_sizes(follows: DataFrame, steps: int = 3) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = cut_lineage(dense_index(graph_nodes(follows), "id", "at"))
     edges = cut_lineage(distinct_edges(follows))
+    followers = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("reach"))
+    first = nodes.join(followers, "id", "left").select("id", F.lit(1).alias("steps"), F.coalesce("reach", F.lit(0)).alias("reach"))
     for end in ("src", "dst"):
         edges = salted_join(edges, nodes.select(F.col("id").alias(end), F.col("at").alias(f"{end}_at")), [end]).drop(end)
     block = lambda at: F.pmod(at, F.lit(BLOCKS)).cast("int")
@@ -141,11 +143,12 @@ def reach_sizes(follows: DataFrame, steps: int = 3) -> DataFrame:
                                   "slice", "block", "ids", "registers").repartition(parts, "to", "slice")
             reached = (edges.groupBy("block", "slice").cogroup(sent.groupBy("to", "slice"))
                        .applyInArrow(_merge, _SKETCHES).checkpoint())
-            sizes.append(reached.select("block", F.lit(step).alias("steps"), "zeros", "total"))
+            if step > 1:
+                sizes.append(reached.select("block", F.lit(step).alias("steps"), "zeros", "total"))
     finally:
         edges.unpersist()
-    result = sizes[0]
-    for size in sizes[1:]:
-        result = result.union(size)
-    return (result.groupBy("block", "steps").applyInArrow(_estimated, "at bigint, steps int, reach bigint")
-            .join(nodes, "at").select("id", "steps", "reach"))
+    result = first
+    for size in sizes:
+        result = result.union(size.groupBy("block", "steps").applyInArrow(_estimated, "at bigint, steps int, reach bigint")
+                              .join(nodes, "at").select("id", "steps", "reach"))
+    return result

@@ -37,6 +37,12 @@ def spark():
     session.stop()
 
 
+def stored_files(spark: SparkSession) -> dict[str, int]:
+    """The files that shuffles and spills have on disk now, with their sizes."""
+    files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
+    return {f.getPath(): f.length() for f in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(files)}
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in TABLES:

@@ -6,6 +6,7 @@ import numpy as np
 
 from murmuration.operators.reach import reach_sizes
 from murmuration.schemas import FOLLOWS
+from tests.conftest import stored_files
 
 
 def _exact(pairs):
@@ -51,12 +52,10 @@ def test_reach_of_fewer_ids_than_blocks(spark):
 def test_no_sketch_is_sent_for_each_edge(spark):
     draw = np.random.default_rng(5)
     rows = [(i, int(a), int(b), None, None) for i, (a, b) in enumerate(draw.integers(0, 1000, (30_000, 2)))]
-    stored = lambda: {f.getPath(): f.length() for f in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(
-        spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles())}
-    before, parts = stored(), spark.conf.get("spark.sql.shuffle.partitions")
+    before, parts = stored_files(spark), spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "64")
     try:
         assert reach_sizes(spark.createDataFrame(rows, FOLLOWS)).count() == 3000
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", parts)
-    assert sum(size for path, size in stored().items() if path not in before) < 40_000_000
+    assert sum(size for path, size in stored_files(spark).items() if path not in before) < 40_000_000
