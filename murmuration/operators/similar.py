@@ -7,6 +7,11 @@ Wang, Li and Feng, "Can we beat the prefix filtering?", 2012). The longer a set,
 the more common ids are asked for. An id that everybody follows stands
 last and brings hardly any sets together.
 
+Most sets that meet in this way have little else in common. Each carries a bitmap in which
+every id of the set flips one bit. Two bitmaps differ in at most as many bits as there are
+ids in only one of the sets, so most pairs are seen to be too different at
+once and are never written out (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
+
 Equal sets are compared once and take part in the result one by one.
 """
 
@@ -22,12 +27,32 @@ from murmuration.operators.skew import (SALT, join_by_unique_key, salt_large_sid
 from murmuration.session import ensure_checkpoint_dir
 
 
+#: 64-bit words of a bitmap. It tells sets of up to some 150 ids apart; larger ones are compared as before.
+WORDS = 4
+
+
 def _asked(size: Column, threshold: float) -> Column:
     """How many of its first ids a set must share with a similar one: a quarter
     of those that they must share in all."""
     return F.greatest(F.lit(1), F.floor(F.ceil(size * threshold) / 4))
 
 
+def _bitmap(column: str) -> list[Column]:
+    """The words of a set's bitmap, as aggregates over its ids."""
+    bit = F.pmod(F.xxhash64(F.lit(2), column), F.lit(64 * WORDS))
+    flipped = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(bit, F.lit(64)).cast("int"))
+    return [F.bit_xor(F.when(F.floor(bit / 64) == i, flipped).otherwise(F.lit(0).cast("bigint"))).alias(f"bits_{i}")
+            for i in range(WORDS)]
+
+
+def _may_be_similar(threshold: float) -> Column:
+    """Whether the sizes and bitmaps of two sets allow them to be similar."""
+    differing = sum(F.bit_count(F.col(f"bits_{i}_a").bitwiseXOR(F.col(f"bits_{i}_b"))) for i in range(WORDS))
+    # Of n ids in both lists, at least n * threshold / (1 + threshold) must be shared.
+    return ((F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b"))
+            & (differing * (1 + threshold) <= (F.col("size_a") + F.col("size_b")) * (1 - threshold) + 1e-6))
+
+
 def _join_evenly(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
     """A join whose result is much larger than its inputs: these keep the session's
     number of partitions, however small they are, and heavy keys are split."""
@@ -55,15 +80,15 @@ def similar_members(follows: DataFrame, least: int = 10, threshold: float = 0.5)
     held = cut_lineage(join_by_unique_key(followed, sizes, "member", "size"))
     followers = held.groupBy("id").agg(F.count(F.lit(1)).alias("followers"))
     ordered = numbered(join_by_unique_key(held, followers, "id", "followers"), ["member", "followers", "id"], "at")
-    begin = ordered.groupBy("member").agg(F.min("at").alias("begin"), F.first("size").alias("rows"))
+    begin = ordered.groupBy("member").agg(F.min("at").alias("begin"), F.first("size").alias("rows"), *_bitmap("id"))
     first = cut_lineage(
         join_by_unique_key(ordered, begin, "member", "rows")
         .filter(F.col("at") - F.col("begin") < F.col("size") - F.ceil(F.col("size") * threshold)
-                + _asked(F.col("size"), threshold)).select("id", "member", "size"))
-    a, b = (first.select("id", F.col("member").alias(f"set_{s}"), F.col("size").alias(f"size_{s}")) for s in "ab")
+                + _asked(F.col("size"), threshold))
+        .select("id", F.col("member").alias("set"), "size", *[f"bits_{i}" for i in range(WORDS)]))
+    a, b = (first.select("id", *[F.col(name).alias(f"{name}_{s}") for name in first.columns if name != "id"]) for s in "ab")
     candidates = (_join_evenly(a, b, "id")
-                  .filter((F.col("set_a") < F.col("set_b")) & (F.least("size_a", "size_b")
-                                                               >= threshold * F.greatest("size_a", "size_b")))
+                  .filter((F.col("set_a") < F.col("set_b")) & _may_be_similar(threshold))
                   .groupBy("set_a", "set_b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("n"))
                   .filter(F.col("n") >= _asked(F.least("size_a", "size_b"), threshold)).drop("n"))
     ids = held.select("member", "id")

@@ -219,6 +219,20 @@ def test_similar_members_match_all_pairs(spark):
     assert similar.similar_members(_follows(spark, [(1, 2)])).collect() == []
 
 
+def test_bitmaps_rule_out_unlike_sets_only(spark):
+    draw = np.random.default_rng(4)
+    sets = {m: set(draw.choice(1200, 80, replace=False).tolist()) for m in range(60)}
+    sets |= {m + 100: set(sorted(sets[m])[:54 + m % 20]) | set(range(2000, 2026 - m % 20)) for m in range(60)}
+    bits = (spark.createDataFrame([(m, i) for m, ids in sets.items() for i in ids], "set bigint, id bigint")
+            .groupBy("set").agg(F.count("id").alias("size"), *similar._bitmap("id")).cache())
+    a, b = (bits.select(*[F.col(name).alias(f"{name}_{s}") for name in bits.columns]) for s in "ab")
+    met = {tuple(r) for r in a.join(b, F.col("set_a") < F.col("set_b")).filter(similar._may_be_similar(0.5))
+           .select("set_a", "set_b").collect()}
+    alike = {(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.5}
+    assert len(alike) >= 60 and alike <= met
+    assert len(met - alike) < 0.02 * len(sets) * (len(sets) - 1) / 2
+
+
 def test_laid_out_edges_are_not_sorted_again(spark):
     edges = spark.createDataFrame([(i % 50, i) for i in range(500)], "src bigint, dst bigint")
     plan = salt_plan(edges, ["src"]).checkpoint()
