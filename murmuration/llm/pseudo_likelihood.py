@@ -80,62 +80,98 @@ def fresh_network(frequency: np.ndarray) -> Network:
 
 
 def _hidden(net: Network, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
-    total = net["bias"] + sum(net["context"][k][ids[at + step]] for k, step in enumerate(AROUND))
-    return np.tanh(total)
+    total = np.tile(net["bias"], (len(at), 1))
+    for k, step in enumerate(AROUND):
+        total += net["context"][k].take(ids[at + step], axis=0)
+    return np.tanh(total, out=total)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``x`` turned into probabilities in place, up to a factor for each row, which is
+    returned, and the log-probability of each row's ``chosen`` column."""
+    if max(x.max(), -x.min()) > 80:  # whose powers may not fit
+        x -= x.max(axis=1, keepdims=True)
+    picked = x[np.arange(len(x)), chosen]
+    total = np.exp(x, out=x) @ np.ones(x.shape[1], x.dtype)
+    return 1 / total, picked - np.log(total)
 
 
-def _by_class(classes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each class that occurs, with its places."""
+def _by_class(ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """The order of places by the class of their words, and where each class that occurs stands in it."""
+    classes = ids[at] // CLASS
     order = np.argsort(classes, kind="stable")
-    edges = np.searchsorted(classes[order], np.arange(CLASS + 1))
-    for c in np.flatnonzero(np.diff(edges)).tolist():
-        yield c, order[edges[c]:edges[c + 1]]
+    edges = np.searchsorted(classes[order], np.arange(CLASS + 1)).tolist()
+    return order, [(c, slice(low, high)) for c, (low, high) in enumerate(zip(edges, edges[1:])) if low < high]
+
+
+def _within_classes(net: Network, hidden: np.ndarray, spans: list[tuple[int, slice]]) -> np.ndarray:
+    """The network's output for each word of the class that a place's word is in."""
+    out = np.empty((len(hidden), CLASS), np.float32)
+    for c, span in spans:
+        np.matmul(hidden[span], net["members"][c], out=out[span])
+        out[span] += net["member_bias"][c]
+    return out
 
 
 def log_probabilities(net: Network, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Log-probability of the word at each place, given those around it."""
+    order, spans = _by_class(ids, at)
+    at = at[order]
     hidden, (classes, members) = _hidden(net, ids, at), np.divmod(ids[at], CLASS)
-    out = _log_softmax(hidden @ net["classes"] + net["class_bias"])[np.arange(len(at)), classes]
-    for c, places in _by_class(classes):
-        inner = _log_softmax(hidden[places] @ net["members"][c] + net["member_bias"][c])
-        out[places] += inner[np.arange(len(places)), members[places]]
+    out = np.empty(len(at), np.float32)
+    out[order] = (_softmax(hidden @ net["classes"] + net["class_bias"], classes)[1]
+                  + _softmax(_within_classes(net, hidden, spans), members)[1])
     return out
 
 
-def gradients(net: Network, ids: np.ndarray, at: np.ndarray) -> Network:
-    """The gradient of the mean log-probability at the masked places ``at``."""
+def gradients(net: Network, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, Network]:
+    """The gradient of the mean log-probability at the masked places ``at``. Most word
+    vectors play no part in it, so that of ``context`` has only some rows, which are returned first."""
+    order, spans = _by_class(ids, at)
+    at = at[order]
     hidden, (classes, members) = _hidden(net, ids, at), np.divmod(ids[at], CLASS)
-    up = {name: np.zeros(shape, np.float32) for name, shape in SHAPES.items()}
-    miss = -np.exp(_log_softmax(hidden @ net["classes"] + net["class_bias"]))
-    miss[np.arange(len(at)), classes] += 1
-    up["classes"], up["class_bias"] = hidden.T @ miss, miss.sum(axis=0)
+    up = {name: np.zeros(SHAPES[name], np.float32) for name in ("members", "member_bias")}
+    share, ones = np.float32(1 / len(at)), np.ones(len(at), np.float32)
+
+    def missed(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        x *= (_softmax(x, chosen)[0] * -share)[:, None]
+        x[np.arange(len(x)), chosen] += share
+        return x
+
+    miss = missed(hidden @ net["classes"] + net["class_bias"], classes)
+    up["classes"], up["class_bias"] = hidden.T @ miss, ones @ miss
     back = miss @ net["classes"].T
-    for c, places in _by_class(classes):
-        inner = -np.exp(_log_softmax(hidden[places] @ net["members"][c] + net["member_bias"][c]))
-        inner[np.arange(len(places)), members[places]] += 1
-        back[places] += inner @ net["members"][c].T
-        up["members"][c], up["member_bias"][c] = hidden[places].T @ inner, inner.sum(axis=0)
+    inner = missed(_within_classes(net, hidden, spans), members)
+    for c, span in spans:
+        back[span] += inner[span] @ net["members"][c].T
+        np.matmul(hidden[span].T, inner[span], out=up["members"][c])
+        np.matmul(ones[span], inner[span], out=up["member_bias"][c])
     back *= 1 - hidden ** 2
-    up["bias"] = back.sum(axis=0)
-    for k, around in enumerate(AROUND):
-        words = ids[at + around]
-        order = np.argsort(words, kind="stable")
-        first = np.flatnonzero(np.diff(words[order], prepend=-1))
-        up["context"][k][words[order[first]]] = np.add.reduceat(back[order], first, axis=0)
-    return {name: g / np.float32(len(at)) for name, g in up.items()}
+    up["bias"] = ones @ back
+    around = [ids[at + step] + np.int64(k * WORDS) for k, step in enumerate(AROUND)]
+    seen = np.zeros(len(AROUND) * WORDS, bool)
+    for words in around:
+        seen[words] = True
+    row = (np.cumsum(seen) - 1) * HIDDEN
+    rows = np.flatnonzero(seen)
+    vectors, flat = np.zeros(len(rows) * HIDDEN, np.float32), back.ravel()
+    for words in around:  # much faster over one dimension
+        np.add.at(vectors, (row[words][:, None] + np.arange(HIDDEN)).ravel(), flat)
+    up["context"] = vectors.reshape(-1, HIDDEN)
+    return rows, up
 
 
 def learn(net: Network, squares: Network, ids: np.ndarray, at: np.ndarray, rate: float = RATE) -> None:
     """One step of gradient ascent, smaller for weights that have moved much
     (Adagrad). ``squares`` sums up the squared gradients."""
-    for name, g in gradients(net, ids, at).items():
-        squares[name] += g * g
-        net[name] += np.float32(rate) * g / np.sqrt(squares[name])
+    rows, up = gradients(net, ids, at)
+    for name, g in up.items():
+        weights, sums, part = net[name], squares[name], ...
+        if name == "context":
+            weights, sums, part = weights.reshape(-1, HIDDEN), sums.reshape(-1, HIDDEN), rows
+        total = sums[part] + g * g
+        sums[part] = total
+        weights[part] += np.float32(rate) * g / np.sqrt(total)
 
 
 def _packed(net: Network) -> bytes:
@@ -264,9 +300,12 @@ def score(docs: DataFrame) -> DataFrame:
                 for text in texts(rows["text"]):
                     ids.append(numbers(text, known))
                     words = text.split()
-                    rare = [key_of(words[i]) for i in np.flatnonzero(ids[-1][2:-2] >= WORDS - CLASS).tolist()]
-                    within.append(math.fsum(parts.get(w, 0.0) for w in rare))
-                    rest.append([w for w in rare if w not in parts])
+                    rare = [words[i] for i in np.flatnonzero(ids[-1][2:-2] >= WORDS - CLASS).tolist()]
+                    if len(max(rare, key=len, default=b"")) > LONGEST:
+                        rare = list(map(key_of, rare))
+                    found = list(map(parts.get, rare))
+                    within.append(math.fsum(filter(None, found)))
+                    rest.append([w for w, part in zip(rare, found) if part is None])
                 yield pa.RecordBatch.from_arrays(
                     [rows["row"], rows["doc_id"], pa.array([len(i) - 4 for i in ids], pa.int64()),
                      pa.array(_sums(net, ids) + within, pa.float64()),

@@ -210,6 +210,22 @@ def test_likelihood_prefers_held_out_prose_to_shuffled_words(spark):
     assert scored[0].log_likelihood == 0 and scored[1].mean_log_likelihood is None and len(scored) == 122
 
 
+def test_steps_follow_the_gradient_and_touch_only_words_in_sight():
+    draw = np.random.default_rng(2)
+    ids = np.array([0, 0, *draw.integers(1, 300, 500), 0, 0], np.int16)
+    at = np.flatnonzero(ids)
+    net = pseudo_likelihood.fresh_network(np.bincount(ids, minlength=pseudo_likelihood.WORDS).astype(float))
+    rows, up = pseudo_likelihood.gradients(net, ids, at)
+    assert len(rows) <= 4 * 300 and up["context"].shape == (len(rows), pseudo_likelihood.HIDDEN)
+    for name, slope in up.items():
+        aim = np.zeros_like(net[name])
+        (aim.reshape(-1, pseudo_likelihood.HIDDEN) if name == "context" else aim)[rows if name == "context" else ...] = slope
+        length = float(np.sqrt((aim.astype(float) ** 2).sum()))
+        ahead, behind = (pseudo_likelihood.log_probabilities(
+            net | {name: net[name] + np.float32(side * 0.02 / length) * aim}, ids, at).mean(dtype=float) for side in (1, -1))
+        assert (ahead - behind) / 0.04 == pytest.approx(length, rel=0.02)
+
+
 @pytest.mark.parametrize("common", [1 << 17, 2])  # the second joins most words
 def test_likelihood_of_rare_words_follows_their_own_frequency(spark, monkeypatch, common):
     monkeypatch.setattr(pseudo_likelihood, "COMMON", common)
